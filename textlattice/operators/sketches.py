@@ -1,7 +1,8 @@
 """Bounded-memory estimates: distinct counts, heavy hitters, quantiles.
 
-* Distinct counts use Spark's HyperLogLog++ aggregate: a fixed register
-  array per task, merged map-side, one pass over the data.
+* Distinct counts use Spark's Apache DataSketches HLL aggregate: a compact
+  fixed-size sketch per task (2^lg_k registers), merged map-side, one pass
+  over the data.
 * Heavy hitters use Misra-Gries summaries (Agarwal et al., "Mergeable
   Summaries", 2012).  Each task keeps at most ``k`` counters over its
   Arrow batches; summaries are then added up per item in a distributed
@@ -21,13 +22,15 @@ from pyspark.sql import functions as F
 from .ranking import top_ranked
 
 
-def approx_distinct(df: DataFrame, col: str, rsd: float = 0.005, alias: str = "distinct") -> DataFrame:
+def approx_distinct(df: DataFrame, col: str, lg_k: int = 16, alias: str = "distinct") -> DataFrame:
     """One row: the estimated number of distinct non-NULL values of ``col``.
 
-    The default relative standard deviation of 0.5% uses 2^16 registers
-    per task, independent of the number of distinct values.
+    With the default ``lg_k`` of 16 the sketch has 65,536 registers (about
+    32 KiB whatever the number of distinct values) and a relative standard
+    error near 0.4%.
     """
-    return df.agg(F.approx_count_distinct(col, rsd).cast("double").alias(alias))
+    sketch = F.hll_sketch_agg(col, lg_k)
+    return df.agg(F.hll_sketch_estimate(sketch).cast("double").alias(alias))
 
 
 def _misra_gries(col: str, k: int):

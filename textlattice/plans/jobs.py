@@ -453,13 +453,13 @@ def corpus_quality_report(spark: SparkSession, tables_dir: str, out: str | None
 # ---------------------------------------------------------------- estimates
 
 def approx_distinct_words(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Estimated vocabulary size (HyperLogLog++, 0.5% standard error)."""
+    """Estimated vocabulary size from an HLL sketch (about 0.4% standard error)."""
     return K.approx_distinct(T.words_only(_articles(spark, tables_dir)), "word",
                              alias="distinct_words")
 
 
 def approx_distinct_trigrams(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Estimated number of distinct trigrams (HyperLogLog++, 0.5% standard error)."""
+    """Estimated number of distinct trigrams from an HLL sketch (about 0.4% standard error)."""
     return K.approx_distinct(T.trigrams_only(_articles(spark, tables_dir)), "trigram",
                              alias="distinct_trigrams")
 
