@@ -86,3 +86,19 @@ def test_components_long_chain(spark):
     df = spark.createDataFrame(chain, "citing bigint, cited bigint")
     got = {r.doc_id: r.component for r in connected_components(df).collect()}
     assert set(got.values()) == {1}
+
+
+def test_hot_source_is_split_over_salts(spark):
+    from textlattice.operators.graph import _salt_counts, graph_edges
+    # Made-up star: page 0 cites 400 pages, which each cite one other page.
+    links = [(0, i) for i in range(1, 401)] + [(i, i % 37 + 1) for i in range(1, 401)]
+    df = spark.createDataFrame(links, "citing bigint, cited bigint")
+    salts, total = _salt_counts(graph_edges(df), 8)
+    got = {r.id: r.salts for r in salts.collect()}
+    assert total == len({(s, t) for s, t in links if s != t})
+    assert got[0] == 4 and max(v for k, v in got.items() if k != 0) == 1
+    pr = {r.doc_id: r.pr for r in pagerank(df).collect()}
+    want = brute_pagerank(links)
+    assert max(abs(pr[k] - want[k]) for k in want) < 1e-9
+    cc = {r.doc_id: r.component for r in connected_components(df).collect()}
+    assert cc == brute_components(links)

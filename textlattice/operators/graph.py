@@ -1,21 +1,32 @@
 """Iterative jobs over the citation graph: PageRank and connected components.
 
-Each iteration is one Spark job that writes the new per-node state as a
-Parquet table under a fresh folder in the shared checkpoint location; the
-next iteration reads it back.  That cuts the lineage every step and lets an
-iteration that loses an executor recompute from the last written table.
-Convergence figures (L1 change, labels changed) are collected with
-``observe`` during the same write, so no extra pass is needed.
+Layout.  The edges are written once as a table bucketed by ``(src, salt)``
+and the per-node state is rewritten every iteration bucketed the same way,
+so joining the state to the edges needs no shuffle: only the per-node
+results of the message step move.  A source with more than its fair share
+of edges (more than E / buckets) gets several salts: its edges are spread
+over them by a hash of the target, and its state row is repeated once per
+salt.  A page that cites, or through reversed links is linked with, a
+large share of the graph is therefore split over several tasks instead of
+loading one.
 
 Messages along edges are summed or minimized with ``groupBy``, which
-combines map-side: a hub cited by a large share of all links receives a
-few partial values per task, not one row per link.  The per-node state is
-joined to the edges with a shuffle join; adaptive execution broadcasts it
-when its measured size is small and splits skewed partitions otherwise.
+combines map-side, so a hub cited by a large share of all links receives a
+few partial values per task rather than one row per link.
+
+Each iteration is one Spark job that writes the new state as a bucketed
+table under a fresh folder in the shared checkpoint location.  That cuts
+the lineage every step, and an executor lost mid-iteration only costs a
+recompute from the last written table.  Convergence figures (L1 change,
+labels changed) are collected with ``observe`` during the same write.
+The catalog entries of these work tables are dropped when the job ends;
+their files stay in the checkpoint folder.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,23 +47,63 @@ def graph_nodes(links: DataFrame, src: str = "citing", dst: str = "cited") -> Da
 
 
 class _Stepper:
-    """Writes one table per iteration and reads it back."""
+    """Writes the work tables of one iterative job."""
 
     def __init__(self, spark: SparkSession, name: str):
         self.spark = spark
         self.root = work_path(spark, name)
+        self.prefix = "textlattice_" + self.root.rsplit("/", 1)[-1].replace("-", "_")
+        self.buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
         self.step = 0
+        self.tables: list[str] = []
 
-    def save(self, df: DataFrame, label: str) -> DataFrame:
+    def save(self, df: DataFrame, label: str, bucket_by: list[str] | None = None,
+             metrics: tuple = ()) -> tuple[DataFrame, dict | None]:
+        """Write ``df`` (optionally bucketed) and read it back, with observed metrics."""
         path = f"{self.root}/{label}-{self.step:05d}"
+        obs = None
+        if metrics:
+            obs = Observation(f"{self.prefix}_{label}_{self.step}")
+            df = df.observe(obs, *metrics)
+        if bucket_by:
+            name = f"{self.prefix}_{label}_{self.step:05d}"
+            (df.repartition(self.buckets, *bucket_by).write
+             .bucketBy(self.buckets, *bucket_by).option("path", path).saveAsTable(name))
+            self.tables.append(name)
+            out = self.spark.table(name)
+        else:
+            df.write.parquet(path)
+            out = self.spark.read.parquet(path)
         self.step += 1
-        df.write.parquet(path)
-        return self.spark.read.parquet(path)
+        return out, (obs.get if obs is not None else None)
+
+    def release(self) -> None:
+        for name in self.tables:
+            self.spark.sql(f"DROP TABLE IF EXISTS {name}")
+        self.tables.clear()
+
+
+def _salt_counts(edges: DataFrame, buckets: int) -> tuple[DataFrame, int]:
+    """``(id, salts)`` per source: how many buckets its edges are spread over."""
+    degrees = edges.groupBy(F.col("src").alias("id")).agg(F.count("*").alias("_deg"))
+    total = degrees.agg(F.sum("_deg")).first()[0] or 0
+    share = max(1, math.ceil(total / buckets))
+    salts = F.least(F.lit(buckets), F.ceil(F.col("_deg") / F.lit(share))).cast("int")
+    return degrees.select("id", salts.alias("salts"), "_deg"), total
+
+
+def _salted(df: DataFrame) -> DataFrame:
+    """One copy of each node row per salt of the node: adds ``salt``."""
+    return df.withColumn("salt", F.explode(F.sequence(F.lit(0), F.col("salts") - 1)))
+
 
-    def save_observed(self, df: DataFrame, label: str, *metrics) -> tuple[DataFrame, dict]:
-        obs = Observation(f"{label}-{self.step}")
-        out = self.save(df.observe(obs, *metrics), label)
-        return out, obs.get
+def _edge_table(steps: _Stepper, edges: DataFrame, salts: DataFrame, extra=()) -> DataFrame:
+    """Edges bucketed by ``(src, salt)``, the salt chosen by a hash of the target."""
+    salted = edges.join(salts.select(F.col("id").alias("src"), "salts", "_deg"), "src")
+    salt = F.pmod(F.hash("dst"), F.col("salts")).cast("int")
+    table, _ = steps.save(salted.select("src", salt.alias("salt"), "dst", *extra), "edges",
+                          bucket_by=["src", "salt"])
+    return table
 
 
 def pagerank(links: DataFrame, damping: float = 0.85, tol: float = 1e-9,
@@ -66,38 +117,44 @@ def pagerank(links: DataFrame, damping: float = 0.85, tol: float = 1e-9,
     """
     spark = links.sparkSession
     steps = _Stepper(spark, "pagerank")
-    edges = graph_edges(links, src, dst)
-    out_deg = edges.groupBy(F.col("src").alias("id")).agg(F.count("*").alias("out"))
-    nodes = graph_nodes(links, src, dst).join(out_deg, "id", "left").select(
-        "id", F.coalesce("out", F.lit(0)).alias("out"))
-    nodes = steps.save(nodes, "nodes")
-    n = nodes.count()
-    if n == 0:
-        return spark.createDataFrame([], "doc_id bigint, pr double")
-    weighted = steps.save(edges.join(out_deg.withColumnRenamed("id", "src"), "src")
-                          .select("src", "dst", (1.0 / F.col("out")).alias("w")), "edges")
-
-    ranks, stats = steps.save_observed(
-        nodes.select("id", "out", F.lit(1.0 / n).alias("pr")), "ranks",
-        F.sum(F.when(F.col("out") == 0, F.col("pr")).otherwise(0.0)).alias("dangling"))
-    dangling = stats["dangling"] or 0.0
-    base = (1.0 - damping) / n
-    for _ in range(max_iter):
-        contrib = (weighted.join(ranks.select(F.col("id").alias("src"), "pr"), "src")
-                   .groupBy(F.col("dst").alias("id"))
-                   .agg(F.sum(F.col("pr") * F.col("w")).alias("c")))
-        new_pr = (F.lit(base) + F.lit(damping) * (F.coalesce("c", F.lit(0.0)) + F.lit(dangling / n)))
-        step = (ranks.join(contrib, "id", "left")
-                .select("id", "out", new_pr.alias("pr"), F.col("pr").alias("_old")))
-        ranks, stats = steps.save_observed(
-            step.select("id", "out", "pr", "_old"), "ranks",
-            F.sum(F.abs(F.col("pr") - F.col("_old"))).alias("l1"),
-            F.sum(F.when(F.col("out") == 0, F.col("pr")).otherwise(0.0)).alias("dangling"))
-        ranks = ranks.drop("_old")
+    try:
+        edges, _ = steps.save(graph_edges(links, src, dst), "links")
+        salts, _ = _salt_counts(edges, steps.buckets)
+        salts, _ = steps.save(salts, "salts")
+        nodes = (graph_nodes(links, src, dst).join(salts, "id", "left")
+                 .select("id", F.coalesce("salts", F.lit(1)).alias("salts"),
+                         F.coalesce("_deg", F.lit(0)).alias("out")))
+        nodes, _ = steps.save(nodes, "nodes")
+        n = nodes.count()
+        if n == 0:
+            return spark.createDataFrame([], "doc_id bigint, pr double")
+        weighted = _edge_table(steps, edges, salts, [(1.0 / F.col("_deg")).alias("w")])
+
+        salt0 = F.col("salt") == 0
+        ranks, stats = steps.save(
+            _salted(nodes.withColumn("pr", F.lit(1.0 / n))), "ranks", ["id", "salt"],
+            (F.sum(F.when(salt0 & (F.col("out") == 0), F.col("pr")).otherwise(0.0)).alias("dangling"),))
         dangling = stats["dangling"] or 0.0
-        if (stats["l1"] or 0.0) < tol:
-            break
-    return ranks.select(F.col("id").alias("doc_id"), "pr")
+        base = (1.0 - damping) / n
+        for _ in range(max_iter):
+            contrib = (weighted.join(ranks.select(F.col("id").alias("src"), "salt", "pr"), ["src", "salt"])
+                       .groupBy(F.col("dst").alias("id"))
+                       .agg(F.sum(F.col("pr") * F.col("w")).alias("c")))
+            new_pr = F.lit(base) + F.lit(damping) * (F.coalesce("c", F.lit(0.0)) + F.lit(dangling / n))
+            step = (ranks.where(salt0).select("id", "salts", "out", "pr")
+                    .join(contrib, "id", "left")
+                    .select("id", "salts", "out", new_pr.alias("pr"), F.col("pr").alias("_old")))
+            ranks, stats = steps.save(
+                _salted(step), "ranks", ["id", "salt"],
+                (F.sum(F.when(salt0, F.abs(F.col("pr") - F.col("_old"))).otherwise(0.0)).alias("l1"),
+                 F.sum(F.when(salt0 & (F.col("out") == 0), F.col("pr")).otherwise(0.0)).alias("dangling")))
+            dangling = stats["dangling"] or 0.0
+            if (stats["l1"] or 0.0) < tol:
+                break
+        result, _ = steps.save(ranks.where(salt0).select(F.col("id").alias("doc_id"), "pr"), "result")
+        return result
+    finally:
+        steps.release()
 
 
 def connected_components(links: DataFrame, max_iter: int = 10000,
@@ -109,24 +166,32 @@ def connected_components(links: DataFrame, max_iter: int = 10000,
     """
     spark = links.sparkSession
     steps = _Stepper(spark, "components")
-    edges = graph_edges(links, src, dst)
-    a = F.least("src", "dst")
-    b = F.greatest("src", "dst")
-    pairs = edges.select(a.alias("x"), b.alias("y")).distinct()
-    both = steps.save(pairs.select(F.col("x").alias("src"), F.col("y").alias("dst"))
-                      .unionByName(pairs.select(F.col("y").alias("src"), F.col("x").alias("dst"))),
-                      "edges")
-    labels = steps.save(graph_nodes(links, src, dst).select("id", F.col("id").alias("label")),
-                        "labels")
-    for _ in range(max_iter):
-        offers = (both.join(labels.select(F.col("id").alias("src"), "label"), "src")
-                  .groupBy(F.col("dst").alias("id")).agg(F.min("label").alias("offer")))
-        step = (labels.join(offers, "id", "left")
-                .select("id", F.least("label", F.coalesce("offer", "label")).alias("label"),
-                        F.col("label").alias("_old")))
-        labels, stats = steps.save_observed(
-            step, "labels", F.count_if(F.col("label") != F.col("_old")).alias("changed"))
-        labels = labels.drop("_old")
-        if not stats["changed"]:
-            break
-    return labels.select(F.col("id").alias("doc_id"), F.col("label").alias("component"))
+    try:
+        directed = graph_edges(links, src, dst)
+        both = (directed.unionByName(directed.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+                .distinct())
+        both, _ = steps.save(both, "links")
+        salts, _ = _salt_counts(both, steps.buckets)
+        salts, _ = steps.save(salts, "salts")
+        edges = _edge_table(steps, both, salts)
+        nodes = (graph_nodes(links, src, dst).join(salts, "id", "left")
+                 .select("id", F.coalesce("salts", F.lit(1)).alias("salts"), F.col("id").alias("label")))
+        salt0 = F.col("salt") == 0
+        labels, _ = steps.save(_salted(nodes), "labels", ["id", "salt"])
+        for _ in range(max_iter):
+            offers = (edges.join(labels.select(F.col("id").alias("src"), "salt", "label"), ["src", "salt"])
+                      .groupBy(F.col("dst").alias("id")).agg(F.min("label").alias("offer")))
+            step = (labels.where(salt0).select("id", "salts", "label")
+                    .join(offers, "id", "left")
+                    .select("id", "salts", F.least("label", F.coalesce("offer", "label")).alias("label"),
+                            F.col("label").alias("_old")))
+            labels, stats = steps.save(
+                _salted(step), "labels", ["id", "salt"],
+                (F.count_if(salt0 & (F.col("label") != F.col("_old"))).alias("changed"),))
+            if not stats["changed"]:
+                break
+        result, _ = steps.save(labels.where(salt0).select(F.col("id").alias("doc_id"),
+                                                          F.col("label").alias("component")), "result")
+        return result
+    finally:
+        steps.release()

@@ -92,8 +92,16 @@ def title_id_conflicts(titles: DataFrame) -> DataFrame:
 
 
 def untitled_cited_ids(titles: DataFrame, links: DataFrame) -> DataFrame:
-    """``(cited, cnt)`` for cited ids that have no title row."""
-    titled = titles.select("doc_id").where(F.col("doc_id").isNotNull()).distinct()
+    """``(cited, cnt)`` for cited ids that have no title row.
+
+    The links are counted first and only then matched with the titles: a
+    left join plus a NULL test keeps the join above the aggregation, so
+    only one row per cited id is shuffled for it.  (An anti join would be
+    pushed below the aggregation and move every raw link, hub pages
+    included, to the reducers.)
+    """
+    titled = (titles.select("doc_id").where(F.col("doc_id").isNotNull()).distinct()
+              .withColumn("_titled", F.lit(True)))
     counts = cited_counts(links)
-    return (counts.join(titled, "doc_id", "left_anti")
+    return (counts.join(titled, "doc_id", "left").where(F.col("_titled").isNull())
             .select(F.col("doc_id").alias("cited"), "cnt"))
