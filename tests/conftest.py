@@ -37,7 +37,3 @@ def data_dir():
 @pytest.fixture
 def scratch():
     return tempfile.mkdtemp(prefix="run-", dir="/tmp")
-
-
-def rows(df):
-    return sorted((tuple(r) for r in df.collect()), key=repr)

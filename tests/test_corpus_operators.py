@@ -9,7 +9,7 @@ from textlattice.operators import postings as P
 from textlattice.operators import search as S
 from textlattice.operators.ranking import top_counts, top_ranked
 
-from conftest import rows
+from frames import rows
 
 DOCS = [(1, "The cat sat. The cat sat down"), (2, "the other cat, the end."),
         (10, "Cat nap"), (3, "")]

@@ -8,7 +8,7 @@ from pyspark.errors import PySparkException
 from textlattice.sources import text as X
 from textlattice.sources.sequence_file import read_sequence_file, write_sequence_file
 
-from conftest import rows
+from frames import rows
 
 
 def test_read_key_value_splits_at_the_first_tab(spark, scratch):

@@ -10,7 +10,7 @@ from textlattice.functions.responses import accepted
 from textlattice.operators import ingest as I
 from textlattice.operators import responses as R
 
-from conftest import rows
+from frames import rows
 
 
 @pytest.mark.parametrize("line, item, cnt, reason", [

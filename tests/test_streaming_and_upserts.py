@@ -14,7 +14,7 @@ from textlattice.plans import streams
 from textlattice.sources.tables import SCHEMAS, read_table
 from textlattice.sources.versioned import VersionedTable
 
-from conftest import rows
+from frames import rows
 
 
 def _write_parts(spark, df, folder, parts, name):
