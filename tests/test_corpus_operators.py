@@ -156,3 +156,14 @@ def test_top_k_is_planned_as_take_ordered(docs):
 def test_grep_lines_keeps_duplicates(spark):
     df = spark.createDataFrame([(1, "a cat\na cat\nCat"), (2, None)], "doc_id bigint, contents string")
     assert rows(S.grep_lines(df, "cat")) == [("a cat", 1), ("a cat", 1)]
+
+
+def test_mutual_citations_count_each_direction(spark):
+    links = spark.createDataFrame([(1, 2), (2, 1), (2, 1), (1, 3), (3, 3), (4, None), (5, 4), (4, 5)],
+                                  "citing bigint, cited bigint")
+    assert rows(J.mutual_citations(links)) == [(1, 2, 1, 2), (4, 5, 1, 1)]
+
+
+def test_uncited_records(spark, links):
+    docs = spark.createDataFrame([(1, "a"), (3, "b"), (3, "c"), (50, None)], "doc_id bigint, contents string")
+    assert rows(J.uncited_records(docs, links)) == [(3, 2), (50, 1)]

@@ -40,6 +40,8 @@ CASES = {
     "all_titled_citation_counts": jobs.join_titles_plain,
     "top_cited_titles": jobs.top_cited_titles,
     "title_id_conflicts": jobs.title_id_conflicts,
+    "mutual_citations": jobs.mutual_citations,
+    "uncited_articles": jobs.uncited_articles,
     "untitled_cited_ids": jobs.untitled_cited_ids,
     "sorted_titles": jobs.sort_titles_by_key,
     "count_pairs": jobs.read_count_pairs,

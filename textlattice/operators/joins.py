@@ -105,3 +105,33 @@ def untitled_cited_ids(titles: DataFrame, links: DataFrame) -> DataFrame:
     counts = cited_counts(links)
     return (counts.join(titled, "doc_id", "left").where(F.col("_titled").isNull())
             .select(F.col("doc_id").alias("cited"), "cnt"))
+
+
+def mutual_citations(links: DataFrame) -> DataFrame:
+    """``(page_a, page_b, links_ab, links_ba)`` for pages that cite each other.
+
+    One row per unordered pair with ``page_a < page_b``, counting the link
+    rows (repeats included) in each direction.  Links are counted per
+    directed pair first, so the self-join is keyed by the pair and no single
+    page concentrates the work.
+    """
+    pairs = (links.where(F.col("cited").isNotNull() & (F.col("citing") != F.col("cited")))
+             .groupBy("citing", "cited").agg(F.count("*").alias("n")))
+    forward = pairs.where(F.col("citing") < F.col("cited")).select(
+        F.col("citing").alias("page_a"), F.col("cited").alias("page_b"), F.col("n").alias("links_ab"))
+    backward = pairs.where(F.col("citing") > F.col("cited")).select(
+        F.col("cited").alias("page_a"), F.col("citing").alias("page_b"), F.col("n").alias("links_ba"))
+    return forward.join(backward, ["page_a", "page_b"])
+
+
+def uncited_records(docs: DataFrame, links: DataFrame) -> DataFrame:
+    """``(doc_id, records)`` for article ids that no link cites.
+
+    ``records`` is the number of article rows with the id.  Both sides are
+    reduced to one row per id before they meet.
+    """
+    per_id = docs.groupBy("doc_id").agg(F.count("*").alias("records"))
+    cited = (links.select(F.col("cited").alias("doc_id")).where(F.col("doc_id").isNotNull())
+             .distinct().withColumn("_cited", F.lit(True)))
+    return (per_id.join(cited, "doc_id", "left").where(F.col("_cited").isNull())
+            .select("doc_id", "records"))

@@ -304,6 +304,16 @@ def top_cited_titles(spark: SparkSession, tables_dir: str, n: int = 10) -> DataF
                       ["doc_id", "label", "cnt"])
 
 
+def mutual_citations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs of pages that cite each other, with the link count each way."""
+    return J.mutual_citations(_links(spark, tables_dir))
+
+
+def uncited_articles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Article ids that no link cites (orphan pages), with their record counts."""
+    return J.uncited_records(_articles(spark, tables_dir, spread=False), _links(spark, tables_dir))
+
+
 def title_id_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Page ids with several title rows, and those titles."""
     return J.title_id_conflicts(_titles(spark, tables_dir))
