@@ -126,3 +126,31 @@ def test_merging_halves_in_either_order(spark, odd_articles, scratch):
     path = os.path.join(scratch, "idx")
     streams.store_table(spark, path, P.inverted_index(odd))
     assert rows(streams.upsert_postings(spark, path, even)) == rows(P.inverted_index(odd_articles))
+
+
+def test_stream_restarts_after_a_failed_batch_without_double_counting(spark, odd_articles, scratch):
+    from textlattice.sources.tables import stream_table
+    from textlattice.streaming.jobs import final_table, upsert_stream
+    tables = os.path.join(scratch, "tables")
+    _write_parts(spark, odd_articles, tables, 3, "articles")
+    table, checkpoint = os.path.join(scratch, "table"), os.path.join(scratch, "checkpoint")
+    merge = lambda old, new: M.merge_counts(old, new, "word")
+    calls = []
+
+    def failing(batch):
+        # A made-up crash while the second micro-batch is being counted.
+        calls.append(1)
+        if len(calls) == 2:
+            raise RuntimeError("made-up failure")
+        return C.word_count(batch)
+
+    stream = stream_table(spark, tables, "articles", max_files_per_trigger=1)
+    query = upsert_stream(stream, table, checkpoint, failing, merge)
+    with pytest.raises(Exception):
+        query.awaitTermination()
+    assert VersionedTable(spark, table).latest_version() == 0
+    query = upsert_stream(stream_table(spark, tables, "articles", max_files_per_trigger=1),
+                          table, checkpoint, C.word_count, merge)
+    query.awaitTermination()
+    got = final_table(spark, table, "word string, cnt bigint")
+    assert rows(got) == rows(C.word_count(odd_articles))
