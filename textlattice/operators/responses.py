@@ -1,8 +1,10 @@
 """Analytics over the index loader's response log.
 
-The log may hold exact repeats of a row; they count once.  Where results
-are per document, the log is hash-partitioned on doc_id once and both the
-de-duplication and the per-document aggregate run on that partitioning.
+The log may hold exact repeats of a row; they count once.  Repeats are
+removed by grouping on the whole row (combined map-side, so a row repeated
+many times is collapsed before it moves); per-document and per-host figures
+are then aggregated with partial aggregation too, so a document or host
+holding a large share of the log never loads one task.
 """
 
 from __future__ import annotations
@@ -45,7 +47,7 @@ def final_status(log: DataFrame) -> DataFrame:
     the response with the latest event time (ties to the higher attempt),
     NULL when that was a timeout.
     """
-    distinct = log.select(*LOG_COLUMNS).repartition("doc_id").dropDuplicates()
+    distinct = log.select(*LOG_COLUMNS).dropDuplicates()
     latest = F.struct("responded_at", "attempt", F.col("status_code").isNotNull(),
                       "status_code", "host")
     return (with_outcome(distinct).groupBy("doc_id")
@@ -78,7 +80,10 @@ def pending_records(docs: DataFrame, log: DataFrame) -> DataFrame:
     Every distinct record whose id has no accepted response: never-sent
     records and those whose every attempt failed.
     """
-    done = accepted_ids(log)
-    return (docs.select("doc_id", "contents")
-            .join(done, "doc_id", "left_anti")
-            .dropDuplicates(["doc_id", "contents"]))
+    done = accepted_ids(log).withColumn("_done", F.lit(True))
+    records = docs.select("doc_id", "contents").dropDuplicates(["doc_id", "contents"])
+    # Repeats are removed before the match, and a left join plus a NULL test
+    # keeps the match above the de-duplication (an anti join would be pushed
+    # below it and shuffle every raw record by id).
+    return (records.join(done, "doc_id", "left").where(F.col("_done").isNull())
+            .select("doc_id", "contents"))

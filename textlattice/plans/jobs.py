@@ -13,7 +13,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.counts import key_part, value_part
 from ..operators import counts as C
 from ..operators import ingest as I
 from ..operators import joins as J
