@@ -121,10 +121,10 @@ def test_merging_halves_in_either_order(spark, odd_articles, scratch):
     whole = rows(C.word_count(odd_articles))
     for i, (a, b) in enumerate([(even, odd), (odd, even)]):
         path = os.path.join(scratch, f"wc{i}")
-        streams.store_table(spark, path, C.word_count(a))
+        streams.store_table(spark, path, C.word_count(a), key="word")
         assert rows(streams.merge_word_counts(spark, path, b)) == whole
     path = os.path.join(scratch, "idx")
-    streams.store_table(spark, path, P.inverted_index(odd))
+    streams.store_table(spark, path, P.inverted_index(odd), key="term")
     assert rows(streams.upsert_postings(spark, path, even)) == rows(P.inverted_index(odd_articles))
 
 

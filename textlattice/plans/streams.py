@@ -104,20 +104,24 @@ def merge_word_counts(spark: SparkSession, table_path: str, batch: DataFrame) ->
     Returns the new current table.  If the merge fails the stored table
     keeps its previous version.
     """
-    table = VersionedTable(spark, table_path)
+    table = VersionedTable(spark, table_path, key="word")
     upsert(table, word_count(batch), lambda old, new: merge_counts(old, new, "word"))
     return table.read()
 
 
 def upsert_postings(spark: SparkSession, table_path: str, batch: DataFrame) -> DataFrame:
     """Merge the postings of the ``batch`` records into a stored inverted index."""
-    table = VersionedTable(spark, table_path)
+    table = VersionedTable(spark, table_path, key="term")
     upsert(table, inverted_index(batch), merge_postings)
     return table.read()
 
 
-def store_table(spark: SparkSession, table_path: str, df: DataFrame) -> DataFrame:
-    """Commit ``df`` as the next version of the stored table at ``table_path``."""
-    table = VersionedTable(spark, table_path)
+def store_table(spark: SparkSession, table_path: str, df: DataFrame,
+                key: str | None = None) -> DataFrame:
+    """Commit ``df`` as the next version of the stored table at ``table_path``.
+
+    With ``key`` the table is bucketed by it, ready for keyed merges.
+    """
+    table = VersionedTable(spark, table_path, key=key)
     table.commit(df)
     return table.read()

@@ -1,13 +1,14 @@
 """Structured Streaming versions of the counting, search and index jobs.
 
-Count tables and the index are kept as a :class:`VersionedTable`.  Every
-micro-batch is aggregated on its own (combined map-side) and upserted with
-``foreachBatch``; the version written is the micro-batch id, so a batch
-that is re-run after a restart from the checkpoint rebuilds the same
-version instead of counting its rows twice.  Line search is stateless and
-appends to a file sink, whose commit log gives exactly-once output.  The
-response-window job keeps Spark's own streaming state (de-duplication and
-windowed counts) under an event-time watermark.
+Count tables and the index are kept as a :class:`VersionedTable` bucketed
+by their key.  Every micro-batch is aggregated on its own (combined
+map-side) and upserted with ``foreachBatch``: the stored rows are joined
+where they lie and only the batch is shuffled.  The version written is the
+micro-batch id, so a batch that is re-run after a restart from the
+checkpoint rebuilds the same version instead of counting its rows twice.
+Line search is stateless and appends to a file sink, whose commit log gives
+exactly-once output.  The response-window job keeps Spark's own streaming
+state (de-duplication and windowed counts) under an event-time watermark.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ..functions.responses import accepted
 from ..operators.counts import citation_count, trigram_count, word_count
-from ..operators.merge import merge_counts, merge_postings, upsert
+from ..operators.merge import merge_counts, merge_postings, replace_rows, upsert
 from ..operators.postings import inverted_index
 from ..operators.ranking import top_counts
 from ..operators.responses import LOG_COLUMNS
@@ -40,10 +41,11 @@ def upsert_stream(stream: DataFrame, table_path: str, checkpoint: str,
                   aggregate: Callable[[DataFrame], DataFrame],
                   merge: Callable[[DataFrame, DataFrame], DataFrame],
                   available_now: bool = True,
-                  after: Callable[[VersionedTable, int], None] | None = None) -> StreamingQuery:
-    """Aggregate each micro-batch and upsert it into a stored table."""
+                  after: Callable[[VersionedTable, int], None] | None = None,
+                  key: str | None = None) -> StreamingQuery:
+    """Aggregate each micro-batch and upsert it into a stored table bucketed by ``key``."""
     spark = stream.sparkSession
-    table = VersionedTable(spark, table_path)
+    table = VersionedTable(spark, table_path, key=key)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         upsert(table, aggregate(batch), merge, version=batch_id)
@@ -57,14 +59,15 @@ def running_word_count(articles: DataFrame, table_path: str, checkpoint: str,
                        available_now: bool = True) -> StreamingQuery:
     """Keep ``(word, cnt)`` for all records seen so far."""
     return upsert_stream(articles, table_path, checkpoint, word_count,
-                         lambda old, new: merge_counts(old, new, "word"), available_now)
+                         lambda old, new: merge_counts(old, new, "word"), available_now, key="word")
 
 
 def running_trigram_count(articles: DataFrame, table_path: str, checkpoint: str,
                           available_now: bool = True) -> StreamingQuery:
     """Keep ``(trigram, cnt)`` for all records seen so far."""
     return upsert_stream(articles, table_path, checkpoint, trigram_count,
-                         lambda old, new: merge_counts(old, new, "trigram"), available_now)
+                         lambda old, new: merge_counts(old, new, "trigram"), available_now,
+                         key="trigram")
 
 
 def running_citation_count(links: DataFrame, table_path: str, checkpoint: str,
@@ -79,14 +82,15 @@ def running_citation_count(links: DataFrame, table_path: str, checkpoint: str,
             top_table.commit(top_counts(table.read(batch_id), n, "cited"), batch_id)
 
     return upsert_stream(links, table_path, checkpoint, citation_count,
-                         lambda old, new: merge_counts(old, new, "cited"), available_now, after)
+                         lambda old, new: merge_counts(old, new, "cited"), available_now, after,
+                         key="cited")
 
 
 def running_inverted_index(articles: DataFrame, table_path: str, checkpoint: str,
                            available_now: bool = True) -> StreamingQuery:
     """Keep ``(term, doc_ids)``; each batch's postings are merged into it."""
     return upsert_stream(articles, table_path, checkpoint, inverted_index,
-                         merge_postings, available_now)
+                         merge_postings, available_now, key="term")
 
 
 def matching_lines_stream(articles: DataFrame, needle: str, out_path: str, checkpoint: str,
@@ -98,13 +102,6 @@ def matching_lines_stream(articles: DataFrame, needle: str, out_path: str, check
     return writer.start(out_path)
 
 
-def _replace_rows(key: str):
-    def merge(stored: DataFrame, batch: DataFrame) -> DataFrame:
-        kept = stored.join(batch.select(key), key, "left_anti")
-        return kept.unionByName(batch)
-    return merge
-
-
 def response_windows_stream(log: DataFrame, table_path: str, checkpoint: str,
                             lateness: str = "4 hours", window: str = "10 minutes",
                             available_now: bool = True) -> StreamingQuery:
@@ -116,7 +113,7 @@ def response_windows_stream(log: DataFrame, table_path: str, checkpoint: str,
     count.  Updated windows are upserted into the stored table each batch.
     """
     spark = log.sparkSession
-    table = VersionedTable(spark, table_path)
+    table = VersionedTable(spark, table_path, key="window_start")
     rows = (log.withWatermark("responded_at", lateness)
             .dropDuplicates(LOG_COLUMNS)
             .withColumn("accepted", accepted("status_code", "body")))
@@ -124,7 +121,9 @@ def response_windows_stream(log: DataFrame, table_path: str, checkpoint: str,
                .agg(F.count_if("accepted").alias("accepted"),
                     F.count_if(~F.col("accepted")).alias("rejected"))
                .select(F.col("w.start").alias("window_start"), "accepted", "rejected"))
-    merge = _replace_rows("window_start")
+
+    def merge(stored: DataFrame, batch: DataFrame) -> DataFrame:
+        return replace_rows(stored, batch, "window_start")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         upsert(table, batch, merge, version=batch_id)
