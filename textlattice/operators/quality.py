@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 
 def profile(df: DataFrame, table_name: str, key: str) -> DataFrame:
@@ -15,10 +16,15 @@ def profile(df: DataFrame, table_name: str, key: str) -> DataFrame:
 
     Exact repeats are collapsed first (grouping on every column), then the
     much smaller result is grouped by key; both steps combine map-side, so
-    a key held by a large share of the rows does not load one task.
+    a key held by a large share of the rows does not load one task.  Text
+    columns other than the key are grouped by their SHA-256 digest, so long
+    bodies are never shuffled; equal digests stand for equal text (a
+    collision is astronomically unlikely), and NULL stays NULL.
     """
-    cols = df.columns
-    groups = df.groupBy(*cols).agg(F.count("*").alias("_n"))
+    cols = [F.sha2(F.col(f.name), 256).alias(f.name)
+            if isinstance(f.dataType, StringType) and f.name != key else F.col(f.name)
+            for f in df.schema.fields]
+    groups = df.select(*cols).groupBy(*df.columns).agg(F.count("*").alias("_n"))
     per_key = groups.groupBy(key).agg(F.sum("_n").alias("_rows"),
                                       F.count("*").alias("_distinct"))
     has_key = F.col(key).isNotNull()
