@@ -161,8 +161,10 @@ def connected_components(links: DataFrame, max_iter: int = 10000,
                          src: str = "citing", dst: str = "cited") -> DataFrame:
     """``(doc_id, component)``: smallest id of each weakly connected component.
 
-    Min-label propagation over undirected distinct non-self links until no
-    label changes; a node with no such link is its own component.
+    Min-label propagation over undirected distinct non-self links, with
+    pointer jumping, until no label changes; a node with no such link is its
+    own component.  Labels only decrease and always name a node of the same
+    component, so the fixed point is the component's smallest id.
     """
     spark = links.sparkSession
     steps = _Stepper(spark, "components")
@@ -181,10 +183,16 @@ def connected_components(links: DataFrame, max_iter: int = 10000,
         for _ in range(max_iter):
             offers = (edges.join(labels.select(F.col("id").alias("src"), "salt", "label"), ["src", "salt"])
                       .groupBy(F.col("dst").alias("id")).agg(F.min("label").alias("offer")))
-            step = (labels.where(salt0).select("id", "salts", "label")
-                    .join(offers, "id", "left")
-                    .select("id", "salts", F.least("label", F.coalesce("offer", "label")).alias("label"),
-                            F.col("label").alias("_old")))
+            base = labels.where(salt0).select("id", "salts", "label")
+            # Pointer jumping: a node may also take its label's label.  Labels
+            # then cover twice the distance per round once they travel, so a
+            # long chain needs about log2(length) rounds instead of one per link.
+            jump = (base.select(F.col("label").alias("_via"), "id")
+                    .join(base.select(F.col("id").alias("_via"), F.col("label").alias("_jump")), "_via")
+                    .select("id", "_jump"))
+            best = F.least("label", F.coalesce("offer", "label"), F.coalesce("_jump", "label"))
+            step = (base.join(offers, "id", "left").join(jump, "id", "left")
+                    .select("id", "salts", best.alias("label"), F.col("label").alias("_old")))
             labels, stats = steps.save(
                 _salted(step), "labels", ["id", "salt"],
                 (F.count_if(salt0 & (F.col("label") != F.col("_old"))).alias("changed"),))
