@@ -3,7 +3,6 @@
 import pytest
 
 from textlattice.operators import counts as C
-from textlattice.operators import search as S
 from textlattice.operators.joins import cited_counts, join_titles
 from textlattice.plans import jobs
 from textlattice.sources.tables import read_table
@@ -29,12 +28,11 @@ def test_null_filter_is_pushed_to_the_scan(spark, sf):
     assert "PushedFilters: [IsNotNull(cited)]" in p
 
 
-def test_document_text_never_enters_a_shuffle(spark, sf):
-    hits = S.titled_hits(read_table(spark, sf, "page_titles"),
-                         read_table(spark, sf, "articles", spread=False), "the")
-    for line in plan(hits).splitlines():
+@pytest.mark.parametrize("job", [jobs.titled_hits, jobs.occurrence_counts])
+def test_document_text_never_enters_a_shuffle(spark, sf, job):
+    for line in plan(job(spark, sf)).splitlines():
         if "Exchange" in line:
-            assert "contents" not in line
+            assert "contents" not in line and "RoundRobin" not in line
 
 
 def test_strict_join_reuses_the_aggregation_partitioning(spark, sf):

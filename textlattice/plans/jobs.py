@@ -54,6 +54,8 @@ def _materialize(df: DataFrame, path: str) -> DataFrame:
 
 
 def _articles(spark, tables_dir, spread=None):
+    # Tokenizing jobs spread small inputs over all cores; jobs that reduce a
+    # body to a number right away pass spread=False so text never shuffles.
     return read_table(spark, tables_dir, "articles", spread=spread)
 
 
@@ -230,20 +232,22 @@ def inverted_index_job(spark: SparkSession, tables_dir: str, shards: int = 10,
 
 def occurrence_counts(spark: SparkSession, tables_dir: str, needle: str = DEFAULT_NEEDLE) -> DataFrame:
     """Matches of ``needle`` in every record: (doc_id, hits)."""
-    return S.occurrence_count(_articles(spark, tables_dir), needle)
+    return S.occurrence_count(_articles(spark, tables_dir, spread=False), needle)
 
 
 def titled_hits(spark: SparkSession, tables_dir: str, needle: str = DEFAULT_NEEDLE) -> DataFrame:
     """Hit counts of uniquely titled records with their labels."""
-    return S.titled_hits(_titles(spark, tables_dir), _articles(spark, tables_dir), needle)
+    return S.titled_hits(_titles(spark, tables_dir), _articles(spark, tables_dir, spread=False),
+                         needle)
 
 
 def search_docs_job(spark: SparkSession, tables_dir: str, needle: str = DEFAULT_NEEDLE,
                     n: int = 10, out: str | None = None) -> DataFrame:
     """The ``n`` best titled records for ``needle``, written as ``label<TAB>hits``, best first."""
     path = _out(spark, out, "search_docs")
-    ranked = _materialize(S.search_docs(_titles(spark, tables_dir), _articles(spark, tables_dir),
-                                        needle, n), f"{path}/_ranked")
+    ranked = _materialize(S.search_docs(_titles(spark, tables_dir),
+                                        _articles(spark, tables_dir, spread=False), needle, n),
+                          f"{path}/_ranked")
     write_key_value(_one_file(ranked), f"{path}/top", "label", "hits")
     return ranked
 
