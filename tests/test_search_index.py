@@ -66,3 +66,42 @@ def test_attempts_must_be_positive(spark):
     docs = spark.createDataFrame([(1, "x")], "doc_id bigint, contents string")
     with pytest.raises(ValueError):
         send_requests(index_requests(docs, "h"), FakeTransport(), max_attempts=0)
+
+
+class _Response:
+    status = 201
+
+    def read(self):
+        return b'{"_shards":{"successful":1,"failed":0}}'
+
+
+class _FlakyConnection:
+    """Stands in for an HTTP connection the server closes after one request (made up)."""
+
+    opened = 0
+
+    def __init__(self, host, port, timeout):
+        type(self).opened += 1
+        self.requests = 0
+
+    def request(self, method, path, body, headers):
+        self.requests += 1
+        if self.requests > 1:
+            import http.client
+            raise http.client.RemoteDisconnected("closed by the server")
+
+    def getresponse(self):
+        return _Response()
+
+    def close(self):
+        pass
+
+
+def test_transport_reopens_a_closed_keep_alive_connection(monkeypatch):
+    import http.client
+    from textlattice.sources.search_index import HttpTransport
+    monkeypatch.setattr(http.client, "HTTPConnection", _FlakyConnection)
+    transport = HttpTransport()
+    assert transport.put("http://h:9200/i/d/1", "{}")[0] == 201
+    assert transport.put("http://h:9200/i/d/2", "{}")[0] == 201
+    assert _FlakyConnection.opened == 2

@@ -60,26 +60,42 @@ class HttpTransport:
         self.__init__(**state)
 
     def put(self, url: str, body: str) -> tuple[int | None, str | None]:
-        """Send one PUT; returns (status, response text), or (None, None) on timeout."""
+        """Send one PUT; returns (status, response text), or (None, None) on timeout.
+
+        A kept-alive connection that the server has closed meanwhile is
+        reopened once; other connection errors are raised.
+        """
         parts = urlsplit(url)
         key = (parts.hostname, parts.port or 80)
-        conn = self._connections.get(key)
-        if conn is None:
-            conn = http.client.HTTPConnection(key[0], key[1], timeout=self.timeout)
-            self._connections[key] = conn
-        try:
-            conn.request("PUT", parts.path or "/", body=body.encode("utf-8"),
-                         headers={"Content-Type": "application/json; charset=utf-8"})
-            response = conn.getresponse()
-            return response.status, response.read().decode("utf-8", "replace")
-        except TimeoutError:
-            conn.close()
-            self._connections.pop(key, None)
-            return None, None
-        except (OSError, http.client.HTTPException):
+        payload = body.encode("utf-8")
+        reopened = False
+        while True:
+            reused = key in self._connections
+            conn = self._connections.get(key)
+            if conn is None:
+                conn = http.client.HTTPConnection(key[0], key[1], timeout=self.timeout)
+                self._connections[key] = conn
+            try:
+                conn.request("PUT", parts.path or "/", body=payload,
+                             headers={"Content-Type": "application/json; charset=utf-8"})
+                response = conn.getresponse()
+                return response.status, response.read().decode("utf-8", "replace")
+            except TimeoutError:
+                self._drop(key)
+                return None, None
+            except (ConnectionResetError, BrokenPipeError, http.client.RemoteDisconnected):
+                self._drop(key)
+                if not reused or reopened:
+                    raise
+                reopened = True
+            except (OSError, http.client.HTTPException):
+                self._drop(key)
+                raise
+
+    def _drop(self, key: tuple[str, int]) -> None:
+        conn = self._connections.pop(key, None)
+        if conn is not None:
             conn.close()
-            self._connections.pop(key, None)
-            raise
 
     def close(self) -> None:
         for conn in self._connections.values():
