@@ -89,13 +89,18 @@ def test_components_long_chain(spark):
 
 
 def test_hot_source_is_split_over_salts(spark):
-    from textlattice.operators.graph import _salt_counts, graph_edges
+    from textlattice.operators.graph import _node_table, _Stepper, graph_edges
     # Made-up star: page 0 cites 400 pages, which each cite one other page.
     links = [(0, i) for i in range(1, 401)] + [(i, i % 37 + 1) for i in range(1, 401)]
     df = spark.createDataFrame(links, "citing bigint, cited bigint")
-    salts, total = _salt_counts(graph_edges(df), 8)
-    got = {r.id: r.salts for r in salts.collect()}
+    steps = _Stepper(spark, "salts")
+    assert steps.buckets == 8
+    edges = graph_edges(df)
+    total = edges.count()
     assert total == len({(s, t) for s, t in links if s != t})
+    nodes, n = _node_table(steps, df, edges, total, "citing", "cited")
+    got = {r.id: r.salts for r in nodes.collect()}
+    assert n == 401
     assert got[0] == 4 and max(v for k, v in got.items() if k != 0) == 1
     pr = {r.doc_id: r.pr for r in pagerank(df).collect()}
     want = brute_pagerank(links)

@@ -83,13 +83,21 @@ class _Stepper:
         self.tables.clear()
 
 
-def _salt_counts(edges: DataFrame, buckets: int) -> tuple[DataFrame, int]:
-    """``(id, salts)`` per source: how many buckets its edges are spread over."""
-    degrees = edges.groupBy(F.col("src").alias("id")).agg(F.count("*").alias("_deg"))
-    total = degrees.agg(F.sum("_deg")).first()[0] or 0
-    share = max(1, math.ceil(total / buckets))
-    salts = F.least(F.lit(buckets), F.ceil(F.col("_deg") / F.lit(share))).cast("int")
-    return degrees.select("id", salts.alias("salts"), "_deg"), total
+def _node_table(steps: _Stepper, links: DataFrame, edges: DataFrame, total: int,
+                src: str, dst: str) -> tuple[DataFrame, int]:
+    """``(id, out, salts)`` for every node, written once; also the node count.
+
+    ``out`` is the node's number of distinct edges as a source and ``salts``
+    how many buckets those edges are spread over: one per E / buckets of them.
+    """
+    share = max(1, math.ceil(total / steps.buckets))
+    degrees = edges.groupBy(F.col("src").alias("id")).agg(F.count("*").alias("out"))
+    salts = F.least(F.lit(steps.buckets), F.ceil(F.col("out") / F.lit(share))).cast("int")
+    nodes = (graph_nodes(links, src, dst).join(degrees, "id", "left")
+             .select("id", F.coalesce("out", F.lit(0)).alias("out"),
+                     F.coalesce(salts, F.lit(1)).alias("salts")))
+    table, stats = steps.save(nodes, "nodes", metrics=(F.count("*").alias("nodes"),))
+    return table, stats["nodes"]
 
 
 def _salted(df: DataFrame) -> DataFrame:
@@ -97,9 +105,9 @@ def _salted(df: DataFrame) -> DataFrame:
     return df.withColumn("salt", F.explode(F.sequence(F.lit(0), F.col("salts") - 1)))
 
 
-def _edge_table(steps: _Stepper, edges: DataFrame, salts: DataFrame, extra=()) -> DataFrame:
+def _edge_table(steps: _Stepper, edges: DataFrame, nodes: DataFrame, extra=()) -> DataFrame:
     """Edges bucketed by ``(src, salt)``, the salt chosen by a hash of the target."""
-    salted = edges.join(salts.select(F.col("id").alias("src"), "salts", "_deg"), "src")
+    salted = edges.join(nodes.select(F.col("id").alias("src"), "salts", "out"), "src")
     salt = F.pmod(F.hash("dst"), F.col("salts")).cast("int")
     table, _ = steps.save(salted.select("src", salt.alias("salt"), "dst", *extra), "edges",
                           bucket_by=["src", "salt"])
@@ -118,17 +126,12 @@ def pagerank(links: DataFrame, damping: float = 0.85, tol: float = 1e-9,
     spark = links.sparkSession
     steps = _Stepper(spark, "pagerank")
     try:
-        edges, _ = steps.save(graph_edges(links, src, dst), "links")
-        salts, _ = _salt_counts(edges, steps.buckets)
-        salts, _ = steps.save(salts, "salts")
-        nodes = (graph_nodes(links, src, dst).join(salts, "id", "left")
-                 .select("id", F.coalesce("salts", F.lit(1)).alias("salts"),
-                         F.coalesce("_deg", F.lit(0)).alias("out")))
-        nodes, _ = steps.save(nodes, "nodes")
-        n = nodes.count()
+        edges, stats = steps.save(graph_edges(links, src, dst), "links",
+                                  metrics=(F.count("*").alias("edges"),))
+        nodes, n = _node_table(steps, links, edges, stats["edges"], src, dst)
         if n == 0:
             return spark.createDataFrame([], "doc_id bigint, pr double")
-        weighted = _edge_table(steps, edges, salts, [(1.0 / F.col("_deg")).alias("w")])
+        weighted = _edge_table(steps, edges, nodes, [(1.0 / F.col("out")).alias("w")])
 
         salt0 = F.col("salt") == 0
         ranks, stats = steps.save(
@@ -172,12 +175,10 @@ def connected_components(links: DataFrame, max_iter: int = 10000,
         directed = graph_edges(links, src, dst)
         both = (directed.unionByName(directed.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
                 .distinct())
-        both, _ = steps.save(both, "links")
-        salts, _ = _salt_counts(both, steps.buckets)
-        salts, _ = steps.save(salts, "salts")
-        edges = _edge_table(steps, both, salts)
-        nodes = (graph_nodes(links, src, dst).join(salts, "id", "left")
-                 .select("id", F.coalesce("salts", F.lit(1)).alias("salts"), F.col("id").alias("label")))
+        both, stats = steps.save(both, "links", metrics=(F.count("*").alias("edges"),))
+        nodes, _ = _node_table(steps, links, both, stats["edges"], src, dst)
+        edges = _edge_table(steps, both, nodes)
+        nodes = nodes.select("id", "salts", F.col("id").alias("label"))
         salt0 = F.col("salt") == 0
         labels, _ = steps.save(_salted(nodes), "labels", ["id", "salt"])
         for _ in range(max_iter):
