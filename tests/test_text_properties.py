@@ -44,3 +44,36 @@ def test_expressions_match_python(spark, batch, needle):
         assert r.lines == _lines(text)
         assert r.hits == text.count(needle)
         assert r.chars == len(text)
+
+
+def _classify(line):
+    if "\t" not in line:
+        return line, None, "no_tab"
+    item, text = line.split("\t", 1)
+    if text == "":
+        return item, None, "empty_count"
+    if re.fullmatch(r"[+-]?[0-9]+", text):
+        value = int(text)
+        if -2 ** 63 <= value < 2 ** 63:
+            return item, value, None
+        return item, None, "overflow"
+    return item, None, "not_integer"
+
+
+count_lines = st.lists(
+    st.one_of(
+        st.text(alphabet=list("0123456789+-\t \r.x,\"٣"), max_size=25),
+        st.builds(lambda item, sign, digits: f"{item}\t{sign}{digits}",
+                  st.text(alphabet=list("ab \""), max_size=4), st.sampled_from(["", "+", "-"]),
+                  st.integers(min_value=0, max_value=10 ** 21).map(str))),
+    min_size=1, max_size=80)
+
+
+@settings(max_examples=25, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(lines=count_lines)
+def test_count_lines_match_python(spark, lines):
+    from textlattice.operators.ingest import classify_count_lines
+    df = spark.createDataFrame([(x,) for x in lines], "line string")
+    # A narrow projection keeps the input order, so rows line up with lines.
+    rows = classify_count_lines(df).collect()
+    assert [(r.item, r.cnt, r.reason) for r in rows] == [_classify(x) for x in lines]
