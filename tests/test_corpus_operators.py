@@ -167,3 +167,12 @@ def test_mutual_citations_count_each_direction(spark):
 def test_uncited_records(spark, links):
     docs = spark.createDataFrame([(1, "a"), (3, "b"), (3, "c"), (50, None)], "doc_id bigint, contents string")
     assert rows(J.uncited_records(docs, links)) == [(3, 2), (50, 1)]
+
+
+def test_title_search_ranks_uniquely_titled_matches(spark, links):
+    titles = spark.createDataFrame([("the cat", 1), ("other", 2), ("the dog", 10), ("the x", 99),
+                                    ("the y", 99), ("lathe", 7)], "title string, doc_id bigint")
+    got = [tuple(r) for r in S.title_search(titles, links, "the").collect()]
+    assert got == [(1, 1, "the cat[1]", 2), (2, 10, "the dog[10]", 1), (3, 7, "lathe[7]", 0)]
+    with pytest.raises(ValueError):
+        S.title_search(titles, links, "")

@@ -34,6 +34,7 @@ CASES = {
     "titled_hits": jobs.titled_hits,
     "search_docs": jobs.search_docs_job,
     "matching_lines": jobs.search_text_job,
+    "title_search": jobs.title_search,
     "titles_by_id": jobs.rekey_titles,
     "tagged_sources": jobs.union_sources,
     "titled_citation_counts": jobs.join_id_title_job,

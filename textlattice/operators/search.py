@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.text import check_needle, lines, occurrences
-from .joins import join_titles
+from .joins import cited_counts, join_titles, label, unique_by_key
 from .ranking import check_n, top_ranked
 
 
@@ -55,3 +55,22 @@ def search_docs(titles: DataFrame, docs: DataFrame, needle: str, n: int = 10) ->
     hits = titled_hits(titles, docs, needle)
     return top_ranked(hits, n, [F.col("hits").desc(), F.col("doc_id").asc()],
                       ["doc_id", "label", "hits"])
+
+
+def title_search(titles: DataFrame, links: DataFrame, needle: str, n: int = 10) -> DataFrame:
+    """``(rank, doc_id, label, cnt)``: titled pages whose title contains ``needle``.
+
+    Pages with exactly one title row take part, cited or not (``cnt`` 0);
+    the most cited come first, ties by doc_id.  Uniqueness needs every title
+    row, so titles are grouped by id first and the needle then tested on the
+    one title; citations are counted before they meet the titles.
+    """
+    check_needle(needle)
+    check_n(n)
+    unique = unique_by_key(titles.select("doc_id", "title"), "doc_id", "title")
+    hits = unique.where(F.col("title").contains(needle))
+    counted = hits.join(cited_counts(links), "doc_id", "left").select(
+        "doc_id", label("title", "doc_id").alias("label"),
+        F.coalesce("cnt", F.lit(0)).cast("bigint").alias("cnt"))
+    return top_ranked(counted, n, [F.col("cnt").desc(), F.col("doc_id").asc()],
+                      ["doc_id", "label", "cnt"])

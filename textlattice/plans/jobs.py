@@ -252,6 +252,12 @@ def search_docs_job(spark: SparkSession, tables_dir: str, needle: str = DEFAULT_
     return ranked
 
 
+def title_search(spark: SparkSession, tables_dir: str, needle: str = DEFAULT_NEEDLE,
+                 n: int = 10) -> DataFrame:
+    """The ``n`` most cited uniquely titled pages whose title contains ``needle``."""
+    return S.title_search(_titles(spark, tables_dir), _links(spark, tables_dir), needle, n)
+
+
 def search_text_job(spark: SparkSession, tables_dir: str, needle: str = DEFAULT_NEEDLE,
                     shards: int = 2, out: str | None = None) -> DataFrame:
     """Every text line containing ``needle``, written as ``line<TAB>1`` in ``shards`` files.
