@@ -173,6 +173,8 @@ def test_title_search_ranks_uniquely_titled_matches(spark, links):
     titles = spark.createDataFrame([("the cat", 1), ("other", 2), ("the dog", 10), ("the x", 99),
                                     ("the y", 99), ("lathe", 7)], "title string, doc_id bigint")
     got = [tuple(r) for r in S.title_search(titles, links, "the").collect()]
-    assert got == [(1, 1, "the cat[1]", 2), (2, 10, "the dog[10]", 1), (3, 7, "lathe[7]", 0)]
+    # "other" and "lathe" contain the needle inside a word; id 99 has two titles.
+    assert got == [(1, 2, "other[2]", 3), (2, 1, "the cat[1]", 2), (3, 10, "the dog[10]", 1),
+                   (4, 7, "lathe[7]", 0)]
     with pytest.raises(ValueError):
         S.title_search(titles, links, "")
