@@ -140,11 +140,25 @@ def test_sharded_word_counts_match_python(spark, sf, records):
     assert {r.shard for r in got} <= {0, 1}
 
 
-def test_seqfile_word_counts_match_python(spark, sf, records):
+def test_seqfile_word_counts_match_python(spark, sf, records, scratch):
+    import glob
+    import os
+    from textlattice.sources.sequence_file import read_sequence_file
     want = Counter(w for _, c in records for w in WORD.findall(c or ""))
-    got = jobs.word_count_seqfile_job(spark, sf).collect()
+    got = jobs.word_count_seqfile_job(spark, sf, out=f"{scratch}/wc").collect()
     assert {r.word: r.cnt for r in got} == dict(want)
-    assert len(got) == len(want)
+    files = sorted(f for f in glob.glob(f"{scratch}/wc/data/part-*") if not f.endswith(".crc"))
+    assert len(files) == 2
+    seen = {}
+    for f in files:
+        part = [tuple(r) for r in read_sequence_file(spark, f, "word", "cnt").collect()]
+        assert [w.encode() for w, _ in part] == sorted(w.encode() for w, _ in part)
+        for w, c in part:
+            assert seen.setdefault(w, c) == c
+    assert seen == dict(want)
+    stats = spark.read.parquet(f"{scratch}/wc/_stats").first()
+    assert (stats.total_words, stats.distinct_words) == (sum(want.values()), len(want))
+    assert os.path.isdir(f"{scratch}/wc/_counts")
 
 
 def test_approximate_jobs_are_close(spark, sf, records):

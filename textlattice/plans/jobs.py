@@ -27,7 +27,7 @@ from ..operators.ranking import check_n, number_rows, top_counts, top_ranked
 from ..session import work_path
 from ..sources.search_index import index_requests as build_requests
 from ..sources.search_index import send_requests
-from ..sources.sequence_file import read_sequence_file, write_sequence_file
+from ..sources.sequence_file import write_sequence_file
 from ..sources.tables import read_table
 from ..sources.text import (
     read_shards, shard_by_key, split_key_value, write_key_value, write_sharded_key_value,
@@ -148,15 +148,16 @@ def word_count_seqfile_job(spark: SparkSession, tables_dir: str, shards: int = 2
                            out: str | None = None) -> DataFrame:
     """Word counts as block-compressed ``(Text, LongWritable)`` SequenceFiles.
 
-    ``shards`` files hashed by word, each sorted by word bytes.  The corpus
-    totals are computed once from the count table and stored under
-    ``_stats`` beside the data.
+    ``shards`` files hashed by word, each sorted by word bytes, under
+    ``data``.  The corpus totals are computed once from the count table and
+    stored under ``_stats`` beside the data.  Returns the count table the
+    files were written from (``read_sequence_file`` reads the files back).
     """
     path = _out(spark, out, "word_count_seqfile")
     counts = _materialize(C.word_count(_articles(spark, tables_dir)), f"{path}/_counts")
     write_sequence_file(shard_by_key(counts, "word", shards), f"{path}/data", "word", "cnt")
     _materialize(C.corpus_stats(counts), f"{path}/_stats")
-    return read_sequence_file(spark, f"{path}/data", "word", "cnt")
+    return counts
 
 
 def citation_count_job(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
