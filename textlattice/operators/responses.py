@@ -81,9 +81,15 @@ def pending_records(docs: DataFrame, log: DataFrame) -> DataFrame:
     records and those whose every attempt failed.
     """
     done = accepted_ids(log).withColumn("_done", F.lit(True))
-    records = docs.select("doc_id", "contents").dropDuplicates(["doc_id", "contents"])
-    # Repeats are removed before the match, and a left join plus a NULL test
-    # keeps the match above the de-duplication (an anti join would be pushed
-    # below it and shuffle every raw record by id).
-    return (records.join(done, "doc_id", "left").where(F.col("_done").isNull())
-            .select("doc_id", "contents"))
+    # Records are de-duplicated by (id, digest of the text) with partial
+    # aggregation, so exact copies collapse before they move and the bodies
+    # of one id spread over tasks by digest; the text moves once.  Only the
+    # small (id, digest) keys are matched with the accepted ids, and the
+    # pending keys are joined back to the records where they lie.
+    # NULL text gets a digest of its own ("null" is never a hex digest).
+    digest = F.coalesce(F.sha2("contents", 256), F.lit("null"))
+    records = (docs.select("doc_id", "contents", digest.alias("_digest"))
+               .groupBy("doc_id", "_digest").agg(F.first("contents").alias("contents")))
+    pending_keys = (records.select("doc_id", "_digest").join(done, "doc_id", "left")
+                    .where(F.col("_done").isNull()).select("doc_id", "_digest"))
+    return records.join(pending_keys, ["doc_id", "_digest"]).select("doc_id", "contents")
