@@ -178,3 +178,13 @@ def test_title_search_ranks_uniquely_titled_matches(spark, links):
                    (4, 7, "lathe[7]", 0)]
     with pytest.raises(ValueError):
         S.title_search(titles, links, "")
+
+
+def test_named_top_lists(docs, links, spark):
+    from textlattice.operators.ingest import top_n
+    from textlattice.operators.ranking import top_cited, top_trigrams, top_words
+    assert [tuple(r) for r in top_cited(links, 2).collect()] == [(1, 2, 3), (2, 1, 2)]
+    assert [tuple(r) for r in top_trigrams(docs, 1).collect()] == [(1, "The cat sat", 2)]
+    assert [tuple(r) for r in top_words(docs, 1).collect()] == [(1, "cat", 3)]
+    lines = spark.createDataFrame([("a\t5",), ("b\t4",), ("c\t6",), ("b\t4",)], "line string")
+    assert [tuple(r) for r in top_n(lines, 2, ascending=True).collect()] == [(2, "c", 6), (1, "b", 8)]

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..session import checkpoint_dir
+from .counts import citation_count, trigram_count, word_count
 
 
 def check_n(n: int) -> int:
@@ -65,3 +66,18 @@ def number_rows(df: DataFrame, order: Sequence[Column | str], pos: str = "pos")
     local = F.col("_mid") - F.shiftleft(F.col("_part").cast("bigint"), 33)
     return (ordered.join(F.broadcast(offsets), "_part")
             .select((F.col("_offset") + local + 1).alias(pos), *cols))
+
+
+def top_cited(links: DataFrame, n: int = 10) -> DataFrame:
+    """``(rank, cited, cnt)``: the ``n`` most cited values, NULL group last on ties."""
+    return top_counts(citation_count(links), n, "cited")
+
+
+def top_trigrams(docs: DataFrame, n: int = 10, text_col: str = "contents") -> DataFrame:
+    """``(rank, trigram, cnt)``: the ``n`` most frequent trigrams."""
+    return top_counts(trigram_count(docs, text_col), n, "trigram")
+
+
+def top_words(docs: DataFrame, n: int = 10, text_col: str = "contents") -> DataFrame:
+    """``(rank, word, cnt)``: the ``n`` most frequent words."""
+    return top_counts(word_count(docs, text_col), n, "word")

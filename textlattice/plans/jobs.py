@@ -23,10 +23,11 @@ from ..operators import sketches as K
 from ..operators import tokens as T
 from ..operators.graph import connected_components, pagerank
 from ..operators.quality import quality_report
+from ..operators import ranking as RK
 from ..operators.ranking import check_n, number_rows, top_counts, top_ranked
 from ..session import work_path
 from ..sources.search_index import index_requests as build_requests
-from ..sources.search_index import send_requests
+from ..sources.search_index import index_documents, send_requests
 from ..sources.sequence_file import write_sequence_file
 from ..sources.tables import read_table
 from ..sources.text import (
@@ -193,12 +194,12 @@ def trigram_top_job(spark: SparkSession, tables_dir: str, n: int = 10,
 
 def top_trigrams(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
     """The ``n`` most frequent trigrams (rank, trigram, cnt), nothing written."""
-    return top_counts(C.trigram_count(_articles(spark, tables_dir)), n, "trigram")
+    return RK.top_trigrams(_articles(spark, tables_dir), n)
 
 
 def top_words(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
     """The ``n`` most frequent words: (rank, word, cnt)."""
-    return top_counts(C.word_count(_articles(spark, tables_dir)), n, "word")
+    return RK.top_words(_articles(spark, tables_dir), n)
 
 
 def term_document_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -363,7 +364,7 @@ def top_n_job(spark: SparkSession, tables_dir: str, n: int = 10, out: str | None
     """Sum item counts and keep the ``n`` largest; any malformed count fails the job."""
     check_n(n)
     path = _out(spark, out, "top_n")
-    top = _materialize(I.top_items(I.strict_counts(_count_lines(spark, tables_dir)), n), f"{path}/_top")
+    top = _materialize(I.top_n(_count_lines(spark, tables_dir), n), f"{path}/_top")
     write_key_value(_one_file(top), f"{path}/top", "item", "cnt")
     return top
 
@@ -417,8 +418,8 @@ def index_documents_job(spark: SparkSession, tables_dir: str, host: str = DEFAUL
     not send the documents again.
     """
     path = _out(spark, out, "index_documents")
-    requests = build_requests(_articles(spark, tables_dir, spread=False), host)
-    outcomes = send_requests(requests, transport, **send_options)
+    outcomes = index_documents(_articles(spark, tables_dir, spread=False), host, transport,
+                               **send_options)
     return _materialize(outcomes.drop("response"), f"{path}/outcomes")
 
 

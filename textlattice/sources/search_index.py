@@ -164,3 +164,14 @@ def index_stats(outcomes: DataFrame, ok: str = "ok") -> DataFrame:
         F.count_if(F.col(ok)).alias("success"),
         F.count_if(~F.col(ok)).alias("fail"),
     )
+
+
+def index_documents(docs: DataFrame, host: str, transport=None, port: int = DEFAULT_PORT,
+                    index: str = DEFAULT_INDEX, doc_type: str = DEFAULT_TYPE,
+                    **send_options) -> DataFrame:
+    """Build and send the request for every record: one outcome row per record.
+
+    A lazy plan: every action sends again, so write the result once.
+    """
+    requests = index_requests(docs, host, port, index, doc_type)
+    return send_requests(requests, transport, **send_options)
