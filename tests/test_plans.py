@@ -53,3 +53,12 @@ def test_top_n_is_a_bounded_take(spark, sf, job):
 def test_hot_paths_stay_in_the_jvm(spark, sf, job):
     p = plan(job(spark, sf))
     assert "Python" not in p and "ArrowEval" not in p
+
+
+def test_spreading_only_when_there_are_fewer_tasks_than_cores(spark):
+    from textlattice.sources.tables import spread_partitions
+    cores = spark.sparkContext.defaultParallelism
+    few = spark.range(100).coalesce(1)
+    assert spread_partitions(few).rdd.getNumPartitions() == cores
+    many = spark.range(100).repartition(cores * 2)
+    assert spread_partitions(many) is many
