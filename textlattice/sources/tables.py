@@ -12,6 +12,8 @@ from pyspark.sql.types import (
     IntegerType, LongType, StringType, StructField, StructType, TimestampType,
 )
 
+from .paths import is_directory
+
 SCHEMAS: dict[str, StructType] = {
     # One document record per row: page id and body text.
     "articles": StructType([
@@ -74,13 +76,6 @@ def spread_partitions(df: DataFrame) -> DataFrame:
     return df
 
 
-def _is_directory(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.getFileStatus(hpath).isDirectory()
-
-
 def stream_table(spark: SparkSession, tables_dir: str, name: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
     """Read one corpus table as a stream of its Parquet files.
@@ -93,7 +88,7 @@ def stream_table(spark: SparkSession, tables_dir: str, name: str,
     reader = spark.readStream.schema(SCHEMAS[name]).format("parquet")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if _is_directory(spark, path):
+    if is_directory(spark, path):
         return reader.load(path)
     parent, _, file_name = path.rpartition("/")
     return reader.option("pathGlobFilter", file_name).load(parent)

@@ -21,10 +21,11 @@ from __future__ import annotations
 import hashlib
 import uuid
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from .paths import exists
+
 COMMIT_SCHEMA = "version bigint, data string, buckets int"
 
 
@@ -45,10 +46,9 @@ class VersionedTable:
         return f"{self.path}/_commits"
 
     def committed_versions(self) -> DataFrame | None:
-        try:
-            return self.spark.read.schema(COMMIT_SCHEMA).json(self._commits)
-        except AnalysisException:
+        if not exists(self.spark, self._commits):
             return None
+        return self.spark.read.schema(COMMIT_SCHEMA).json(self._commits)
 
     def latest_version(self, before: int | None = None) -> int | None:
         """Newest committed version, optionally only those below ``before``."""
