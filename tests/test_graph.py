@@ -94,6 +94,7 @@ def test_hot_source_is_split_over_salts(spark):
     links = [(0, i) for i in range(1, 401)] + [(i, i % 37 + 1) for i in range(1, 401)]
     df = spark.createDataFrame(links, "citing bigint, cited bigint")
     steps = _Stepper(spark, "salts")
+    steps.size_for(800, edges_per_bucket=1)
     assert steps.buckets == 8
     edges = graph_edges(df)
     total = edges.count()
@@ -102,8 +103,9 @@ def test_hot_source_is_split_over_salts(spark):
     got = {r.id: r.salts for r in nodes.collect()}
     assert n == 401
     assert got[0] == 4 and max(v for k, v in got.items() if k != 0) == 1
-    pr = {r.doc_id: r.pr for r in pagerank(df).collect()}
+    # One bucket per edge forces the hot source over several salts.
+    pr = {r.doc_id: r.pr for r in pagerank(df, edges_per_bucket=1).collect()}
     want = brute_pagerank(links)
     assert max(abs(pr[k] - want[k]) for k in want) < 1e-9
-    cc = {r.doc_id: r.component for r in connected_components(df).collect()}
+    cc = {r.doc_id: r.component for r in connected_components(df, edges_per_bucket=1).collect()}
     assert cc == brute_components(links)

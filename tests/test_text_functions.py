@@ -101,3 +101,21 @@ def test_tokenizer_runs_in_the_jvm(spark):
     df = spark.createDataFrame([(1, "a b c d")], "doc_id bigint, contents string")
     plan = tokens.trigrams(df)._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan
+
+
+@pytest.mark.parametrize("ansi", ["true", "false"])
+def test_results_do_not_depend_on_ansi_mode(spark, ansi):
+    from textlattice.operators.ingest import classify_count_lines
+    old = spark.conf.get("spark.sql.ansi.enabled")
+    spark.conf.set("spark.sql.ansi.enabled", ansi)
+    try:
+        df = spark.createDataFrame([(1, None), (2, ""), (3, "a b c d")], "doc_id bigint, contents string")
+        got = {r.doc_id: (r.words, r.trigrams, r.chars) for r in tokens.token_stats(df).collect()}
+        assert got == {1: (0, 0, 0), 2: (0, 0, 0), 3: (4, 2, 7)}
+        assert tokens.trigrams(df).count() == 2
+        lines = spark.createDataFrame([("a\t12x",), ("b\t99999999999999999999",), ("c",), ("d\t-4",)],
+                                      "line string")
+        assert [r.reason for r in classify_count_lines(lines).collect()] == [
+            "not_integer", "overflow", "no_tab", None]
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", old)

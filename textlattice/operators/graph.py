@@ -57,6 +57,11 @@ class _Stepper:
         self.step = 0
         self.tables: list[str] = []
 
+    def size_for(self, edges: int, edges_per_bucket: int) -> None:
+        """Bucket count for a graph of ``edges`` edges, at most the shuffle partitions."""
+        needed = max(1, math.ceil(edges / max(1, edges_per_bucket)))
+        self.buckets = min(int(self.spark.conf.get("spark.sql.shuffle.partitions")), needed)
+
     def save(self, df: DataFrame, label: str, bucket_by: list[str] | None = None,
              metrics: tuple = ()) -> tuple[DataFrame, dict | None]:
         """Write ``df`` (optionally bucketed) and read it back, with observed metrics."""
@@ -115,19 +120,22 @@ def _edge_table(steps: _Stepper, edges: DataFrame, nodes: DataFrame, extra=()) -
 
 
 def pagerank(links: DataFrame, damping: float = 0.85, tol: float = 1e-9,
-             max_iter: int = 1000, src: str = "citing", dst: str = "cited") -> DataFrame:
+             max_iter: int = 1000, src: str = "citing", dst: str = "cited",
+             edges_per_bucket: int = 100_000) -> DataFrame:
     """``(doc_id, pr)``: damped PageRank with dangling mass spread evenly.
 
     Nodes are all ids in ``links``; edges are distinct non-self links.
     Iterates pr(v) = (1-d)/N + d * (sum of pr(u)/out(u) over u -> v + D/N),
     D being the rank held by nodes without out-links, from the uniform
-    vector until the L1 change drops below ``tol``.
+    vector until the L1 change drops below ``tol``.  The work tables get one
+    bucket per ``edges_per_bucket`` edges, up to the shuffle partitions.
     """
     spark = links.sparkSession
     steps = _Stepper(spark, "pagerank")
     try:
         edges, stats = steps.save(graph_edges(links, src, dst), "links",
                                   metrics=(F.count("*").alias("edges"),))
+        steps.size_for(stats["edges"], edges_per_bucket)
         nodes, n = _node_table(steps, links, edges, stats["edges"], src, dst)
         if n == 0:
             return spark.createDataFrame([], "doc_id bigint, pr double")
@@ -161,7 +169,8 @@ def pagerank(links: DataFrame, damping: float = 0.85, tol: float = 1e-9,
 
 
 def connected_components(links: DataFrame, max_iter: int = 10000,
-                         src: str = "citing", dst: str = "cited") -> DataFrame:
+                         src: str = "citing", dst: str = "cited",
+                         edges_per_bucket: int = 100_000) -> DataFrame:
     """``(doc_id, component)``: smallest id of each weakly connected component.
 
     Min-label propagation over undirected distinct non-self links, with
@@ -176,6 +185,7 @@ def connected_components(links: DataFrame, max_iter: int = 10000,
         both = (directed.unionByName(directed.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
                 .distinct())
         both, stats = steps.save(both, "links", metrics=(F.count("*").alias("edges"),))
+        steps.size_for(stats["edges"], edges_per_bucket)
         nodes, _ = _node_table(steps, links, both, stats["edges"], src, dst)
         edges = _edge_table(steps, both, nodes)
         nodes = nodes.select("id", "salts", F.col("id").alias("label"))

@@ -64,7 +64,8 @@ def split_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "conten
 
 def token_stats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "contents") -> DataFrame:
     """Per record: ``words``, ``trigrams`` = max(words - 2, 0) and ``chars``."""
-    n = F.coalesce(F.size(T.words(text_col)), F.lit(0)).cast("bigint")
+    # size() of NULL is -1 when ANSI mode is off, so NULL text is tested first.
+    n = F.when(F.col(text_col).isNull(), F.lit(0)).otherwise(F.size(T.words(text_col))).cast("bigint")
     return docs.select(F.col(id_col).alias("doc_id"), n.alias("words"),
                        T.code_points(text_col).alias("chars")
                        ).select("doc_id", "words",
