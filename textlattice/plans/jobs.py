@@ -270,8 +270,10 @@ def search_text_job(spark: SparkSession, tables_dir: str, needle: str = DEFAULT_
     matches = S.grep_lines(_articles(spark, tables_dir), needle)
     write_sharded_key_value(matches, path, "line", "cnt", shards, allow_tab_in_key=True)
     back = spark.read.text(path)
-    return back.select(F.regexp_extract("value", r"^(.*)\t([^\t]*)$", 1).alias("line"),
-                       F.regexp_extract("value", r"\t([^\t]*)$", 1).cast("bigint").alias("cnt"))
+    # The count follows the last tab; (?s) and \z let a line hold any
+    # character the line reader does not break on (U+0085, U+2028, ...).
+    return back.select(F.regexp_extract("value", r"(?s)^(.*)\t([^\t]*)\z", 1).alias("line"),
+                       F.regexp_extract("value", r"(?s)\t([^\t]*)\z", 1).cast("bigint").alias("cnt"))
 
 
 # ---------------------------------------------------------------- titles and joins
