@@ -109,8 +109,8 @@ def test_search_text_job_keeps_unusual_characters_in_lines(spark, scratch):
     from textlattice.plans import jobs
     tables = os.path.join(scratch, "tables")
     # Made-up bodies: lines with tabs, NEL, line separator and a trailing space.
-    docs = spark.createDataFrame([(1, "the\tx\u0085y\nno\r\nthe end \nthe")],
+    docs = spark.createDataFrame([(1, "the\tx\u0085y\nno\r\nthe\u2028end \nthe")],
                                  "doc_id bigint, contents string")
     docs.write.parquet(os.path.join(tables, "articles.parquet"))
     got = sorted(r.line for r in jobs.search_text_job(spark, tables, out=os.path.join(scratch, "o")).collect())
-    assert got == sorted(["the\tx\u0085y", "the end ", "the"])
+    assert got == sorted(["the\tx\u0085y", "the\u2028end ", "the"])
