@@ -13,8 +13,8 @@ TERM = re.compile(r"""[^\r\n\t,/|()<>{} '"]+""")
 # Delimiters, other whitespace and punctuation, cased and uncased letters,
 # Greek capitals (final sigma), Turkish dotted I, combining marks and emoji.
 ALPHABET = list("\r\n\t ,./|()<>{}'\";:!?-[]aAbBzZ0") + [
-    "\xa0", "\x0c", "\x0b", " ", "Σ", "Ο", "Δ", "ς", "İ", "ı", "ß", "ǅ", "é", "́",
-    "Ａ", "中", "\U0001F600", "​"]
+    "\xa0", "\x0c", "\x0b", "\u2028", "Σ", "Ο", "Δ", "ς", "İ", "ı", "ß", "ǅ", "é", "\u0301",
+    "Ａ", "中", "\U0001F600", "\u200b"]
 
 texts = st.lists(st.text(alphabet=ALPHABET, max_size=40), min_size=1, max_size=60)
 needles = st.text(alphabet=list("aAb. Σ\n"), min_size=1, max_size=3)
