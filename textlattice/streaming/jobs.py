@@ -114,9 +114,13 @@ def response_windows_stream(log: DataFrame, table_path: str, checkpoint: str,
     """
     spark = log.sparkSession
     table = VersionedTable(spark, table_path, key="window_start")
+    # The outcome is decided per row first; de-duplication then keys on a
+    # digest of the body, so the state holds 64 characters per body.
+    dedup_keys = [c if c != "body" else "_body" for c in LOG_COLUMNS]
     rows = (log.withWatermark("responded_at", lateness)
-            .dropDuplicates(LOG_COLUMNS)
-            .withColumn("accepted", accepted("status_code", "body")))
+            .withColumn("accepted", accepted("status_code", "body"))
+            .withColumn("_body", F.sha2("body", 256))
+            .dropDuplicates(dedup_keys))
     windows = (rows.groupBy(F.window("responded_at", window).alias("w"))
                .agg(F.count_if("accepted").alias("accepted"),
                     F.count_if(~F.col("accepted")).alias("rejected"))
