@@ -23,6 +23,8 @@ from pyspark.sql import functions as F
 
 from ..functions.responses import accepted
 
+# Where documents are loaded by default: the search server's HTTP port, the
+# index name and the document type in the request path.
 DEFAULT_PORT = 9200
 DEFAULT_INDEX = "wikipedia"
 DEFAULT_TYPE = "doc"
