@@ -91,17 +91,19 @@ def test_components_long_chain(spark):
 def test_hot_source_is_split_over_salts(spark):
     from textlattice.operators.graph import _node_table, _Stepper, graph_edges
     # Made-up star: page 0 cites 400 pages, which each cite one other page.
-    links = [(0, i) for i in range(1, 401)] + [(i, i % 37 + 1) for i in range(1, 401)]
+    # Page 999 is cited but cites nothing, so it has no out-links.
+    links = [(0, i) for i in range(1, 401)] + [(i, i % 37 + 1) for i in range(1, 401)] + [(5, 999)]
     df = spark.createDataFrame(links, "citing bigint, cited bigint")
     steps = _Stepper(spark, "salts")
-    steps.size_for(800, edges_per_bucket=1)
+    steps.size_for(801, edges_per_bucket=1)
     assert steps.buckets == 8
     edges = graph_edges(df)
     total = edges.count()
     assert total == len({(s, t) for s, t in links if s != t})
-    nodes, n = _node_table(steps, df, edges, total, "citing", "cited")
+    nodes, n, max_salts = _node_table(steps, df, edges, total, "citing", "cited")
+    assert max_salts == 4
     got = {r.id: r.salts for r in nodes.collect()}
-    assert n == 401
+    assert n == 402 and got[999] == 1
     assert got[0] == 4 and max(v for k, v in got.items() if k != 0) == 1
     # One bucket per edge forces the hot source over several salts.
     pr = {r.doc_id: r.pr for r in pagerank(df, edges_per_bucket=1).collect()}

@@ -1,14 +1,15 @@
 """Iterative jobs over the citation graph: PageRank and connected components.
 
-Layout.  The edges are written once as a table bucketed by ``(src, salt)``
-and the per-node state is rewritten every iteration bucketed the same way,
-so joining the state to the edges needs no shuffle: only the per-node
-results of the message step move.  A source with more than its fair share
-of edges (more than E / buckets) gets several salts: its edges are spread
-over them by a hash of the target, and its state row is repeated once per
-salt.  A page that cites, or through reversed links is linked with, a
-large share of the graph is therefore split over several tasks instead of
-loading one.
+Layout.  The edges are written once as a bucketed table and the per-node
+state is rewritten every iteration bucketed the same way, so joining the
+state to the edges needs no shuffle: only the per-node results of the
+message step move.  A source with more than its fair share of edges (more
+than E / buckets) gets several salts: its edges are spread over them by a
+hash of the target, and its state row is repeated once per salt, with both
+tables bucketed by ``(node, salt)``.  A page that cites, or through reversed
+links is linked with, a large share of the graph is therefore split over
+several tasks instead of loading one.  Without such a page both tables are
+bucketed by the node id alone.
 
 Messages along edges are summed or minimized with ``groupBy``, which
 combines map-side, so a hub cited by a large share of all links receives a
@@ -97,12 +98,38 @@ def _node_table(steps: _Stepper, links: DataFrame, edges: DataFrame, total: int,
     """
     share = max(1, math.ceil(total / steps.buckets))
     degrees = edges.groupBy(F.col("src").alias("id")).agg(F.count("*").alias("out"))
-    salts = F.least(F.lit(steps.buckets), F.ceil(F.col("out") / F.lit(share))).cast("int")
+    # Salts are computed where the degree is known: least() skips NULLs, so
+    # a node without out-links must get its single salt from the coalesce.
+    degrees = degrees.withColumn(
+        "salts", F.least(F.lit(steps.buckets), F.ceil(F.col("out") / F.lit(share))).cast("int"))
     nodes = (graph_nodes(links, src, dst).join(degrees, "id", "left")
              .select("id", F.coalesce("out", F.lit(0)).alias("out"),
-                     F.coalesce(salts, F.lit(1)).alias("salts")))
-    table, stats = steps.save(nodes, "nodes", metrics=(F.count("*").alias("nodes"),))
-    return table, stats["nodes"]
+                     F.coalesce("salts", F.lit(1)).alias("salts")))
+    table, stats = steps.save(nodes, "nodes", metrics=(F.count("*").alias("nodes"),
+                                                       F.max("salts").alias("max_salts")))
+    return table, stats["nodes"], stats["max_salts"] or 1
+
+
+class _Layout:
+    """Bucket columns and join keys of the edge and state tables.
+
+    With a hot source the tables are bucketed by ``(src, salt)`` and
+    ``(id, salt)``.  Without one every node has a single salt, so both are
+    bucketed by the node id alone: the state is then already partitioned
+    for its per-node join and needs no exchange there.
+    """
+
+    def __init__(self, max_salts: int):
+        self.salted = max_salts > 1
+        self.edge_keys = ["src", "salt"] if self.salted else ["src"]
+        self.state_keys = ["id", "salt"] if self.salted else ["id"]
+
+    def state_for_edges(self, state: DataFrame, *cols: str) -> DataFrame:
+        keys = [F.col("id").alias("src")] + (["salt"] if self.salted else [])
+        return state.select(*keys, *cols)
+
+    def node_rows(self, state: DataFrame) -> DataFrame:
+        return state.where(F.col("salt") == 0) if self.salted else state
 
 
 def _salted(df: DataFrame) -> DataFrame:
@@ -110,12 +137,13 @@ def _salted(df: DataFrame) -> DataFrame:
     return df.withColumn("salt", F.explode(F.sequence(F.lit(0), F.col("salts") - 1)))
 
 
-def _edge_table(steps: _Stepper, edges: DataFrame, nodes: DataFrame, extra=()) -> DataFrame:
-    """Edges bucketed by ``(src, salt)``, the salt chosen by a hash of the target."""
+def _edge_table(steps: _Stepper, edges: DataFrame, nodes: DataFrame, layout: _Layout,
+                extra=()) -> DataFrame:
+    """Edges bucketed like the state, the salt chosen by a hash of the target."""
     salted = edges.join(nodes.select(F.col("id").alias("src"), "salts", "out"), "src")
     salt = F.pmod(F.hash("dst"), F.col("salts")).cast("int")
     table, _ = steps.save(salted.select("src", salt.alias("salt"), "dst", *extra), "edges",
-                          bucket_by=["src", "salt"])
+                          bucket_by=layout.edge_keys)
     return table
 
 
@@ -136,33 +164,35 @@ def pagerank(links: DataFrame, damping: float = 0.85, tol: float = 1e-9,
         edges, stats = steps.save(graph_edges(links, src, dst), "links",
                                   metrics=(F.count("*").alias("edges"),))
         steps.size_for(stats["edges"], edges_per_bucket)
-        nodes, n = _node_table(steps, links, edges, stats["edges"], src, dst)
+        nodes, n, max_salts = _node_table(steps, links, edges, stats["edges"], src, dst)
         if n == 0:
             return spark.createDataFrame([], "doc_id bigint, pr double")
-        weighted = _edge_table(steps, edges, nodes, [(1.0 / F.col("out")).alias("w")])
+        layout = _Layout(max_salts)
+        weighted = _edge_table(steps, edges, nodes, layout, [(1.0 / F.col("out")).alias("w")])
 
         salt0 = F.col("salt") == 0
         ranks, stats = steps.save(
-            _salted(nodes.withColumn("pr", F.lit(1.0 / n))), "ranks", ["id", "salt"],
+            _salted(nodes.withColumn("pr", F.lit(1.0 / n))), "ranks", layout.state_keys,
             (F.sum(F.when(salt0 & (F.col("out") == 0), F.col("pr")).otherwise(0.0)).alias("dangling"),))
         dangling = stats["dangling"] or 0.0
         base = (1.0 - damping) / n
         for _ in range(max_iter):
-            contrib = (weighted.join(ranks.select(F.col("id").alias("src"), "salt", "pr"), ["src", "salt"])
+            contrib = (weighted.join(layout.state_for_edges(ranks, "pr"), layout.edge_keys)
                        .groupBy(F.col("dst").alias("id"))
                        .agg(F.sum(F.col("pr") * F.col("w")).alias("c")))
             new_pr = F.lit(base) + F.lit(damping) * (F.coalesce("c", F.lit(0.0)) + F.lit(dangling / n))
-            step = (ranks.where(salt0).select("id", "salts", "out", "pr")
+            step = (layout.node_rows(ranks).select("id", "salts", "out", "pr")
                     .join(contrib, "id", "left")
                     .select("id", "salts", "out", new_pr.alias("pr"), F.col("pr").alias("_old")))
             ranks, stats = steps.save(
-                _salted(step), "ranks", ["id", "salt"],
+                _salted(step), "ranks", layout.state_keys,
                 (F.sum(F.when(salt0, F.abs(F.col("pr") - F.col("_old"))).otherwise(0.0)).alias("l1"),
                  F.sum(F.when(salt0 & (F.col("out") == 0), F.col("pr")).otherwise(0.0)).alias("dangling")))
             dangling = stats["dangling"] or 0.0
             if (stats["l1"] or 0.0) < tol:
                 break
-        result, _ = steps.save(ranks.where(salt0).select(F.col("id").alias("doc_id"), "pr"), "result")
+        result, _ = steps.save(layout.node_rows(ranks).select(F.col("id").alias("doc_id"), "pr"),
+                               "result")
         return result
     finally:
         steps.release()
@@ -186,15 +216,16 @@ def connected_components(links: DataFrame, max_iter: int = 10000,
                 .distinct())
         both, stats = steps.save(both, "links", metrics=(F.count("*").alias("edges"),))
         steps.size_for(stats["edges"], edges_per_bucket)
-        nodes, _ = _node_table(steps, links, both, stats["edges"], src, dst)
-        edges = _edge_table(steps, both, nodes)
+        nodes, _, max_salts = _node_table(steps, links, both, stats["edges"], src, dst)
+        layout = _Layout(max_salts)
+        edges = _edge_table(steps, both, nodes, layout)
         nodes = nodes.select("id", "salts", F.col("id").alias("label"))
         salt0 = F.col("salt") == 0
-        labels, _ = steps.save(_salted(nodes), "labels", ["id", "salt"])
+        labels, _ = steps.save(_salted(nodes), "labels", layout.state_keys)
         for _ in range(max_iter):
-            offers = (edges.join(labels.select(F.col("id").alias("src"), "salt", "label"), ["src", "salt"])
+            offers = (edges.join(layout.state_for_edges(labels, "label"), layout.edge_keys)
                       .groupBy(F.col("dst").alias("id")).agg(F.min("label").alias("offer")))
-            base = labels.where(salt0).select("id", "salts", "label")
+            base = layout.node_rows(labels).select("id", "salts", "label")
             # Pointer jumping: a node may also take its label's label.  Labels
             # then cover twice the distance per round once they travel, so a
             # long chain needs about log2(length) rounds instead of one per link.
@@ -205,12 +236,13 @@ def connected_components(links: DataFrame, max_iter: int = 10000,
             step = (base.join(offers, "id", "left").join(jump, "id", "left")
                     .select("id", "salts", best.alias("label"), F.col("label").alias("_old")))
             labels, stats = steps.save(
-                _salted(step), "labels", ["id", "salt"],
+                _salted(step), "labels", layout.state_keys,
                 (F.count_if(salt0 & (F.col("label") != F.col("_old"))).alias("changed"),))
             if not stats["changed"]:
                 break
-        result, _ = steps.save(labels.where(salt0).select(F.col("id").alias("doc_id"),
-                                                          F.col("label").alias("component")), "result")
+        result, _ = steps.save(layout.node_rows(labels).select(F.col("id").alias("doc_id"),
+                                                               F.col("label").alias("component")),
+                               "result")
         return result
     finally:
         steps.release()
