@@ -13,7 +13,8 @@ then joins the stored rows where they lie, shuffling only the batch, and the
 merged rows keep the bucket layout for the next version.  Bucketed versions
 are registered in the session catalog under a name derived from their
 folder; the files are the source of truth, so another session re-registers
-them on first read.
+them on first read.  A table expects one writer at a time (a streaming
+query or one upsert job); readers may run alongside it.
 """
 
 from __future__ import annotations
