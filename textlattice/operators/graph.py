@@ -229,11 +229,16 @@ def connected_components(links: DataFrame, max_iter: int = 10000,
             # Pointer jumping: a node may also take its label's label.  Labels
             # then cover twice the distance per round once they travel, so a
             # long chain needs about log2(length) rounds instead of one per link.
-            jump = (base.select(F.col("label").alias("_via"), "id")
-                    .join(base.select(F.col("id").alias("_via"), F.col("label").alias("_jump")), "_via")
-                    .select("id", "_jump"))
+            # The label of each distinct label is looked up once (the distinct
+            # step combines map-side, so a label shared by a giant component
+            # is one row), then joined back by label; that per-label table is
+            # small once components have formed, and adaptive execution
+            # broadcasts it when it is.
+            vias = base.select(F.col("label").alias("_via")).distinct()
+            hops = vias.join(base.select(F.col("id").alias("_via"), F.col("label").alias("_jump")), "_via")
             best = F.least("label", F.coalesce("offer", "label"), F.coalesce("_jump", "label"))
-            step = (base.join(offers, "id", "left").join(jump, "id", "left")
+            step = (base.join(offers, "id", "left")
+                    .join(hops, F.col("label") == F.col("_via"), "left")
                     .select("id", "salts", best.alias("label"), F.col("label").alias("_old")))
             labels, stats = steps.save(
                 _salted(step), "labels", layout.state_keys,
