@@ -105,3 +105,13 @@ def test_transport_reopens_a_closed_keep_alive_connection(monkeypatch):
     assert transport.put("http://h:9200/i/d/1", "{}")[0] == 201
     assert transport.put("http://h:9200/i/d/2", "{}")[0] == 201
     assert _FlakyConnection.opened == 2
+
+
+def test_index_documents_builds_and_sends(spark):
+    from textlattice.sources.search_index import index_documents
+    docs = spark.createDataFrame([(i, f"text {i}") for i in range(1, 6)], "doc_id bigint, contents string")
+    out = {r.doc_id: r for r in index_documents(docs, "h", FakeTransport(), partitions=2,
+                                                 backoff=0.0).collect()}
+    assert set(out) == {1, 2, 3, 4, 5}
+    assert out[1].url == "http://h:9200/wikipedia/doc/1" and out[1].ok and out[1].attempts == 2
+    assert out[2].ok is False and out[3].ok is True
