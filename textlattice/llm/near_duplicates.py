@@ -26,11 +26,9 @@ BANDS, BAND_VALUES = 42, 6
 _PERMUTATIONS = constants(BANDS * BAND_VALUES // 2, seed=23)
 _BAND_CODES = constants(BANDS, seed=31)
 _VALUE_CODES = constants(BAND_VALUES, seed=37)
-# Candidates are compared on one bit of each signature value first.  Bits of a
-# pair at similarity 0.8 differ in a tenth of the places; 5 standard
-# deviations above that are let through.
-_SKETCH_BITS = BANDS * BAND_VALUES
-_MOST_DIFFERENT = int(0.1 * _SKETCH_BITS + 5 * (0.09 * _SKETCH_BITS) ** 0.5)
+# A set's parity sketch flips one of these bits for every shingle.  Two sketches
+# differ in at most as many bits as the sets differ in shingles.
+_PARITY_BITS = 2048
 
 
 def shingle_sets(data: np.ndarray, offsets: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
@@ -48,8 +46,8 @@ def shingle_sets(data: np.ndarray, offsets: np.ndarray, k: int) -> tuple[np.ndar
     return np.concatenate(sets), np.array([len(s) for s in sets])
 
 
-def _signatures(shingles: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Band keys (rows x BANDS) and sketches (rows x 4 longs) of nonempty sets."""
+def _band_keys(shingles: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Band keys (rows x BANDS) of nonempty sets."""
     starts = np.cumsum(sizes) - sizes
     half = BANDS // 2
     values = np.empty((len(sizes), 2, half * BAND_VALUES), dtype=np.uint64)
@@ -58,10 +56,14 @@ def _signatures(shingles: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np
         values[:, 0, j] = np.minimum.reduceat(permuted, starts)
         values[:, 1, j] = np.maximum.reduceat(permuted, starts)
     values = mix(values).reshape(len(sizes), BANDS, BAND_VALUES)
-    bands = mix((values * _VALUE_CODES).sum(axis=2, dtype=np.uint64) + _BAND_CODES)
-    bits = np.zeros((len(sizes), 256), dtype=np.uint8)
-    bits[:, :_SKETCH_BITS] = (values & np.uint64(1)).reshape(len(sizes), -1)
-    return bands.view(np.int64), np.packbits(bits, axis=1).view(np.int64)
+    return mix((values * _VALUE_CODES).sum(axis=2, dtype=np.uint64) + _BAND_CODES).view(np.int64)
+
+
+def _parity(shingles: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Parity sketches (rows x 32 longs) of the sets."""
+    bit = (shingles >> np.uint64(53)).astype(np.int64) + np.repeat(np.arange(len(sizes)) * _PARITY_BITS, sizes)
+    odd = np.bincount(bit, minlength=len(sizes) * _PARITY_BITS) & 1
+    return np.packbits(odd.astype(np.uint8).reshape(-1, _PARITY_BITS), axis=1).view(np.int64)
 
 
 def _long_lists(values: np.ndarray, filled: np.ndarray) -> pa.Array:
@@ -71,7 +73,7 @@ def _long_lists(values: np.ndarray, filled: np.ndarray) -> pa.Array:
 
 
 def signatures(docs: DataFrame, k: int) -> DataFrame:
-    """``id, text_hash, n_shingles, node, bands, sketch`` of ``id, text`` rows.
+    """``id, text_hash, n_shingles, node, bands`` of ``id, text`` rows.
 
     ``node`` is a hash of the whole shingle set (NULL for an empty one), so
     documents with equal sets are one node from here on.
@@ -82,23 +84,23 @@ def signatures(docs: DataFrame, k: int) -> DataFrame:
                 shingles, sizes = shingle_sets(data, offsets, k)
                 n, filled = len(sizes), sizes > 0
                 node = np.zeros(n, dtype=np.int64)
-                bands, sketch = np.zeros((0, BANDS), np.int64), np.zeros((0, 4), np.int64)
+                bands = np.zeros((0, BANDS), np.int64)
                 if len(shingles):
                     some = sizes[filled]
-                    bands, sketch = _signatures(shingles, some)
+                    bands = _band_keys(shingles, some)
                     node[filled] = mix(np.add.reduceat(mix(shingles), np.cumsum(some) - some)).view(np.int64)
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(row, n), batch.column(2).slice(row, n), pa.array(sizes),
-                     pa.array(node, mask=~filled), _long_lists(bands, filled), _long_lists(sketch, filled)],
-                    names=["id", "text_hash", "n_shingles", "node", "bands", "sketch"])
+                     pa.array(node, mask=~filled), _long_lists(bands, filled)],
+                    names=["id", "text_hash", "n_shingles", "node", "bands"])
 
     kind = docs.schema["id"].dataType.simpleString()
     return docs.select("id", "text", F.xxhash64("text").alias("text_hash")).mapInArrow(
-        run, f"id {kind}, text_hash long, n_shingles long, node long, bands array<long>, sketch array<long>")
+        run, f"id {kind}, text_hash long, n_shingles long, node long, bands array<long>")
 
 
 def _sets_of(docs: DataFrame, k: int) -> DataFrame:
-    """``node, shingles`` of ``node, text`` rows."""
+    """``node, shingles, parity`` of ``node, text`` rows."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row, data, offsets in text_slices(batch.column(1)):
@@ -106,8 +108,10 @@ def _sets_of(docs: DataFrame, k: int) -> DataFrame:
                 ends = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(row, len(sizes)),
-                     pa.ListArray.from_arrays(ends, pa.array(shingles.view(np.int64)))], names=["node", "shingles"])
-    return docs.select("node", "text").mapInArrow(run, "node long, shingles array<long>")
+                     pa.ListArray.from_arrays(ends, pa.array(shingles.view(np.int64))),
+                     _long_lists(_parity(shingles, sizes), np.ones(len(sizes), dtype=bool))],
+                    names=["node", "shingles", "parity"])
+    return docs.select("node", "text").mapInArrow(run, "node long, shingles array<long>, parity array<long>")
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -140,7 +144,7 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
 
     # One row for each distinct set; then the bands that several sets share.
     nodes = signed.where("node is not null").groupBy("node").agg(
-        F.min_by(F.struct("id", "text_hash", "bands", "sketch"), F.struct("id", "text_hash")).alias("first")
+        F.min_by(F.struct("id", "text_hash", "bands"), F.struct("id", "text_hash")).alias("first")
     ).select("node", "first.*").checkpoint()
     in_bands = nodes.select("node", F.explode("bands").alias("band"))
     shared = in_bands.groupBy("band").agg(F.count("*").alias("size")).where("size > 1")
@@ -163,18 +167,23 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     roots = component_roots(links)
 
     # What is left are pairs that share a band but no group yet.  Each is taken
-    # in the first band it shares, and compared on sketches before the sets.
+    # in the first band it shares, if its parity sketches allow a link: sets
+    # that differ in d of n shingles together have a similarity of (n-d)/(n+d).
     placed = shared.select("node", "band").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     mixed = placed.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high")
-    placed = placed.join(mixed.select("band"), "band").join(nodes.select("node", "bands", "sketch"), "node")
-    one, other = (placed.select("band", *[F.col(c).alias(f"{c}_{side}") for c in ("node", "root", "bands", "sketch")])
-                  for side in "ab")
+    traits = nodes.select("node", "bands").join(
+        sets.select("node", "parity", F.size("shingles").alias("size")), "node")
+    placed = placed.join(mixed.select("band"), "band").join(traits, "node")
+    one, other = (placed.select("band", *[F.col(c).alias(f"{c}_{side}")
+                                          for c in ("node", "root", "bands", "parity", "size")]) for side in "ab")
     first_shared = F.element_at(F.filter(F.zip_with("bands_a", "bands_b", lambda x, y: F.when(x == y, x)),
                                          lambda x: x.isNotNull()), 1)
-    different = sum(F.bit_count(F.col("sketch_a")[i].bitwiseXOR(F.col("sketch_b")[i])) for i in range(4))
+    different = sum(F.bit_count(F.col("parity_a")[i].bitwiseXOR(F.col("parity_b")[i]))
+                    for i in range(_PARITY_BITS // 64))
     rest = one.join(other, "band").where(
-        (F.col("root_a") < F.col("root_b")) & (different <= _MOST_DIFFERENT) & (first_shared == F.col("band"))
-    ).select(F.col("node_a").alias("a"), F.col("node_b").alias("b"))
+        (F.col("root_a") < F.col("root_b"))
+        & (different * (100 + percent) <= (F.col("size_a") + F.col("size_b")) * (100 - percent))
+        & (first_shared == F.col("band"))).select(F.col("node_a").alias("a"), F.col("node_b").alias("b"))
     more = _confirmed(rest, sets, percent)
     roots = component_roots(links.union(more))
 
