@@ -14,13 +14,19 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from ..session import work_path
 from ..sources.tables import table_path
 from .decontamination import contaminated_passages
+from .html import extract_main_text
+from .licences import licence_notices
+from .line_duplicates import drop_repeated_lines
 from .near_duplicates import near_duplicate_groups
 from .pieces import decode_pieces, encode_pieces
 from .quality import quality_verdicts
+from .token_counts import section_token_counts
 from .token_files import read_token_files, write_token_files
+from .toxicity import fit_toxicity, score_toxicity
 
 PIECE_MODEL = "piece_bpe_32k.model"
 WORD_TOKENIZER = "word_bpe_49k.json"
+BYTE_RANKS = "byte_bpe_50k.tiktoken"
 
 
 def _read(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -43,6 +49,31 @@ def benchmark_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
                         "item_ids")
 
 
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Main text of every web page."""
+    return extract_main_text(_read(spark, tables_dir, "pages")).withColumn(
+        "n_chars", F.length("text").cast("long"))
+
+
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Toxicity of every document; a quarter of the labels is held out."""
+    docs = _read(spark, tables_dir, "documents").select("doc_id", "text")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+    model = fit_toxicity(docs, _read(spark, tables_dir, "labels").where(~held_out))
+    return score_toxicity(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def document_section_tokens(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Byte-level tokens of every line of every document."""
+    return section_token_counts(_read(spark, tables_dir, "documents"), _tokenizer(BYTE_RANKS, tokenizer_dir))
+
+
+def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document without the passages that earlier ones have."""
+    return drop_repeated_lines(_read(spark, tables_dir, "documents").select("doc_id", "text"))
+
+
 def piece_round_trip(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """SentencePiece ids of every document, decoded again, as digests."""
     model = _tokenizer(PIECE_MODEL, tokenizer_dir)
@@ -71,3 +102,8 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Near-duplicate groups of documents on two-word shingles."""
     return near_duplicate_groups(_read(spark, tables_dir, "documents"), k=2).drop("text_hash")
+
+
+def document_licences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Licence notices in every document."""
+    return licence_notices(_read(spark, tables_dir, "documents"))

@@ -116,13 +116,27 @@ class Words:
         return np.repeat(self.first[1:], self.counts) - np.arange(len(self.hashes))
 
 
-def split_words(data: np.ndarray, offsets: np.ndarray, table: np.ndarray) -> Words:
-    """Find and hash the words of the texts at ``offsets`` of ``data``."""
+def power_hashes(codes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hashes of the stretches ``starts[i]:ends[i]`` of ``codes``, whatever lies before them."""
+    up, down = _power_tables(len(codes) + 1)
+    sums = np.zeros(len(codes) + 1, dtype=np.uint64)
+    np.cumsum(codes * up[:len(codes)], out=sums[1:])
+    return mix((sums[ends] - sums[starts]) * down[starts])
+
+
+def split_words(data: np.ndarray, offsets: np.ndarray, table: np.ndarray,
+                breaks: np.ndarray | None = None) -> Words:
+    """Find and hash the words of the texts at ``offsets`` of ``data``.
+
+    ``breaks`` marks bytes that separate words besides those of the table.
+    """
     n = len(data)
     if not n:
         none = np.zeros(0, np.int64)
         return Words(np.zeros(0, np.uint64), none, none, np.zeros(len(offsets), np.int64))
     codes = table[data]
+    if breaks is not None:
+        codes[breaks] = 0
     inside = codes != 0
     begins, stops = inside.copy(), inside.copy()
     begins[1:] &= ~inside[:-1]
@@ -131,13 +145,17 @@ def split_words(data: np.ndarray, offsets: np.ndarray, table: np.ndarray) -> Wor
     heads, tails = offsets[:-1][filled], offsets[1:][filled] - 1
     begins[heads], stops[tails] = inside[heads], inside[tails]
     starts, ends = np.flatnonzero(begins), np.flatnonzero(stops) + 1
-    up, down = _power_tables(n)
-    sums = np.zeros(n + 1, dtype=np.uint64)
-    np.cumsum(_BYTE_CODES[codes] * up[:n], out=sums[1:])
-    hashes = mix((sums[ends] - sums[starts]) * down[starts])
+    hashes = power_hashes(_BYTE_CODES[codes], starts, ends)
     return Words(hashes, starts, ends, np.searchsorted(starts, offsets))
 
 
+def stem_hashes(data: np.ndarray, words: Words, table: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """The words of more than ``length`` bytes, and hashes of their first ``length`` bytes."""
+    longer = np.flatnonzero(words.ends - words.starts > length)
+    starts = words.starts[longer]
+    return longer, mix(power_hashes(_BYTE_CODES[table[data]], starts, starts + length) + np.uint64(length))
+
+
 def gram_hashes(hashes: np.ndarray, k: int) -> np.ndarray:
     """Hashes of ``k`` consecutive word hashes, by the position of the first.
 
