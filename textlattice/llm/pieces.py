@@ -75,7 +75,7 @@ def piece_encoder(model_file: str) -> PieceEncoder:
     return PieceEncoder(model_file)
 
 
-def _slices(sizes: Iterator[int], limit: int) -> Iterator[tuple[int, int]]:
+def slices(sizes: Iterator[int], limit: int) -> Iterator[tuple[int, int]]:
     """Row ranges whose sizes add up to about ``limit``."""
     start, total, row = 0, 0, -1
     for row, size in enumerate(sizes):
@@ -105,7 +105,7 @@ def encode_pieces(df: DataFrame, model_file: str, text_col: str = "text", ids_co
         encoder = piece_encoder(model_file)
         for batch in batches:
             texts = batch.column(at)
-            for a, b in _slices((len(t.as_py() or "") for t in texts), 4 << 20):
+            for a, b in slices((len(t.as_py() or "") for t in texts), 4 << 20):
                 ids = encoder.encode([t or "" for t in texts.slice(a, b - a).to_pylist()])
                 part = batch.slice(a, b - a)
                 yield pa.RecordBatch.from_arrays(
@@ -126,7 +126,7 @@ def decode_pieces(df: DataFrame, model_file: str, ids_col: str = "piece_ids", te
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = piece_encoder(model_file)
         for batch in batches:
-            for a, b in _slices((len(x) if x.is_valid else 0 for x in batch.column(at)), 1 << 20):
+            for a, b in slices((len(x) if x.is_valid else 0 for x in batch.column(at)), 1 << 20):
                 part = batch.slice(a, b - a)
                 texts = encoder.decode([x or [] for x in part.column(at).to_pylist()])
                 yield pa.RecordBatch.from_arrays(

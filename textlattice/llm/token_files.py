@@ -14,19 +14,27 @@ import os
 import re
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
+from .pieces import slices
+
 BLOCK_IDS = 1 << 21
 ROUNDS = 6
 LEAST_USES = 16
 _SYMBOLS = 1 << 16
-_CHUNK = re.compile("[^ \t\n\r\f\v]+")
 _SIGNS = ".,!?;:#*$%&|()"
-TABLE_SIZE = 500_000
+# Word runs kept with their ids by each Python worker.
+TABLE_SIZE = 1_000_000
+# Python takes these for white space, the tokenizer doesn't.
+_SEPARATORS = re.compile("[\x1c-\x1f]")
+_CHUNK = re.compile("[^ \t\n\r\f\v]+")
+_TEXT_SLICE = 4 << 20
+_PAIR_SLOTS_LOG = 20
 
 
 class WordEncoder:
@@ -53,26 +61,30 @@ class WordEncoder:
             word = chunk.rstrip(_SIGNS)
             parts[chunk] = (word, chunk[len(word):]) if word.lower().isalpha() and len(word) < len(chunk) else (chunk,)
         new = list({p for both in parts.values() for p in both if p not in table})
-        for part, encoded in zip(new, self.model.encode_batch(new, add_special_tokens=False)):
-            table[part] = np.array(encoded.ids, dtype=np.uint16).tobytes()
+        encoded = [e.ids for e in self.model.encode_batch(new, add_special_tokens=False)]
+        # One conversion for all; each part gets its stretch of the bytes.
+        data = np.fromiter(chain.from_iterable(encoded), dtype=np.uint16).tobytes()
+        start = 0
+        for part, ids in zip(new, encoded):
+            table[part] = data[start:(start := start + 2 * len(ids))]
         for chunk, both in parts.items():
             if len(both) == 2:
                 table[chunk] = table[both[0]] + table[both[1]]
 
-    def encode(self, text: str) -> np.ndarray:
-        """All ids of a text, as 16-bit numbers."""
-        if "<|" not in text and text.isascii():
-            text = text.lower()  # the model does so itself; fewer distinct words
-        chunks, table = _CHUNK.findall(text), self.table
-        try:
-            return np.frombuffer(b"".join(map(table.__getitem__, chunks)), dtype=np.uint16)
-        except KeyError:
-            new = {c for c in chunks if c not in table}
-            if len(table) + len(new) > self.table_size:
-                table.clear()
-                new = set(chunks)
-            self._encode_new(new)
-        return np.frombuffer(b"".join(map(table.__getitem__, chunks)), dtype=np.uint16)
+    def encode(self, texts: list[str]) -> list[np.ndarray]:
+        """All ids of each text, as 16-bit numbers."""
+        chunks = []
+        for text in texts:
+            if "<|" not in text and text.isascii():
+                text = text.lower()  # the model does so itself; fewer distinct words
+            chunks.append(_CHUNK.findall(text) if _SEPARATORS.search(text) else text.split())
+        table, known = self.table, set().union(*chunks)
+        new = known - table.keys()
+        if len(table) + len(new) > self.table_size:
+            table.clear()
+            new = known
+        self._encode_new(new)
+        return [np.frombuffer(b"".join(map(table.__getitem__, row)), dtype=np.uint16) for row in chunks]
 
 
 @lru_cache(maxsize=2)
@@ -96,22 +108,26 @@ def compress(ids: np.ndarray, counts: np.ndarray, vocabulary: int) -> tuple[np.n
         if len(symbols) < 2 or free <= 0:
             break
         pairs = (symbols[:-1] << np.uint32(16)) | symbols[1:]
-        found, uses = np.unique(pairs[~last[:-1]], return_counts=True)
+        # Pairs are counted by hash; one of each slot can be replaced.
+        slot = (pairs * np.uint32(0x9E3779B1)) >> np.uint32(32 - _PAIR_SLOTS_LOG)
+        uses = np.bincount(slot[~last[:-1]], minlength=1 << _PAIR_SLOTS_LOG)
         often = np.flatnonzero(uses >= LEAST_USES)
         # Later rounds find pairs of pairs; each gets its share of symbols.
-        share = max(1, free // (ROUNDS - round_))
-        often = np.sort(often[np.argsort(-uses[often], kind="stable")[:share]])
+        often = often[np.argsort(-uses[often], kind="stable")[:max(1, free // (ROUNDS - round_))]]
         if not len(often):
             break
-        chosen = found[often]
-        slot = np.minimum(np.searchsorted(chosen, pairs), len(chosen) - 1)
-        match = (chosen[slot] == pairs) & ~last[:-1]
+        owner = np.zeros(1 << _PAIR_SLOTS_LOG, dtype=np.uint32)
+        owner[slot[~last[:-1]]] = pairs[~last[:-1]]
+        number = np.full(1 << _PAIR_SLOTS_LOG, -1, dtype=np.int32)
+        number[often] = np.arange(len(often))
+        chosen = owner[often]
+        match = (number[slot] >= 0) & (owner[slot] == pairs) & ~last[:-1]
         # Of overlapping pairs, every other one is replaced.
-        at = np.arange(len(match))
-        start = np.maximum.accumulate(np.where(match, 0, at + 1))
-        match &= (at - start) % 2 == 0
         where = np.flatnonzero(match)
-        symbols[where] = vocabulary + sum(map(len, rules)) + slot[where]
+        at = np.arange(len(where))
+        start = np.maximum.accumulate(np.where(np.diff(where, prepend=-2) > 1, at, 0))
+        where = where[(at - start) % 2 == 0]
+        symbols[where] = vocabulary + sum(map(len, rules)) + number[slot[where]]
         last[where] |= last[where + 1]
         keep = np.ones(len(symbols), dtype=bool)
         keep[where + 1] = False
@@ -134,13 +150,17 @@ def expansion_lengths(rules: np.ndarray, vocabulary: int) -> np.ndarray:
 
 def expand(symbols: np.ndarray, rules: np.ndarray, vocabulary: int) -> np.ndarray:
     """The ids that ``symbols`` stand for."""
-    while (new := symbols >= vocabulary).any():
-        at = np.repeat(np.arange(len(symbols)), 1 + new)
-        second = np.zeros(len(at), dtype=np.int64)
-        second[1:] = at[1:] == at[:-1]
-        rule = np.where(new, symbols.astype(np.int64) - vocabulary, 0)[at]
-        symbols = np.where(new[at], rules[rule, second] if len(rules) else 0, symbols[at])
-    return symbols
+    lengths = expansion_lengths(rules, vocabulary)
+    starts = np.cumsum(lengths) - lengths
+    flat = np.empty(int(lengths.sum()), dtype=np.uint16)
+    flat[:vocabulary] = np.arange(vocabulary)
+    for i, (a, b) in enumerate(rules.tolist(), start=vocabulary):
+        middle = starts[i] + lengths[a]
+        flat[starts[i]:middle] = flat[starts[a]:starts[a] + lengths[a]]
+        flat[middle:starts[i] + lengths[i]] = flat[starts[b]:starts[b] + lengths[b]]
+    sizes = lengths[symbols]
+    ends = np.cumsum(sizes)
+    return flat[np.arange(ends[-1] if len(ends) else 0) + np.repeat(starts[symbols] - ends + sizes, sizes)]
 
 
 def expand_slice(symbols: np.ndarray, rules: np.ndarray, lengths: np.ndarray, vocabulary: int,
@@ -175,13 +195,16 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
                 "lengths": [lengths.astype(np.uint32).tobytes()], "symbols": [symbols.tobytes()]}, schema=schema)
 
         for batch in batches:
-            for row, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                parts.append(np.concatenate([encoder.encode(text.as_py() or ""), end]))
-                rows.append(row)
-                size += len(parts[-1])
-                if size >= BLOCK_IDS:
-                    yield packed()
-                    rows, parts, size, before = [], [], 0, before + size
+            texts = batch.column(1).fill_null("")
+            for a, b in slices((len(t.as_py()) for t in texts), _TEXT_SLICE):
+                for row, ids in zip(batch.column(0).slice(a, b - a).to_pylist(),
+                                    encoder.encode(texts.slice(a, b - a).to_pylist())):
+                    parts.append(np.concatenate([ids, end]))
+                    rows.append(row)
+                    size += len(parts[-1])
+                    if size >= BLOCK_IDS:
+                        yield packed()
+                        rows, parts, size, before = [], [], 0, before + size
         if rows:
             yield packed()
 
