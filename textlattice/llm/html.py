@@ -20,6 +20,8 @@ from pyspark.sql import DataFrame, functions as F
 # An element recurs if it is on this many pages of a host, and on this share.
 TEMPLATE_PAGES = 5
 TEMPLATE_SHARE = 0.2
+# A host's pages are joined to its template in so many parts.
+_PARTS = 64
 
 RAW = {"script", "style", "textarea", "title", "noscript", "template", "iframe", "xmp"}
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
@@ -212,6 +214,9 @@ def extract_main_text(pages: DataFrame, id_col: str = "page_id", url_col: str =
                                              names=["id", "url", "text"])
 
     kind = rows.schema["id"].dataType.simpleString()
-    return rows.join(templates, F.col("host") == F.col("of"), "left").select(
+    # A large host would fill one task, so its pages are spread over all parts.
+    rows = rows.withColumn("part", F.pmod(F.xxhash64("id"), F.lit(_PARTS)))
+    templates = templates.withColumn("of_part", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(_PARTS - 1).cast("long"))))
+    return rows.join(templates, (F.col("host") == F.col("of")) & (F.col("part") == F.col("of_part")), "left").select(
         "id", "url", "html", "host", "template").mapInArrow(run, f"id {kind}, url string, text string").select(
         F.col("id").alias(id_col), F.col("url").alias(url_col), "text")
