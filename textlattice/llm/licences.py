@@ -46,8 +46,9 @@ RULES: list[tuple[str, list[str]]] = [
     ("CC-BY-NC-4.0", ["Licensed under CC BY-NC 4.0"]),
 ]
 
-# Sentences end at a line feed, a semicolon or colon, or a mark before a blank.
-_END = r"[;:.!?]+(?=\s)|\n|[.!?;:]+$"
+# Sentences end at a line feed, or at a mark before a blank but not a number,
+# as in "v. 2.0".
+_END = r"[;:.!?]+(?=\s+[^\s\d])|\n|[.!?;:]+$"
 
 
 def _normal(text: F.Column) -> F.Column:
@@ -71,10 +72,8 @@ def licence_notices(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     are ignored.
     """
     numbers = known_sentences(rules)
-    # A notice set inside a rule's sentence (``: ``, ``; ``) is cut like the text.
-    pieces = {s: i for s, i in numbers.items()}
     spark = docs.sparkSession
-    normal = {r.n: r.i for r in spark.createDataFrame(list(pieces.items()), "s string, i int")
+    normal = {r.n: r.i for r in spark.createDataFrame(list(numbers.items()), "s string, i int")
               .select(_normal("s").alias("n"), "i").collect()}
     lookup = F.create_map(*[F.lit(x) for pair in normal.items() for x in pair])
     longest = max(map(len, normal))
