@@ -111,3 +111,11 @@ def test_hot_source_is_split_over_salts(spark):
     assert max(abs(pr[k] - want[k]) for k in want) < 1e-9
     cc = {r.doc_id: r.component for r in connected_components(df, edges_per_bucket=1).collect()}
     assert cc == brute_components(links)
+
+
+def test_iteration_limits_raise_instead_of_returning_unfinished_results(spark):
+    chain = spark.createDataFrame([(i, i + 1) for i in range(60)], "citing long, cited long")
+    with pytest.raises(RuntimeError):
+        connected_components(chain, max_iter=2)
+    with pytest.raises(RuntimeError):
+        pagerank(chain, max_iter=2)

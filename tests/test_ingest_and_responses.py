@@ -125,3 +125,27 @@ def test_pending_records(spark, log):
     docs = spark.createDataFrame([(1, "a"), (2, "b"), (2, "b"), (2, None), (5, "e")],
                                  "doc_id bigint, contents string")
     assert rows(R.pending_records(docs, log)) == sorted([(2, "b"), (2, None), (5, "e")], key=repr)
+
+
+@pytest.mark.parametrize("body", [
+    '{"_shards":{"successful":1,"failed":0}} trailing',
+    '{"_shards":{"successful":1,"failed":0}}, {}',
+    "{'_shards':{'successful':1,'failed':0}}",
+    '{"_shards":{"successful":NaN,"failed":0}}',
+])
+def test_only_one_strict_json_object_is_accepted(spark, body):
+    df = spark.createDataFrame([(201, body), (201, '{"_shards":{"successful":1,"failed":0}}')],
+                               "status_code int, body string")
+    assert [r.ok for r in df.select(accepted().alias("ok")).collect()] == [False, True]
+
+
+def test_latency_by_host(spark):
+    at = lambda s: dt.datetime(2026, 3, 2, 10, 0, s)
+    ok = '{"_shards":{"successful":1,"failed":0}}'
+    log = [(1, 1, "a", 503, None, at(1)), (1, 2, "a", None, None, at(4)), (1, 3, "a", 201, ok, at(9)),
+           (1, 3, "a", 201, ok, at(9)), (1, 1, "a", 200, ok, at(30)),  # sent again later
+           (1, 1, "A", 400, "no", at(2)), (2, 2, "a", 429, None, at(8)), (2, 1, "a", 429, None, at(5))]
+    df = spark.createDataFrame(log, "doc_id long, attempt int, host string, status_code int, body string, "
+                                    "responded_at timestamp")
+    got = {(r.doc_id, r.host): (r.accepted, r.latency_us) for r in R.latency_by_host(df).collect()}
+    assert got == {(1, "a"): (True, 8_000_000), (1, "A"): (False, 0), (2, "a"): (False, 3_000_000)}

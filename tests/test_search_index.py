@@ -1,10 +1,14 @@
 """Building index requests and sending them through a fake transport."""
 
+import datetime as dt
 import json
+import os
+import tempfile
+import uuid
 
 import pytest
 
-from textlattice.sources.search_index import index_requests, send_requests, index_stats
+from textlattice.sources.search_index import index_documents, index_requests, index_stats, send_requests
 
 
 def test_requests_url_and_json_body(spark):
@@ -108,10 +112,51 @@ def test_transport_reopens_a_closed_keep_alive_connection(monkeypatch):
 
 
 def test_index_documents_builds_and_sends(spark):
-    from textlattice.sources.search_index import index_documents
     docs = spark.createDataFrame([(i, f"text {i}") for i in range(1, 6)], "doc_id bigint, contents string")
     out = {r.doc_id: r for r in index_documents(docs, "h", FakeTransport(), partitions=2,
                                                  backoff=0.0).collect()}
     assert set(out) == {1, 2, 3, 4, 5}
     assert out[1].url == "http://h:9200/wikipedia/doc/1" and out[1].ok and out[1].attempts == 2
     assert out[2].ok is False and out[3].ok is True
+
+
+class RecordingTransport:
+    """Accepts everything and notes it in a shared folder (made up for the test)."""
+
+    def __init__(self, folder):
+        self.folder = folder
+
+    def put(self, url, body):
+        with open(f"{self.folder}/{uuid.uuid4().hex}", "w") as out:
+            json.dump([int(url.rsplit("/", 1)[1]), json.loads(body)["body"]], out)
+        return 201, '{"_shards":{"successful":1,"failed":0}}'
+
+
+def _sent(folder):
+    return sorted(json.load(open(f"{folder}/{name}")) for name in os.listdir(folder))
+
+
+def test_one_put_per_id_with_the_same_text_on_every_run(spark):
+    rows = [(1, "a"), (1, "b"), (1, "b"), (2, "c")]
+    runs = []
+    for order in (rows, rows[::-1]):
+        docs, folder = spark.createDataFrame(order, "doc_id bigint, contents string"), tempfile.mkdtemp(dir="/tmp")
+        out = index_documents(docs, "h", RecordingTransport(folder), partitions=2).collect()
+        assert sorted(r.doc_id for r in out) == [1, 1, 1, 2] and all(r.ok for r in out)
+        runs.append(_sent(folder))
+    assert runs[0] == runs[1] and [i for i, _ in runs[0]] == [1, 2]
+
+
+def test_resuming_sends_only_pending_records(spark):
+    from textlattice.plans.jobs import resume_indexing
+    folder, sent = tempfile.mkdtemp(dir="/tmp"), tempfile.mkdtemp(dir="/tmp")
+    spark.createDataFrame([(1, "a"), (2, "b"), (3, "c"), (3, "c")], "doc_id bigint, contents string") \
+        .write.parquet(f"{folder}/articles.parquet")
+    at = dt.datetime(2026, 3, 2)
+    spark.createDataFrame([(1, 1, "h", 201, '{"_shards":{"successful":1,"failed":0}}', at), (2, 1, "h", 400, "no", at)],
+                          "doc_id bigint, attempt int, host string, status_code int, body string, "
+                          "responded_at timestamp").write.parquet(f"{folder}/index_responses.parquet")
+    got = resume_indexing(spark, folder, "h", RecordingTransport(sent))
+    assert got.columns == ["doc_id", "contents"]
+    assert sorted(map(tuple, got.collect())) == [(2, "b"), (3, "c")]
+    assert _sent(sent) == [[2, "b"], [3, "c"]]

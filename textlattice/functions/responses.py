@@ -6,7 +6,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # The part of an index response body that decides success.
-SHARDS_SCHEMA = "_shards struct<successful: double, failed: double>"
+SHARDS_SCHEMA = "array<struct<_shards: struct<successful: double, failed: double>>>"
+# Strict JSON: no single quotes, no NaN.
+STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def _col(c: Column | str) -> Column:
@@ -21,9 +23,12 @@ def accepted(status_code: Column | str = "status_code", body: Column | str = "bo
     pages and anything unparsable are not accepted.
     """
     status = _col(status_code)
-    shards = F.from_json(_col(body), SHARDS_SCHEMA)["_shards"]
+    # As the only element of an array, the body can't have text behind it.
+    parsed = F.from_json(F.concat(F.lit("["), _col(body), F.lit("]")), SHARDS_SCHEMA, STRICT)
+    shards = F.get(parsed, F.lit(0))["_shards"]
     ok = (
         status.between(200, 299)
+        & (F.size(parsed) == 1)
         & (shards["successful"] >= 1)
         & (shards["failed"] == 0)
     )

@@ -157,6 +157,7 @@ def pagerank(links: DataFrame, damping: float = 0.85, tol: float = 1e-9,
     D being the rank held by nodes without out-links, from the uniform
     vector until the L1 change drops below ``tol``.  The work tables get one
     bucket per ``edges_per_bucket`` edges, up to the shuffle partitions.
+    Raises RuntimeError if ``max_iter`` iterations don't reach ``tol``.
     """
     spark = links.sparkSession
     steps = _Stepper(spark, "pagerank")
@@ -191,6 +192,8 @@ def pagerank(links: DataFrame, damping: float = 0.85, tol: float = 1e-9,
             dangling = stats["dangling"] or 0.0
             if (stats["l1"] or 0.0) < tol:
                 break
+        else:
+            raise RuntimeError(f"PageRank did not converge to {tol} in {max_iter} iterations")
         result, _ = steps.save(layout.node_rows(ranks).select(F.col("id").alias("doc_id"), "pr"),
                                "result")
         return result
@@ -206,7 +209,8 @@ def connected_components(links: DataFrame, max_iter: int = 10000,
     Min-label propagation over undirected distinct non-self links, with
     pointer jumping, until no label changes; a node with no such link is its
     own component.  Labels only decrease and always name a node of the same
-    component, so the fixed point is the component's smallest id.
+    component, so the fixed point is the component's smallest id.  Raises
+    RuntimeError if labels still change after ``max_iter`` rounds.
     """
     spark = links.sparkSession
     steps = _Stepper(spark, "components")
@@ -245,6 +249,8 @@ def connected_components(links: DataFrame, max_iter: int = 10000,
                 (F.count_if(salt0 & (F.col("label") != F.col("_old"))).alias("changed"),))
             if not stats["changed"]:
                 break
+        else:
+            raise RuntimeError(f"labels still change after {max_iter} rounds")
         result, _ = steps.save(layout.node_rows(labels).select(F.col("id").alias("doc_id"),
                                                                F.col("label").alias("component")),
                                "result")

@@ -67,6 +67,22 @@ def status_by_host(log: DataFrame) -> DataFrame:
                  F.count_if(timeout).alias("timeouts")))
 
 
+def latency_by_host(log: DataFrame) -> DataFrame:
+    """Time from the first response to the outcome, per document and host.
+
+    ``outcome_at`` is the earliest accepted response, or the latest response
+    if none was accepted; ``latency_us`` counts from ``first_at``, the
+    earliest response, in microseconds.  Only earliest and latest times are
+    used, so repeated rows change nothing.
+    """
+    when_accepted = F.min(F.when(F.col("accepted"), F.col("responded_at")))
+    return (with_outcome(log).groupBy("doc_id", "host")
+            .agg(F.bool_or("accepted").alias("accepted"),
+                 F.min("responded_at").alias("first_at"),
+                 F.coalesce(when_accepted, F.max("responded_at")).alias("outcome_at"))
+            .withColumn("latency_us", F.unix_micros("outcome_at") - F.unix_micros("first_at")))
+
+
 def retry_summary(log: DataFrame) -> DataFrame:
     """``(attempt, status_code, responses)`` over distinct rows."""
     rows = log.select(*LOG_COLUMNS).dropDuplicates()
@@ -80,16 +96,11 @@ def pending_records(docs: DataFrame, log: DataFrame) -> DataFrame:
     Every distinct record whose id has no accepted response: never-sent
     records and those whose every attempt failed.
     """
-    done = accepted_ids(log).withColumn("_done", F.lit(True))
-    # Records are de-duplicated by (id, digest of the text) with partial
-    # aggregation, so exact copies collapse before they move and the bodies
-    # of one id spread over tasks by digest; the text moves once.  Only the
-    # small (id, digest) keys are matched with the accepted ids, and the
-    # pending keys are joined back to the records where they lie.
-    # NULL text gets a digest of its own ("null" is never a hex digest).
+    # Ids are matched first, so the text of accepted records isn't grouped.
+    # Exact copies are then collapsed by (id, digest of the text) before they
+    # move.  NULL text gets a digest of its own ("null" is never a hex digest).
+    pending = docs.select("doc_id").distinct().join(accepted_ids(log), "doc_id", "left_anti")
     digest = F.coalesce(F.sha2("contents", 256), F.lit("null"))
-    records = (docs.select("doc_id", "contents", digest.alias("_digest"))
-               .groupBy("doc_id", "_digest").agg(F.first("contents").alias("contents")))
-    pending_keys = (records.select("doc_id", "_digest").join(done, "doc_id", "left")
-                    .where(F.col("_done").isNull()).select("doc_id", "_digest"))
-    return records.join(pending_keys, ["doc_id", "_digest"]).select("doc_id", "contents")
+    return (docs.select("doc_id", "contents").join(pending, "doc_id")
+            .groupBy("doc_id", digest.alias("_digest")).agg(F.first("contents").alias("contents"))
+            .select("doc_id", "contents"))

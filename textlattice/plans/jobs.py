@@ -27,7 +27,7 @@ from ..operators import ranking as RK
 from ..operators.ranking import check_n, number_rows, top_counts, top_ranked
 from ..session import work_path
 from ..sources.search_index import index_requests as build_requests
-from ..sources.search_index import index_documents, send_requests
+from ..sources.search_index import index_documents
 from ..sources.sequence_file import write_sequence_file
 from ..sources.tables import read_table
 from ..sources.text import (
@@ -445,19 +445,25 @@ def index_retry_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.retry_summary(_log(spark, tables_dir))
 
 
-def resume_indexing(spark: SparkSession, tables_dir: str, host: str | None = None,
-                    transport=None, out: str | None = None) -> DataFrame:
-    """The records that still have to be sent: (doc_id, contents).
+def index_latency_by_host(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Time from the first response to the outcome, per document and host."""
+    return R.latency_by_host(_log(spark, tables_dir))
 
-    With ``host`` given they are also sent (already accepted ids are not),
-    and the returned rows are the new outcomes.
+
+def resume_indexing(spark: SparkSession, tables_dir: str, host: str = DEFAULT_HOST,
+                    transport=None, out: str | None = None, **send_options) -> DataFrame:
+    """Send the records that the server hasn't accepted; returns them (doc_id, contents).
+
+    The records are stored under ``<out>/pending`` and the outcomes of
+    sending them under ``<out>/outcomes``.
     """
-    pending = R.pending_records(_articles(spark, tables_dir, spread=False), _log(spark, tables_dir))
-    if host is None:
-        return pending
     path = _out(spark, out, "resume_indexing")
-    outcomes = send_requests(build_requests(pending, host), transport)
-    return _materialize(outcomes.drop("response"), f"{path}/outcomes")
+    pending = _materialize(
+        R.pending_records(_articles(spark, tables_dir, spread=False), _log(spark, tables_dir)),
+        f"{path}/pending")
+    outcomes = index_documents(pending, host, transport, **send_options)
+    _materialize(outcomes.drop("response"), f"{path}/outcomes")
+    return pending
 
 
 # ---------------------------------------------------------------- profiling

@@ -154,7 +154,10 @@ def send_requests(requests: DataFrame, transport=None, partitions: int | None =
         raise ValueError("max_attempts must be at least 1")
     transport = transport or HttpTransport()
     spark = requests.sparkSession
-    n = partitions or spark.sparkContext.defaultParallelism
+    # Small partitions: a lost task resends little.  How many are sent at once
+    # depends on the cores, not on their number.
+    n = partitions or max(spark.sparkContext.defaultParallelism,
+                          int(spark.conf.get("spark.sql.shuffle.partitions")))
     sent = requests.repartition(n).mapInPandas(
         _send_partition(transport, max_attempts, backoff), SEND_SCHEMA)
     return sent.withColumn("ok", accepted("status_code", "response"))
@@ -171,9 +174,15 @@ def index_stats(outcomes: DataFrame, ok: str = "ok") -> DataFrame:
 def index_documents(docs: DataFrame, host: str, transport=None, port: int = DEFAULT_PORT,
                     index: str = DEFAULT_INDEX, doc_type: str = DEFAULT_TYPE,
                     **send_options) -> DataFrame:
-    """Build and send the request for every record: one outcome row per record.
+    """Send one PUT per id: one outcome row per record.
 
-    A lazy plan: every action sends again, so write the result once.
+    Of several records with one id, the one whose text has the smallest
+    SHA-256 digest is sent (NULL text first), so every run stores the same
+    text; all of them get its outcome.  A lazy plan: every action sends
+    again, so write the result once.
     """
-    requests = index_requests(docs, host, port, index, doc_type)
-    return send_requests(requests, transport, **send_options)
+    chosen = docs.groupBy("doc_id").agg(F.min_by(
+        F.struct("contents"), F.coalesce(F.sha2("contents", 256), F.lit(""))).alias("_first"))
+    requests = index_requests(chosen.select("doc_id", "_first.contents"), host, port, index, doc_type)
+    outcomes = send_requests(requests, transport, **send_options)
+    return docs.select("doc_id").join(outcomes, "doc_id")

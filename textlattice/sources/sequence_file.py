@@ -17,7 +17,8 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 TEXT = "org.apache.hadoop.io.Text"
 LONG_WRITABLE = "org.apache.hadoop.io.LongWritable"
-OUTPUT_FORMAT = "org.apache.hadoop.mapreduce.lib.output.SequenceFileOutputFormat"
+OUTPUT_FORMAT = "org.apache.hadoop.mapred.SequenceFileOutputFormat"
+CODEC = "org.apache.hadoop.io.compress.DefaultCodec"
 
 
 def write_sequence_file(df: DataFrame, path: str, key: str, value: str,
@@ -48,13 +49,8 @@ def write_sequence_file(df: DataFrame, path: str, key: str, value: str,
     writables = python_api.PythonHadoopUtil.convertRDD(pairs, converter, converter)
     pair_rdd = jvm.org.apache.spark.api.java.JavaPairRDD.fromJavaRDD(writables.toJavaRDD())
 
-    conf = jvm.org.apache.hadoop.conf.Configuration(
-        spark.sparkContext._jsc.hadoopConfiguration())
-    conf.set("mapreduce.output.fileoutputformat.compress", "true")
-    conf.set("mapreduce.output.fileoutputformat.compress.type", "BLOCK")
     cls = jvm.java.lang.Class.forName
-    pair_rdd.saveAsNewAPIHadoopFile(path, cls(TEXT), cls(value_class),
-                                    cls(OUTPUT_FORMAT), conf)
+    pair_rdd.saveAsHadoopFile(path, cls(TEXT), cls(value_class), cls(OUTPUT_FORMAT), cls(CODEC))
 
 
 def read_sequence_file(spark: SparkSession, path: str, key: str = "key",
