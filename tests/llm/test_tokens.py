@@ -33,17 +33,19 @@ def test_piece_ids_are_the_library_s(spark, data_dir, tokenizers):
     library = sentencepiece.SentencePieceProcessor(model_file=model)
     assert PieceEncoder(model).chunked
     for df in tables(spark, data_dir):
-        for r in decode_pieces(encode_pieces(df, model), model).collect():
+        both = decode_pieces(encode_pieces(df, model, decoded_col="at_once"), model)
+        assert both.columns == [*(c for c in df.columns if c != "decoded"), "piece_ids", "at_once", "decoded"]
+        for r in both.collect():
             ids = library.encode(r.text or "")
             assert r.piece_ids == ids
-            assert r.decoded == library.decode(ids)
+            assert r.decoded == r.at_once == library.decode(ids)
         assert encode_pieces(df.limit(0), model).count() == 0
 
 
 def test_a_small_table_gives_the_same_ids(tokenizers):
     encoder = PieceEncoder(f"{tokenizers}/piece_bpe_32k.model", table_size=3)
     texts = ["a b c d e f", "f e d", "g a"]
-    assert encoder.encode(texts) == encoder.model.encode(texts)
+    assert [ids.tolist() for ids in encoder.encode(texts)] == encoder.model.encode(texts)
 
 
 def test_token_files_give_back_the_library_s_ids(spark, data_dir, tokenizers):

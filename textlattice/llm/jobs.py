@@ -18,7 +18,7 @@ from .html import extract_main_text
 from .licences import licence_notices
 from .line_duplicates import drop_repeated_lines
 from .near_duplicates import near_duplicate_groups
-from .pieces import decode_pieces, encode_pieces
+from .pieces import encode_pieces
 from .quality import quality_verdicts
 from .token_counts import section_token_counts
 from .token_files import read_token_files, write_token_files
@@ -78,8 +78,7 @@ def piece_round_trip(spark: SparkSession, tables_dir: str, tokenizer_dir: str |
     """SentencePiece ids of every document, decoded again, as digests."""
     model = _tokenizer(PIECE_MODEL, tokenizer_dir)
     docs = _read(spark, tables_dir, "documents").select("doc_id", "text")
-    encoded = encode_pieces(docs, model).drop("text")
-    return decode_pieces(encoded, model).select(
+    return encode_pieces(docs, model, decoded_col="decoded").select(
         "doc_id", F.size("piece_ids").cast("long").alias("n_tokens"),
         _joined_ids(F.col("piece_ids").cast("array<string>")).alias("ids_sha256"),
         F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
