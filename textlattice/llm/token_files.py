@@ -34,6 +34,7 @@ TABLE_SIZE = 1_000_000
 _SEPARATORS = re.compile("[\x1c-\x1f]")
 _CHUNK = re.compile("[^ \t\n\r\f\v]+")
 _TEXT_SLICE = 4 << 20
+_TOGETHER = 200
 _PAIR_SLOTS_LOG = 20
 
 
@@ -51,6 +52,11 @@ class WordEncoder:
         self.size = self.model.get_vocab_size(with_added_tokens=True)
         if self.size >= _SYMBOLS:
             raise ValueError(f"the vocabulary must have fewer than {_SYMBOLS} ids")
+        # Ids that end a word, for models whose vocabulary marks them.
+        suffix = getattr(self.model.model, "end_of_word_suffix", None)
+        self.ends_word = np.zeros(self.size, dtype=bool)
+        if suffix:
+            self.ends_word[[i for token, i in self.model.get_vocab().items() if token.endswith(suffix)]] = True
         self.table: dict[str, bytes] = {}
         self.table_size = table_size
 
@@ -60,17 +66,33 @@ class WordEncoder:
         for chunk in chunks:
             word = chunk.rstrip(_SIGNS)
             parts[chunk] = (word, chunk[len(word):]) if word.lower().isalpha() and len(word) < len(chunk) else (chunk,)
-        new = list({p for both in parts.values() for p in both if p not in table})
-        encoded = [e.ids for e in self.model.encode_batch(new, add_special_tokens=False)]
-        # One conversion for all; each part gets its stretch of the bytes.
-        data = np.fromiter(chain.from_iterable(encoded), dtype=np.uint16).tobytes()
-        start = 0
-        for part, ids in zip(new, encoded):
-            table[part] = data[start:(start := start + 2 * len(ids))]
+        new = {p for both in parts.values() for p in both if p not in table}
+        words = [p for p in new if p.isascii() and p.isalpha()] if self.ends_word.any() else []
+        self._encode_words(words)
+        rest = list(new.difference(words))
+        for part, ids in zip(rest, self.model.encode_batch_fast(rest, add_special_tokens=False)):
+            table[part] = np.array(ids.ids, dtype=np.uint16).tobytes()
         for chunk, both in parts.items():
             if len(both) == 2:
                 table[chunk] = table[both[0]] + table[both[1]]
 
+    def _encode_words(self, words: list[str]) -> None:
+        """Add words of plain letters, many encoded as one text.
+
+        Each is one word to the tokenizer too, so it reaches up to an id that
+        ends a word.
+        """
+        groups = [" ".join(words[i:i + _TOGETHER]) for i in range(0, len(words), _TOGETHER)]
+        encoded = self.model.encode_batch_fast(groups, add_special_tokens=False)
+        ids = np.fromiter(chain.from_iterable(e.ids for e in encoded), dtype=np.uint16)
+        ends = (2 * np.flatnonzero(self.ends_word[ids]) + 2).tolist()
+        if len(ends) != len(words):
+            raise ValueError("the tokenizer splits words of plain letters")
+        data, start = ids.tobytes(), 0
+        for word, end in zip(words, ends):
+            self.table[word] = data[start:end]
+            start = end
+
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """All ids of each text, as 16-bit numbers."""
         chunks = []
@@ -103,27 +125,29 @@ def compress(ids: np.ndarray, counts: np.ndarray, vocabulary: int) -> tuple[np.n
     symbols, rules = ids.astype(np.uint32), [np.zeros((0, 2), np.uint32)]
     last = np.zeros(len(symbols), dtype=bool)
     last[np.cumsum(counts)[counts > 0] - 1] = True
-    free = _SYMBOLS - vocabulary
+    free, slots = _SYMBOLS - vocabulary, 1 << _PAIR_SLOTS_LOG
     for round_ in range(ROUNDS):
         if len(symbols) < 2 or free <= 0:
             break
         pairs = (symbols[:-1] << np.uint32(16)) | symbols[1:]
-        # Pairs are counted by hash; one of each slot can be replaced.
-        slot = (pairs * np.uint32(0x9E3779B1)) >> np.uint32(32 - _PAIR_SLOTS_LOG)
-        uses = np.bincount(slot[~last[:-1]], minlength=1 << _PAIR_SLOTS_LOG)
+        # Pairs are counted by hash; one of each slot can be replaced.  Those
+        # across two documents go to a slot of their own that isn't.
+        slot = ((pairs * np.uint32(0x9E3779B1)) >> np.uint32(32 - _PAIR_SLOTS_LOG)).astype(np.intp)
+        slot[last[:-1]] = slots
+        uses = np.bincount(slot, minlength=slots + 1)[:slots]
         often = np.flatnonzero(uses >= LEAST_USES)
         # Later rounds find pairs of pairs; each gets its share of symbols.
         often = often[np.argsort(-uses[often], kind="stable")[:max(1, free // (ROUNDS - round_))]]
         if not len(often):
             break
-        owner = np.zeros(1 << _PAIR_SLOTS_LOG, dtype=np.uint32)
-        owner[slot[~last[:-1]]] = pairs[~last[:-1]]
-        number = np.full(1 << _PAIR_SLOTS_LOG, -1, dtype=np.int32)
+        owner = np.zeros(slots + 1, dtype=np.uint32)
+        owner[slot] = pairs
+        number = np.full(slots + 1, -1, dtype=np.int32)
         number[often] = np.arange(len(often))
         chosen = owner[often]
-        match = (number[slot] >= 0) & (owner[slot] == pairs) & ~last[:-1]
+        where = np.flatnonzero(number[slot] >= 0)
+        where = where[owner[slot[where]] == pairs[where]]
         # Of overlapping pairs, every other one is replaced.
-        where = np.flatnonzero(match)
         at = np.arange(len(where))
         start = np.maximum.accumulate(np.where(np.diff(where, prepend=-2) > 1, at, 0))
         where = where[(at - start) % 2 == 0]
