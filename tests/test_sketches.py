@@ -42,25 +42,37 @@ def _check_heavy_hitters(got, true, n_total, n=10):
 
 def test_approx_top_words_error_bounds(articles):
     words = [r.word for r in T.words_only(articles).collect()]
-    got = [tuple(r) for r in K.approx_top(T.words_only(articles), "word", "string", 10).collect()]
+    got = [tuple(r) for r in K.approx_top(T.words_only(articles), "word", 10).collect()]
     _check_heavy_hitters(got, Counter(words), len(words))
 
 
-def test_misra_gries_with_few_counters_is_still_bounded(spark):
+def test_heavy_hitters_with_few_counters_are_still_bounded(spark):
     # Skewed made-up stream: one hot item and a long tail, spread over tasks.
     items = [0] * 3000 + [i % 700 + 1 for i in range(7000)]
-    df = spark.createDataFrame([(x,) for x in items], "v bigint").repartition(5)
-    k = 50
-    est = dict((r.item, r.est_cnt) for r in K.heavy_hitter_counts(df, "v", "bigint", k).collect())
+    df = spark.createDataFrame([(x,) for x in [*items, None]], "v bigint").repartition(5)
+    tracked = 50
+    est = dict((r.item, r.est_cnt) for r in K.heavy_hitter_counts(df, "v", tracked).collect())
     true = Counter(items)
+    assert 0 in est and None not in est
     for item, c in true.items():
-        assert 0 <= c - est.get(item, 0) <= len(items) / (k + 1)
+        assert abs(c - est.get(item, 0)) <= 3.5 * len(items) / tracked
+
+
+def test_heavy_hitters_of_few_distinct_values_are_exact(spark):
+    df = spark.createDataFrame([(x,) for x in "aaabbc"] + [(None,)], "v string")
+    assert [tuple(r) for r in K.approx_top(df, "v", 5).collect()] == [(1, "a", 3), (2, "b", 2), (3, "c", 1)]
+    assert K.approx_top(df.limit(0), "v", 5).collect() == []
+
+
+def test_heavy_hitters_stay_in_the_jvm(articles, capsys):
+    K.approx_top(T.words_only(articles), "word").explain()
+    assert "InPandas" not in capsys.readouterr().out
 
 
 def test_approx_top_cited(spark, data_dir):
     links = read_table(spark, f"{data_dir}/sf0.01", "cite_links")
     cited = [r.cited for r in links.where(F.col("cited").isNotNull()).collect()]
-    got = [tuple(r) for r in K.approx_top(links, "cited", "bigint", 10).collect()]
+    got = [tuple(r) for r in K.approx_top(links, "cited", 10).collect()]
     _check_heavy_hitters(got, Counter(cited), len(cited))
 
 

@@ -3,19 +3,15 @@
 * Distinct counts use Spark's Apache DataSketches HLL aggregate: a compact
   fixed-size sketch per task (2^lg_k registers), merged map-side, one pass
   over the data.
-* Heavy hitters use Misra-Gries summaries (Agarwal et al., "Mergeable
-  Summaries", 2012).  Each task keeps at most ``k`` counters over its
-  Arrow batches; summaries are then added up per item in a distributed
-  aggregate.  A merged counter undercounts an item by at most N / (k + 1)
-  and never overcounts, so ranking by it keeps every true heavy hitter.
+* Heavy hitters use Spark's frequent-items sketch: each task keeps a bounded
+  number of counters, merged into one sketch of the same size.
 * Quantiles use Spark's Greenwald-Khanna ``percentile_approx``.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -33,38 +29,25 @@ def approx_distinct(df: DataFrame, col: str, lg_k: int = 16, alias: str = "disti
     return df.agg(F.hll_sketch_estimate(sketch).cast("double").alias(alias))
 
 
-def _misra_gries(col: str, k: int):
-    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counters = pd.Series(dtype="int64")
-        for batch in batches:
-            counts = batch[col].value_counts()
-            counters = counters.add(counts, fill_value=0).astype("int64")
-            if len(counters) > k:
-                cut = counters.nlargest(k + 1).iloc[-1]
-                counters = counters[counters > cut] - cut
-        yield pd.DataFrame({"item": counters.index, "est_cnt": counters.to_numpy(dtype="int64")})
-    return summarize
+def heavy_hitter_counts(df: DataFrame, col: str, tracked: int = 100_000) -> DataFrame:
+    """``(item, est_cnt)``: the frequent non-NULL values of ``col``.
 
-
-def heavy_hitter_counts(df: DataFrame, col: str, item_type: str, k: int = 2000) -> DataFrame:
-    """``(item, est_cnt)``: merged Misra-Gries counters of non-NULL ``col``.
-
-    Every item whose true count exceeds N / (k + 1) is present; each
-    estimate is at most N / (k + 1) below the true count.
+    With N values in all, estimates are within 3.5 N / ``tracked`` of the true
+    count and every item with a larger count than that is present.  With at
+    most ``tracked`` / 2 distinct values all are present and exact.
     """
-    if k < 1:
-        raise ValueError("k must be at least 1")
-    values = df.select(col).where(F.col(col).isNotNull())
-    summaries = values.mapInPandas(_misra_gries(col, k), f"item {item_type}, est_cnt bigint")
-    return summaries.groupBy("item").agg(F.sum("est_cnt").cast("bigint").alias("est_cnt"))
-
-
-def approx_top(df: DataFrame, col: str, item_type: str, n: int = 10, k: int = 2000,
-               name: str | None = None) -> DataFrame:
-    """``(rank, <name>, est_cnt)``: the ``n`` items with the largest estimates."""
-    counts = heavy_hitter_counts(df, col, item_type, k).withColumnRenamed("item", name or col)
-    key = name or col
-    return top_ranked(counts, n, [F.col("est_cnt").desc(), F.col(key).asc()], [key, "est_cnt"])
+    if tracked < 1:
+        raise ValueError("tracked must be at least 1")
+    found = (df.where(F.col(col).isNotNull())
+             .agg(F.call_function("approx_top_k", F.col(col), F.lit(tracked), F.lit(tracked)).alias("_top"))
+             .select(F.inline("_top")))
+    return found.select("item", F.col("count").cast("bigint").alias("est_cnt"))
+
+
+def approx_top(df: DataFrame, col: str, n: int = 10, tracked: int = 100_000) -> DataFrame:
+    """``(rank, <col>, est_cnt)``: the ``n`` items with the largest estimates."""
+    counts = heavy_hitter_counts(df, col, tracked).withColumnRenamed("item", col)
+    return top_ranked(counts, n, [F.col("est_cnt").desc(), F.col(col).asc()], [col, "est_cnt"])
 
 
 def approx_quantiles(df: DataFrame, col: str, quantiles: Sequence[float],

@@ -495,12 +495,12 @@ def approx_distinct_trigrams(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def approx_top_words(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
     """The ``n`` most frequent words from bounded-memory counters."""
-    return K.approx_top(T.words_only(_articles(spark, tables_dir)), "word", "string", n)
+    return K.approx_top(T.words_only(_articles(spark, tables_dir)), "word", n)
 
 
 def approx_top_cited(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
     """The ``n`` most cited pages from bounded-memory counters."""
-    return K.approx_top(_links(spark, tables_dir), "cited", "bigint", n)
+    return K.approx_top(_links(spark, tables_dir), "cited", n)
 
 
 def approx_in_degree_quantiles(spark: SparkSession, tables_dir: str,
