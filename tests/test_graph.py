@@ -3,7 +3,9 @@
 import numpy as np
 import pytest
 
-from textlattice.operators.graph import connected_components, pagerank
+from pyspark.sql import functions as F
+
+from textlattice.operators.graph import connected_components, pagerank, with_label_jumps
 from textlattice.sources.tables import read_table
 
 
@@ -119,3 +121,23 @@ def test_iteration_limits_raise_instead_of_returning_unfinished_results(spark):
         connected_components(chain, max_iter=2)
     with pytest.raises(RuntimeError):
         pagerank(chain, max_iter=2)
+
+
+def test_nodes_of_a_giant_component_are_spread_over_tasks(spark):
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+                "spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": "8"}
+    before = {k: spark.conf.get(k, None) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        # Five in six nodes have label 1, whose own label is 0.
+        label = F.when(F.col("id") == 1, 0).when(F.col("id") % 6 > 0, 1).otherwise(F.col("id"))
+        nodes = spark.range(30000).withColumn("label", label)
+        got = with_label_jumps(nodes, 30000, 8)
+        wrong = got.where(~F.col("_jump").eqNullSafe(F.when(F.col("label") == 1, 0).otherwise(F.col("label"))))
+        assert got.count() == 30000 and wrong.isEmpty()
+        tasks = [r["count"] for r in got.groupBy(F.spark_partition_id()).count().collect()]
+        assert len(tasks) == 8 and max(tasks) < 30000 / 3
+    finally:
+        for k, v in before.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)

@@ -54,14 +54,15 @@ class _Stepper:
         self.spark = spark
         self.root = work_path(spark, name)
         self.prefix = "textlattice_" + self.root.rsplit("/", 1)[-1].replace("-", "_")
-        self.buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        self.partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        self.buckets = self.partitions
         self.step = 0
         self.tables: list[str] = []
 
     def size_for(self, edges: int, edges_per_bucket: int) -> None:
         """Bucket count for a graph of ``edges`` edges, at most the shuffle partitions."""
         needed = max(1, math.ceil(edges / max(1, edges_per_bucket)))
-        self.buckets = min(int(self.spark.conf.get("spark.sql.shuffle.partitions")), needed)
+        self.buckets = min(self.partitions, needed)
 
     def save(self, df: DataFrame, label: str, bucket_by: list[str] | None = None,
              metrics: tuple = ()) -> tuple[DataFrame, dict | None]:
@@ -201,6 +202,28 @@ def pagerank(links: DataFrame, damping: float = 0.85, tol: float = 1e-9,
         steps.release()
 
 
+def with_label_jumps(nodes: DataFrame, total: int, partitions: int) -> DataFrame:
+    """Add ``_jump``, the label of each node's label, to ``(id, label, ...)``.
+
+    The label of each distinct label is looked up once and joined back by
+    label.  A giant component's label would send most of the ``total`` nodes
+    to one task there.  Fewer than ``partitions`` labels can each have more
+    than ``total / partitions`` nodes: those few are broadcast, and their nodes
+    are spread over all tasks of the join that serves the others.
+    """
+    sizes = nodes.groupBy(F.col("label").alias("_via")).agg(F.count("*").alias("_size"))
+    jumps = sizes.join(nodes.select(F.col("id").alias("_via"), F.col("label").alias("_to")), "_via")
+    large = F.col("_size") > total / partitions
+    few = jumps.where(large).select(F.col("_via").alias("_large"), F.col("_to").alias("_large_to"))
+    # Always 0, but not a literal: Spark would leave that out of the join's keys.
+    others = jumps.where(~large).select("_via", "_to", large.cast("int").alias("_part"))
+    spread = F.when(F.col("_large").isNull(), 0).otherwise(1 + F.pmod(F.hash("id"), F.lit(1 << 30)))
+    found = (nodes.join(F.broadcast(few), F.col("label") == F.col("_large"), "left")
+             .withColumn("_spread", spread)
+             .join(others, (F.col("label") == F.col("_via")) & (F.col("_spread") == F.col("_part")), "left"))
+    return found.select(*nodes.columns, F.coalesce("_large_to", "_to").alias("_jump"))
+
+
 def connected_components(links: DataFrame, max_iter: int = 10000,
                          src: str = "citing", dst: str = "cited",
                          edges_per_bucket: int = 100_000) -> DataFrame:
@@ -220,7 +243,7 @@ def connected_components(links: DataFrame, max_iter: int = 10000,
                 .distinct())
         both, stats = steps.save(both, "links", metrics=(F.count("*").alias("edges"),))
         steps.size_for(stats["edges"], edges_per_bucket)
-        nodes, _, max_salts = _node_table(steps, links, both, stats["edges"], src, dst)
+        nodes, total, max_salts = _node_table(steps, links, both, stats["edges"], src, dst)
         layout = _Layout(max_salts)
         edges = _edge_table(steps, both, nodes, layout)
         nodes = nodes.select("id", "salts", F.col("id").alias("label"))
@@ -233,16 +256,9 @@ def connected_components(links: DataFrame, max_iter: int = 10000,
             # Pointer jumping: a node may also take its label's label.  Labels
             # then cover twice the distance per round once they travel, so a
             # long chain needs about log2(length) rounds instead of one per link.
-            # The label of each distinct label is looked up once (the distinct
-            # step combines map-side, so a label shared by a giant component
-            # is one row), then joined back by label; that per-label table is
-            # small once components have formed, and adaptive execution
-            # broadcasts it when it is.
-            vias = base.select(F.col("label").alias("_via")).distinct()
-            hops = vias.join(base.select(F.col("id").alias("_via"), F.col("label").alias("_jump")), "_via")
             best = F.least("label", F.coalesce("offer", "label"), F.coalesce("_jump", "label"))
-            step = (base.join(offers, "id", "left")
-                    .join(hops, F.col("label") == F.col("_via"), "left")
+            step = (with_label_jumps(base, total, steps.partitions)
+                    .join(offers, "id", "left")
                     .select("id", "salts", best.alias("label"), F.col("label").alias("_old")))
             labels, stats = steps.save(
                 _salted(step), "labels", layout.state_keys,
