@@ -33,6 +33,15 @@ def test_recurring_elements_are_deleted_where_there_is_no_article(spark):
                    21: "Top of the site\nOwn text 0\nx", 22: ""}
 
 
+def test_recurring_elements_are_deleted_inside_articles(spark):
+    # Invented pages; the last six are copies of one another.
+    page = "<article><p>Text {0} of <b>some</b> length<div class=x>Written by the <i>team</i></div><p>End {0}</article>"
+    rows = [(i, f"http://h.example/{i}", page.format(min(i, 7))) for i in range(13)]
+    got = {r.page_id: r.text for r in extract_main_text(
+        spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert got == {i: f"Text {min(i, 7)} of some length\nEnd {min(i, 7)}" for i in range(13)}
+
+
 def test_licence_rules_need_their_sentences_in_order(spark):
     mit = next(parts for name, parts in RULES if name == "MIT" and len(parts) == 2)
     texts = [None, "", "Some text.\nReleased under the  MIT license!\nMore.", ".\n".join(mit) + ".",

@@ -1,6 +1,6 @@
 """Main text of web pages, without the templates of their sites.
 
-Every element outside the article is hashed with all it contains.  An element
+Every element is hashed with all it contains, inside articles too.  An element
 that recurs on many pages of a host belongs to the site's template and is
 deleted; menus, headers, footers, adverts, notices, forms and comments are
 also known by their tags and names.  What is left is read block by block.
@@ -17,11 +17,8 @@ from hashlib import blake2b
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
-# An element recurs if it is on this many pages of a host, and on this share.
+# An element recurs if it is on this many pages of a host.
 TEMPLATE_PAGES = 5
-TEMPLATE_SHARE = 0.2
-# A host's pages are joined to its template in so many parts.
-_PARTS = 64
 
 RAW = {"script", "style", "textarea", "title", "noscript", "template", "iframe", "xmp"}
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
@@ -45,6 +42,7 @@ BOILERPLATE = re.compile(
 _TOKEN = re.compile(r"<!--.*?(?:-->|$)|<![^>]*>|<\?[^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.S)
 _NAMES = re.compile(r"\b(class|id|role|hidden|aria-hidden)\b(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+)))?", re.I)
 _BLANKS = re.compile(r"\s+")
+_WORD = re.compile(r"\w")
 
 
 @dataclass
@@ -112,19 +110,30 @@ def _main_parts(element: Element) -> list[Element]:
     return parts
 
 
-def subtree_hashes(element: Element, out: dict[int, int]) -> int:
-    """Hash every element below, leaving out articles; ``out`` maps ``id()`` to hash."""
-    digest = blake2b(element.tag.encode(), digest_size=8)
+def subtree_hashes(element: Element, out: dict[int, int], running: bool = False) -> int:
+    """Hash every element below; 0 stands for one without text.
+
+    ``out`` maps ``id()`` to hash for the elements that a template can have:
+    those with text, but not a word marked up in running text.
+    """
+    running = (running and element.tag not in BLOCKS) or any(
+        isinstance(child, str) and _WORD.search(child) for child in element.children)
+    digest, filled = blake2b(element.tag.encode("utf-8", "surrogatepass"), digest_size=8), False
     for child in element.children:
         if isinstance(child, str):
             digest.update(_BLANKS.sub(" ", child).encode("utf-8", "surrogatepass"))
-        elif not child.main:
-            digest.update(subtree_hashes(child, out).to_bytes(8, "little", signed=True))
-    out[id(element)] = int.from_bytes(digest.digest(), "little", signed=True)
-    return out[id(element)]
+            filled = filled or not child.isspace()
+        elif found := subtree_hashes(child, out, running):
+            digest.update(found.to_bytes(8, "little", signed=True))
+            filled = True
+            if child.tag in BLOCKS or not running:
+                out[id(child)] = found
+    return int.from_bytes(digest.digest(), "little", signed=True) if filled else 0
 
 
-def _read(element: Element, template: set[int], hashes: dict[int, int], inside: bool, blocks: list[list[str]]) -> None:
+def _read(element: Element, template: set[int], hashes: dict[int, int], inside: bool, blocks: list[list[str]],
+          seen: set[int]) -> None:
+    """Add the text of an element to ``blocks``, and the hashes of what was read to ``seen``."""
     for child in element.children:
         if isinstance(child, str):
             blocks[-1].append(child)
@@ -132,52 +141,82 @@ def _read(element: Element, template: set[int], hashes: dict[int, int], inside:
         # A header inside the article holds its title.
         if child.dropped and not (inside and child.tag == "header"):
             continue
-        if not child.main and hashes.get(id(child)) in template:
-            continue
+        if (known := hashes.get(id(child))) is not None:
+            if known in template:
+                # What stood around a deleted block doesn't become one line.
+                if child.tag in BLOCKS:
+                    blocks.append([])
+                continue
+            seen.add(known)
         if child.tag == "br":
             blocks[-1].append(" ")
         elif child.tag in BLOCKS:
             blocks.append([])
-            _read(child, template, hashes, inside or child.main, blocks)
+            _read(child, template, hashes, inside or child.main, blocks, seen)
             blocks.append([])
         else:
-            _read(child, template, hashes, inside or child.main, blocks)
+            _read(child, template, hashes, inside or child.main, blocks, seen)
+
+
+def _text(root: Element, template: set[int], hashes: dict[int, int]) -> tuple[str, set[int]]:
+    """The text of a parsed page, and the hashes of the elements it was read from."""
+    def read(parts: list[Element], inside: bool, template: set[int]) -> tuple[str, set[int]]:
+        blocks: list[list[str]] = [[]]
+        seen: set[int] = set()
+        for part in parts:
+            if (known := hashes.get(id(part))) is not None:
+                if known in template:
+                    continue
+                seen.add(known)
+            _read(part, template, hashes, inside, blocks, seen)
+            blocks.append([])
+        lines = (_BLANKS.sub(" ", html.unescape("".join(b))).strip() for b in blocks)
+        return "\n".join(line for line in lines if line), seen
+
+    parts = _main_parts(root)
+    found = read(parts, True, frozenset())
+    # An article that is all template has no text; the page around it isn't read instead.
+    if not found[0]:
+        return read([root], False, template)
+    return read(parts, True, template) if template else found
 
 
 def main_text(page: str | None, template: set[int] = frozenset()) -> str:
-    """The text of a page's articles, or of its body if it has none."""
+    """The text of a page's articles, or of its body if it has none, without the template."""
     if not page:
         return ""
-    root = parse(page)
-    blocks: list[list[str]] = [[]]
-    parts = _main_parts(root)
-    for part in parts:
-        _read(part, set(), {}, True, blocks)
-        blocks.append([])
-    if not any("".join(b).strip() for b in blocks):
-        hashes: dict[int, int] = {}
-        if template:
-            subtree_hashes(root, hashes)
-        _read(root, template, hashes, False, blocks)
-    lines = (_BLANKS.sub(" ", html.unescape("".join(b))).strip() for b in blocks)
-    return "\n".join(line for line in lines if line)
+    root, hashes = parse(page), {}
+    if template:
+        subtree_hashes(root, hashes)
+    return _text(root, template, hashes)[0]
 
 
 def _page_elements(pages: DataFrame) -> DataFrame:
-    """``host, element`` once for each page and element outside its articles."""
+    """``page, text, element, read`` once for each page and element with text.
+
+    ``element`` is the element's hash mixed with that of the host, ``text``
+    the hash of the page's text, and ``read`` tells whether the element is
+    part of that text.
+    """
+    names = ["page", "text", "element", "read"]
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            hosts, elements = [], []
-            for host, page in zip(batch.column(0).to_pylist(), batch.column(1)):
-                root, found = parse(page.as_py()), {}
-                subtree_hashes(root, found)
-                found.pop(id(root))
-                hosts += [host] * len(set(found.values()))
-                elements += set(found.values())
-            yield pa.RecordBatch.from_pydict({"host": hosts, "element": elements}, schema=pa.schema(
-                [("host", pa.string()), ("element", pa.int64())]))
-    return pages.where("host is not null and html is not null").select("host", "html").mapInArrow(
-        run, "host string, element long")
+            columns: list[list] = [[], [], [], []]
+            for number, site, page in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), batch.column(2)):
+                root, hashes = parse(page.as_py()), {}
+                subtree_hashes(root, hashes)
+                text, seen = _text(root, frozenset(), hashes)
+                digest = blake2b(text.encode("utf-8", "surrogatepass"), digest_size=8).digest()
+                found = set(hashes.values())
+                columns[0] += [number] * len(found)
+                columns[1] += [int.from_bytes(digest, "little", signed=True)] * len(found)
+                columns[2] += [element ^ site for element in found]
+                columns[3] += [element in seen for element in found]
+            yield pa.RecordBatch.from_arrays(
+                [*(pa.array(c, pa.int64()) for c in columns[:3]), pa.array(columns[3], pa.bool_())], names=names)
+    return pages.where("site is not null and html is not null").select("page", "site", "html").mapInArrow(
+        run, "page long, text long, element long, read boolean")
 
 
 def extract_main_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url",
@@ -185,38 +224,33 @@ def extract_main_text(pages: DataFrame, id_col: str = "page_id", url_col: str =
     """Main text of every page: ``id_col, url_col, text``.
 
     Character references are decoded and white space inside a block becomes
-    one blank; blocks are joined by line feeds.  Elements outside the article
-    are deleted if they recur on TEMPLATE_PAGES pages and TEMPLATE_SHARE of
-    all pages of the host.  A page without an address has no host, and keeps
-    what its tags don't rule out; NULL or empty HTML gives an empty text.
-    Rows aren't combined.
+    one blank; blocks are joined by line feeds.  Elements are deleted if they
+    are on TEMPLATE_PAGES pages of the host or more.  Pages with the same text count once, so that copies
+    of a page don't delete each other.  A page without an address has no host,
+    and keeps what its tags don't rule out; NULL or empty HTML gives an empty
+    text.  Rows aren't combined.
     """
+    host = F.lower(F.nullif(F.regexp_extract(url_col, r"^[a-zA-Z][\w+.-]*://(?:[^/@]*@)?([^/:?#]+)", 1), F.lit("")))
     rows = pages.select(F.col(id_col).alias("id"), F.col(url_col).alias("url"), F.col(html_col).alias("html"),
-                        F.lower(F.nullif(F.regexp_extract(url_col, r"^[a-zA-Z][\w+.-]*://(?:[^/@]*@)?([^/:?#]+)", 1),
-                                         F.lit(""))).alias("host"))
-    sizes = rows.where("host is not null and html is not null").groupBy("host").agg(F.count("*").alias("pages"))
-    often = _page_elements(rows).groupBy("host", "element").agg(F.count("*").alias("uses")).where(
-        F.col("uses") >= TEMPLATE_PAGES)
-    # An element is on a fifth of a host's pages at least, so a host's list is
-    # no longer than five times the elements of an average page.
-    templates = often.join(sizes, "host").where(F.col("uses") >= TEMPLATE_SHARE * F.col("pages")).groupBy(
-        F.col("host").alias("of")).agg(F.collect_list("element").alias("template"))
+                        F.when(host.isNotNull(), F.xxhash64(host)).alias("site"),
+                        F.xxhash64(id_col, url_col, html_col).alias("page"))
+    elements = _page_elements(rows)
+    often = elements.groupBy("element").agg(F.count_distinct("text").alias("uses")).where(
+        F.col("uses") >= TEMPLATE_PAGES).select("element")
+    # Each page gets those of its own elements that recur, so no list grows with a host.
+    templates = elements.where("read").select("page", "element").join(often, "element").groupBy(
+        F.col("page").alias("of")).agg(F.collect_set("element").alias("template"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        host, template = None, frozenset()
         for batch in batches:
             texts = []
-            for page, of, elements in zip(*(batch.column(c) for c in ("html", "host", "template"))):
-                if elements.is_valid and of.as_py() != host:
-                    host, template = of.as_py(), frozenset(elements.as_py())
-                texts.append(main_text(page.as_py(), template if elements.is_valid else frozenset()))
+            for page, site, elements in zip(*(batch.column(c) for c in ("html", "site", "template"))):
+                template = {e ^ site.as_py() for e in elements.as_py()} if elements.is_valid else frozenset()
+                texts.append(main_text(page.as_py(), template))
             yield pa.RecordBatch.from_arrays([batch.column("id"), batch.column("url"), pa.array(texts, pa.string())],
                                              names=["id", "url", "text"])
 
     kind = rows.schema["id"].dataType.simpleString()
-    # A large host would fill one task, so its pages are spread over all parts.
-    rows = rows.withColumn("part", F.pmod(F.xxhash64("id"), F.lit(_PARTS)))
-    templates = templates.withColumn("of_part", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(_PARTS - 1).cast("long"))))
-    return rows.join(templates, (F.col("host") == F.col("of")) & (F.col("part") == F.col("of_part")), "left").select(
-        "id", "url", "html", "host", "template").mapInArrow(run, f"id {kind}, url string, text string").select(
+    return rows.join(templates, F.col("page") == F.col("of"), "left").select(
+        "id", "url", "html", "site", "template").mapInArrow(run, f"id {kind}, url string, text string").select(
         F.col("id").alias(id_col), F.col("url").alias(url_col), "text")
