@@ -1,9 +1,10 @@
 """Quality counts against a plain reading of each rule; verdicts on made-up junk."""
 
+import random
 import re
 from collections import Counter
 
-from textlattice.llm.quality import drop_low_quality, quality_verdicts
+from textlattice.llm.quality import COMMON_WORDS, drop_low_quality, quality_verdicts
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"]
@@ -48,3 +49,19 @@ def test_junk_is_dropped_and_prose_stays(spark):
     docs = spark.createDataFrame([(i, t, "en") for i, t in enumerate(prose + junk)],
                                  "doc_id long, text string, lang string")
     assert sorted(r.doc_id for r in drop_low_quality(docs).collect()) == list(range(len(prose)))
+
+
+def test_texts_without_common_words_or_in_another_language_are_dropped(spark):
+    # Invented texts of 200 words, a third of them common; the last two are labelled English.
+    common = {"en": COMMON_WORDS[:20], "de": COMMON_WORDS[25:45]}
+
+    def text(words, seed, share):
+        pick = random.Random(seed)
+        return " ".join(pick.choice(words) if pick.randrange(3) < share else f"word{pick.randrange(9999)}"
+                        for _ in range(200))
+
+    rows = [(i, text(common[lang], i, 1), lang) for i, lang in enumerate(["en", "de"] * 60)]
+    rows += [(200, text([], 200, 0), "en"), (201, text(common["de"], 201, 1), "en")]
+    got = quality_verdicts(spark.createDataFrame(rows, "doc_id long, text string, lang string")).collect()
+    assert not any(r.base_failed for r in got)
+    assert sorted(r.doc_id for r in got if not r.kept) == [200, 201]

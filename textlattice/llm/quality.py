@@ -12,7 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, Window, functions as F
 
 from ..session import checkpoint_dir
 from .words import WHITESPACE_WORDS, byte_table, gram_hashes, split_words, text_slices
@@ -33,9 +33,18 @@ MOST_REPEATED_PERCENT = 30
 # Histograms are compared from these lengths on.
 MIN_CHARACTERS = 80
 MIN_COMMON_WORDS_TEXT = 60
-# Jensen-Shannon distances (0: equal, 1: nothing in common) that are too far.
+# Jensen-Shannon distance (0: equal, 1: nothing in common) that is too far.
 MOST_CLASS_DISTANCE = 0.155
-MOST_WORD_DISTANCE = 0.6
+# Distances of common words fall with the length of a text, so they are compared
+# with those of texts of the same language and about the same length: so many
+# ranges of length for each doubling.  Too far is this many standard deviations
+# above the median, estimated by the median deviation, which junk doesn't move.
+LENGTHS_PER_DOUBLING = 4
+MOST_WORD_DEVIATIONS = 4.5
+# The deviation is a tenth of the median at least: few texts can lie close together.
+LEAST_DEVIATION = 0.1
+# With fewer texts, the limit of the next shorter range that has them is used.
+LENGTH_TEXTS = 30
 
 # Digits and non-ASCII characters count with small letters: how many there are
 # says little about quality.
@@ -170,12 +179,32 @@ def _distance(p: str, q: str) -> F.Column:
     return F.sqrt(F.greatest(F.lit(0.0), F.aggregate(parts, F.lit(0.0), lambda s, x: s + x)))
 
 
+def _word_limits(judged: DataFrame) -> DataFrame:
+    """``lang_of, length_of, word_limit``: how far common words may be from the language's."""
+    texts = judged.where("word_distance is not null and not base_failed")
+    middle = lambda c: F.percentile_approx(c, 0.5, 1000)
+    medians = texts.groupBy(F.col("lang").alias("m_lang"), F.col("length").alias("m_length")).agg(
+        middle("word_distance").alias("median"))
+    spread = texts.join(F.broadcast(medians), F.expr("lang <=> m_lang and length = m_length")).groupBy(
+        F.col("lang").alias("lang_of"), F.col("length").alias("length_of")).agg(
+        F.count("*").alias("texts"), F.first("median").alias("median"),
+        middle(F.abs(F.col("word_distance") - F.col("median"))).alias("deviation"))
+    # 1.4826 median deviations are a standard deviation if values are spread normally.
+    own = F.col("median") + MOST_WORD_DEVIATIONS * F.greatest(
+        1.4826 * F.col("deviation"), LEAST_DEVIATION * F.col("median"))
+    shorter = Window.partitionBy("lang_of").orderBy("length_of")
+    return spread.withColumn("own", own).select("lang_of", "length_of", F.coalesce(
+        F.last(F.when(F.col("texts") >= LENGTH_TEXTS, F.col("own")), ignorenulls=True).over(shorter),
+        "own").alias("word_limit"))
+
+
 def quality_verdicts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                      lang_col: str = "lang") -> DataFrame:
     """Measure every document and say whether to keep it.
 
     ``base_failed``: fewer than 20 words, or over 30 % of them repeated.
-    ``kept``: not that, and both histograms near enough to the language's.
+    ``kept``: not that, and both histograms near enough to the language's; for
+    common words, how near is usual follows from all texts of the language.
     A language's references are mean histograms over all its documents that
     pass the base rules and are long enough; one without any is not judged by
     them.  A NULL language is a language of its own.  Repeated rows each get
@@ -193,9 +222,11 @@ def quality_verdicts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
         _usual("classes", len(_CLASSES)).alias("usual_classes"), _mean("common", n_common).alias("usual_common"))
     judged = rows.join(usual, F.col("lang").eqNullSafe(F.col("of")), "left").withColumns({
         "class_distance": F.when(F.col("judged_characters"), _distance("classes", "usual_classes")),
-        "word_distance": F.when(F.col("judged_words"), _distance("common", "usual_common"))})
+        "word_distance": F.when(F.col("judged_words"), _distance("common", "usual_common")),
+        "length": F.floor(LENGTHS_PER_DOUBLING * F.log2(F.col("n_words") / MIN_COMMON_WORDS_TEXT))})
+    judged = judged.join(F.broadcast(_word_limits(judged)), F.expr("lang <=> lang_of and length = length_of"), "left")
     far = (F.coalesce(F.col("class_distance") > MOST_CLASS_DISTANCE, F.lit(False))
-           | F.coalesce(F.col("word_distance") > MOST_WORD_DISTANCE, F.lit(False)))
+           | F.coalesce(F.col("word_distance") > F.col("word_limit"), F.lit(False)))
     return judged.select(
         F.col("id").alias(id_col), "text_hash", "n_words", "word_chars", "n_symbols", "n_dup_lines",
         "n_repeat_words", "class_distance", "word_distance", "base_failed", (~F.col("base_failed") & ~far).alias("kept"))
