@@ -1,6 +1,7 @@
 """Page text, licence notices, toxicity and section token counts on small texts."""
 
 import os
+import textwrap
 
 import numpy as np
 import pyarrow as pa
@@ -58,6 +59,21 @@ def test_every_licence_rule_is_found(spark):
     assert all(name in got[i] for i, (name, _) in enumerate(RULES))
 
 
+def test_wrapped_licence_notices_are_found(spark):
+    # Invented files around each notice, wrapped as plain text and in comments.
+    rows, names = [], []
+    for name, parts in RULES:
+        for sign in ("", "# ", " * ", ";; "):
+            for width in (30, 72):
+                lines = [sign + line for line in textwrap.wrap(". ".join(parts) + ".", width)]
+                rows.append((len(rows), "\n".join([f"{sign}Copyright 2020 A. Writer", *lines, sign, "x = 1"])))
+                names.append(name)
+    rows.append((len(rows), "SPDX-License-Identifier: MIT\nimport os\n\nReleased under the\n\nMIT License"))
+    got = {r.doc_id: r for r in licence_notices(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert [i for i, name in enumerate(names) if name not in got[i].licences] == []
+    assert got[len(names)].licences == ["MIT"] and len(got[len(names)].sentence_ids) == 1
+
+
 def test_toxicity_on_held_out_labels(spark, data_dir):
     docs, labels = (spark.read.parquet(f"{data_dir}/sf0.1/{t}.parquet") for t in ("documents", "labels"))
     model = fit_toxicity(docs, labels.where("doc_id % 4 <> 2"))

@@ -1,8 +1,8 @@
 """Recognise licences by their sentences, with DataFrame functions only.
 
-A text is cut into sentences, each normalised sentence is looked up among the
-known sentences of licence notices, and a licence is recognised where its
-sentences follow one another in order.
+The known sentences of licence notices are looked up in the normalised text,
+also where they are wrapped over several lines or stand in a comment, and a
+licence is recognised where its sentences follow one another in order.
 """
 
 from __future__ import annotations
@@ -46,9 +46,11 @@ RULES: list[tuple[str, list[str]]] = [
     ("CC-BY-NC-4.0", ["Licensed under CC BY-NC 4.0"]),
 ]
 
-# Sentences end at a line feed, or at a mark before a blank but not a number,
-# as in "v. 2.0".
-_END = r"[;:.!?]+(?=\s+[^\s\d])|\n|[.!?;:]+$"
+# No sentence goes on behind an empty line, or a mark before a blank but not a
+# number, as in "v. 2.0".  It may begin and end at any line feed.
+_END = r"[;:.!?]+(?=\s+[^\s\d])|\n(?=\n)"
+# Signs at the start of a line, as in a comment.
+_LINE_START = r"(?md)^[^\p{L}\p{N}\n]+"
 
 
 def _normal(text: F.Column) -> F.Column:
@@ -76,12 +78,15 @@ def licence_notices(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     normal = {r.n: r.i for r in spark.createDataFrame(list(numbers.items()), "s string, i int")
               .select(_normal("s").alias("n"), "i").collect()}
     lookup = F.create_map(*[F.lit(x) for pair in normal.items() for x in pair])
-    longest = max(map(len, normal))
-    sentences = F.split(F.regexp_replace(F.coalesce(text_col, F.lit("")), r"(?i)(SPDX-License-Identifier):", "$1"), _END)
-    # Only sentences with a word of every notice are normalised.
-    hints = F.filter(sentences, lambda s: s.rlike("(?i)licen[sc]e|copyright|free software")
-                     & (F.length(s) <= 2 * longest))
-    found = F.filter(F.transform(hints, lambda s: F.element_at(lookup, _normal(s))), lambda i: i.isNotNull())
+    text = F.regexp_replace(F.lower(text_col), r"(spdx-license-identifier):", "$1")
+    ended = F.regexp_replace(F.regexp_replace(text, _LINE_START, ""), _END, "\x01")
+    plain = F.regexp_replace(ended, r"[^\p{L}\p{N}\n\x01]+", " ")
+    # The longest first, as one sentence may begin like another.
+    known = "|".join(n.replace(" ", r"[ \n]+") for n in sorted(normal, key=len, reverse=True))
+    whole = F.regexp_extract_all(plain, F.lit(rf"(?:^|[\n\x01]) ?({known})(?= ?(?:[\n\x01]|$))"), F.lit(1))
+    # Only texts with a word of every notice are searched.
+    found = F.when(F.col(text_col).rlike(r"(?i)licen[sc]e|copyright|free\W+software"), F.transform(
+        whole, lambda s: F.element_at(lookup, _normal(s)))).otherwise(F.array().cast("array<int>"))
     rows = docs.select(F.col(id_col), found.alias("sentence_ids"))
     sequence = F.concat(F.lit(" "), F.array_join("sentence_ids", " "), F.lit(" "))
     names = [F.when(sequence.contains(" " + " ".join(str(numbers[s]) for s in parts) + " "), F.lit(name))
