@@ -43,6 +43,12 @@ def test_recurring_elements_are_deleted_inside_articles(spark):
     assert got == {i: f"Text {min(i, 7)} of some length\nEnd {min(i, 7)}" for i in range(13)}
 
 
+def test_a_rare_element_of_a_large_host_is_deleted(spark):
+    rows = [(i, f"http://h.example/{i}", f"<p>Own text {i}</p>" + "<div>Section menu</div>" * (i < 6)) for i in range(90)]
+    got = extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {r.page_id: r.text for r in got} == {i: f"Own text {i}" for i in range(90)}
+
+
 def test_licence_rules_need_their_sentences_in_order(spark):
     mit = next(parts for name, parts in RULES if name == "MIT" and len(parts) == 2)
     texts = [None, "", "Some text.\nReleased under the  MIT license!\nMore.", ".\n".join(mit) + ".",

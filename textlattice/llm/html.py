@@ -199,6 +199,8 @@ def _page_elements(pages: DataFrame) -> DataFrame:
     part of that text.
     """
     names = ["page", "text", "element", "read"]
+    # Texts are only told apart among the pages with one element: 32 bits do.
+    kinds = [pa.int64(), pa.int32(), pa.int64(), pa.bool_()]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -207,16 +209,16 @@ def _page_elements(pages: DataFrame) -> DataFrame:
                 root, hashes = parse(page.as_py()), {}
                 subtree_hashes(root, hashes)
                 text, seen = _text(root, frozenset(), hashes)
-                digest = blake2b(text.encode("utf-8", "surrogatepass"), digest_size=8).digest()
+                digest = blake2b(text.encode("utf-8", "surrogatepass"), digest_size=4).digest()
                 found = set(hashes.values())
                 columns[0] += [number] * len(found)
                 columns[1] += [int.from_bytes(digest, "little", signed=True)] * len(found)
                 columns[2] += [element ^ site for element in found]
                 columns[3] += [element in seen for element in found]
             yield pa.RecordBatch.from_arrays(
-                [*(pa.array(c, pa.int64()) for c in columns[:3]), pa.array(columns[3], pa.bool_())], names=names)
+                [pa.array(c, kind) for c, kind in zip(columns, kinds)], names=names)
     return pages.where("site is not null and html is not null").select("page", "site", "html").mapInArrow(
-        run, "page long, text long, element long, read boolean")
+        run, "page long, text int, element long, read boolean")
 
 
 def extract_main_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url",
