@@ -14,7 +14,9 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from ..session import work_path
 from ..sources.tables import table_path
 from .decontamination import contaminated_passages
+from .hard_negatives import hard_negatives
 from .html import extract_main_text
+from .importance import resample
 from .licences import licence_notices
 from .line_duplicates import drop_repeated_lines
 from .near_duplicates import near_duplicate_groups
@@ -23,6 +25,7 @@ from .quality import quality_verdicts
 from .token_counts import section_token_counts
 from .token_files import read_token_files, write_token_files
 from .toxicity import fit_toxicity, score_toxicity
+from .web_archive import read_archive, write_archive
 
 PIECE_MODEL = "piece_bpe_32k.model"
 WORD_TOKENIZER = "word_bpe_49k.json"
@@ -106,3 +109,28 @@ def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_licences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Licence notices in every document."""
     return licence_notices(_read(spark, tables_dir, "documents"))
+
+
+def importance_sample(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A tenth of the documents, drawn to read like the benchmark's texts."""
+    return resample(_read(spark, tables_dir, "documents"), _read(spark, tables_dir, "benchmark")).select(
+        "doc_id", "n_features", "weight", "score", "rank")
+
+
+def archived_pages(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    """Write all web pages as WARC records, equal ones once; list the records."""
+    out = out or work_path(spark, "web-archive")
+    write_archive(_read(spark, tables_dir, "pages"), out)
+    return read_archive(spark, out).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url")
+
+
+def embedding_hard_negatives(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hard negatives of every fiftieth vector.
+
+    Every seventh label is moved on by one first, so that near neighbours with
+    another label exist in cleanly clustered embeddings too.
+    """
+    vectors = _read(spark, tables_dir, "embeddings")
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    return hard_negatives(vectors.withColumn("label", label), F.col("vec_id") % 50 == 0)
