@@ -24,6 +24,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from ..operators.ranking import number_rows
@@ -39,10 +40,10 @@ BATCH = 256
 _ANY = 1 << 62
 
 
-def _matrix(vectors: pa.ListArray) -> np.ndarray:
-    """Rows of integers; shorter vectors end in zeros."""
+def _matrix(vectors: pa.ListArray, width: int) -> np.ndarray:
+    """Rows of integers; vectors shorter than ``width`` end in zeros."""
     sizes = vectors.value_lengths().to_numpy()
-    matrix = np.zeros((len(sizes), int(sizes.max(initial=1))), dtype=np.int64)
+    matrix = np.zeros((len(sizes), width), dtype=np.int64)
     row = np.repeat(np.arange(len(sizes)), sizes)
     matrix[row, np.arange(len(row)) - np.repeat(np.cumsum(sizes) - sizes, sizes)] = vectors.flatten().to_numpy()
     return matrix
@@ -187,10 +188,11 @@ def _search_all(tiles: DataFrame, anchors: DataFrame, n_tiles: int, n_anchors: i
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows, asking in zip(*batch.columns):
-                ids, labels, vectors = rows.values.flatten()
-                tree = PackedTree(ids.to_numpy(), labels.to_numpy(), _matrix(vectors))
+                row_ids, row_labels, row_vectors = rows.values.flatten()
                 ids, labels, vectors, windows = asking.values.flatten()
-                ids, labels, vectors = ids.to_numpy(), labels.to_numpy(), _matrix(vectors)
+                width = max(1, *(pc.max(v.value_lengths()).as_py() for v in (row_vectors, vectors)))
+                tree = PackedTree(row_ids.to_numpy(), row_labels.to_numpy(), _matrix(row_vectors, width))
+                ids, labels, vectors = ids.to_numpy(), labels.to_numpy(), _matrix(vectors, width)
                 owner = np.repeat(np.arange(len(ids)), windows.value_lengths().to_numpy())
                 window_ids, lowest, highest = (c.to_numpy() for c in windows.flatten().flatten())
                 for start in range(0, len(ids), BATCH):
