@@ -130,6 +130,10 @@ def test_pending_records(spark, log):
 @pytest.mark.parametrize("body", [
     '{"_shards":{"successful":1,"failed":0}} trailing',
     '{"_shards":{"successful":1,"failed":0}}, {}',
+    '{"_shards":{"successful":1,"failed":0}}]',
+    '{"_shards":{"successful":1,"failed":0}}] junk',
+    '{"_shards":{"successful":1,"failed":0}},{"end":1}]',
+    '{"_shards":{"successful":1,"failed":0}},{"end":1}] junk',
     "{'_shards':{'successful':1,'failed':0}}",
     '{"_shards":{"successful":NaN,"failed":0}}',
 ])

@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # The part of an index response body that decides success.
-SHARDS_SCHEMA = "array<struct<_shards: struct<successful: double, failed: double>>>"
+SHARDS_SCHEMA = "array<struct<_shards: struct<successful: double, failed: double>, end: bigint>>"
 # Strict JSON: no single quotes, no NaN.
 STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
@@ -23,12 +23,17 @@ def accepted(status_code: Column | str = "status_code", body: Column | str = "bo
     pages and anything unparsable are not accepted.
     """
     status = _col(status_code)
-    # As the only element of an array, the body can't have text behind it.
-    parsed = F.from_json(F.concat(F.lit("["), _col(body), F.lit("]")), SHARDS_SCHEMA, STRICT)
+    # The body is one JSON object, and nothing else, only if it is the first of
+    # two elements: text behind it would keep the marker from being the second.
+    # A body can't hold a marker made from its own hash.
+    end = F.xxhash64(_col(body))
+    marked = F.concat(F.lit("["), _col(body), F.lit(',{"end":'), end.cast("string"), F.lit("}]"))
+    parsed = F.from_json(marked, SHARDS_SCHEMA, STRICT)
     shards = F.get(parsed, F.lit(0))["_shards"]
     ok = (
         status.between(200, 299)
-        & (F.size(parsed) == 1)
+        & (F.size(parsed) == 2)
+        & (F.get(parsed, F.lit(1))["end"] == end)
         & (shards["successful"] >= 1)
         & (shards["failed"] == 0)
     )
