@@ -57,6 +57,8 @@ CASES = {
     "index_retry_summary": jobs.index_retry_summary,
     "pending_records": jobs.resume_indexing,
     "corpus_quality_report": jobs.corpus_quality_report,
+    "related_pages": jobs.related_pages,
+    "click_distances": jobs.click_distances,
     "response_windows": streams.streaming_index_stats,
 }
 

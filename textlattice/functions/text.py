@@ -41,8 +41,13 @@ def terms(text: Column | str) -> Column:
     Each term is lower-cased on its own (Unicode full case mapping with the
     final-sigma rule decided inside the term), then repeats are removed.
     """
+    return F.array_distinct(all_terms(text))
+
+
+def all_terms(text: Column | str) -> Column:
+    """Array of the lower-cased index terms of ``text``, repeats kept."""
     raw = F.regexp_extract_all(_col(text), F.lit(TERM_PATTERN), 0)
-    return F.array_distinct(F.transform(raw, lambda t: F.lower(t)))
+    return F.transform(raw, lambda t: F.lower(t))
 
 
 def trigram_parts(word_array: Column | str) -> Column:

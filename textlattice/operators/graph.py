@@ -1,4 +1,4 @@
-"""Iterative jobs over the citation graph: PageRank and connected components.
+"""Iterative jobs over the citation graph: PageRank, components and distances.
 
 Layout.  The edges are written once as a bucketed table and the per-node
 state is rewritten every iteration bucketed the same way, so joining the
@@ -273,3 +273,33 @@ def connected_components(links: DataFrame, max_iter: int = 10000,
         return result
     finally:
         steps.release()
+
+
+def click_distances(links: DataFrame, start: int, src: str = "citing", dst: str = "cited",
+                    edges_per_bucket: int = 100_000) -> DataFrame:
+    """``(doc_id, clicks)``: the fewest links from ``start`` to each page it leads to.
+
+    Every round follows only the links of the pages reached in the round
+    before, and ends when no new page is found.
+    """
+    spark = links.sparkSession
+    steps = _Stepper(spark, "clicks")
+    try:
+        edges, stats = steps.save(graph_edges(links, src, dst), "links", metrics=(F.count("*").alias("edges"),))
+        steps.size_for(stats["edges"], edges_per_bucket)
+        nodes, _, max_salts = _node_table(steps, links, edges, stats["edges"], src, dst)
+        layout = _Layout(max_salts)
+        edges = _edge_table(steps, edges, nodes, layout)
+        first = spark.range(1).select(F.lit(start).cast("bigint").alias("id"))
+        reached, clicks = first.join(nodes, "id", "left").select("id", F.coalesce("salts", F.lit(1)).alias("salts")), 0
+        while True:
+            new, stats = steps.save(_salted(reached).withColumn("clicks", F.lit(clicks)), "reached", layout.state_keys,
+                                    (F.count("*").alias("rows"),))
+            # Tables of all rounds, read as plain files.
+            known = spark.read.parquet(f"{steps.root}/reached-*").where("salt = 0").select("id", "clicks")
+            if not stats["rows"]:
+                return known.withColumnRenamed("id", "doc_id")
+            found = edges.join(layout.state_for_edges(new), layout.edge_keys).select(F.col("dst").alias("id")).distinct()
+            reached, clicks = found.join(known, "id", "left_anti").join(nodes.select("id", "salts"), "id"), clicks + 1
+    finally:
+        steps.release()

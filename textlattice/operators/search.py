@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.text import check_needle, lines, occurrences
+from ..functions.text import all_terms, check_needle, lines, occurrences, terms
+from ..session import work_path
 from .joins import cited_counts, join_titles, label, unique_by_key
 from .ranking import check_n, top_ranked
 
@@ -74,3 +75,36 @@ def title_search(titles: DataFrame, links: DataFrame, needle: str, n: int = 10)
         F.coalesce("cnt", F.lit(0)).cast("bigint").alias("cnt"))
     return top_ranked(counted, n, [F.col("cnt").desc(), F.col("doc_id").asc()],
                       ["doc_id", "label", "cnt"])
+
+
+def ranked_search(titles: DataFrame, docs: DataFrame, query: str, n: int = 10,
+                  k1: float = 1.2, b: float = 0.75) -> DataFrame:
+    """``(rank, doc_id, label, score)``: the titled records most relevant to ``query``.
+
+    Scores are BM25 over the index terms of all records, rounded to 6 decimals;
+    rare terms weigh more and long records less.  Only ids with exactly one
+    record and one title are ranked, ties by id.  The texts are read once: each
+    record is reduced to its length and its counts of the query's terms.
+    """
+    check_n(n)
+    spark = docs.sparkSession
+    wanted = sorted(spark.range(1).select(terms(F.lit(query or "")).alias("t")).first().t)
+    if not wanted:
+        raise ValueError("the query has no terms")
+    found = docs.select("doc_id", F.coalesce(all_terms("contents"), F.array().cast("array<string>")).alias("t"))
+    count = F.transform(F.array(*map(F.lit, wanted)), lambda q: F.size(F.filter("t", lambda t: t == q)))
+    path = work_path(spark, "query-terms")
+    found.select("doc_id", F.size("t").alias("len"), count.alias("tf")).write.parquet(path)
+    found = spark.read.parquet(path)
+    stats = found.agg(F.count("*").alias("n"), F.avg("len").alias("avg"), *[
+        F.count_if(F.col("tf")[i] > 0).alias(f"df{i}") for i in range(len(wanted))]).first()
+    score = F.lit(0.0)
+    for i in range(len(wanted)):
+        tf, df = F.col("hit.tf")[i], stats[f"df{i}"]
+        weight = F.log(F.lit(1 + (stats["n"] - df + 0.5) / (df + 0.5)))
+        score += weight * tf * (k1 + 1) / (tf + k1 * (1 - b + b * F.col("hit.len") / F.lit(stats["avg"] or 1.0)))
+    hits = unique_by_key(found.withColumn("hit", F.struct("len", "tf")), "doc_id", "hit").where(
+        F.exists("hit.tf", lambda c: c > 0)).select("doc_id", F.round(score, 6).alias("score"))
+    labelled = hits.join(unique_by_key(titles, "doc_id", "title"), "doc_id").select(
+        "doc_id", label("title", "doc_id").alias("label"), "score")
+    return top_ranked(labelled, n, [F.col("score").desc(), F.col("doc_id").asc()], ["doc_id", "label", "score"])

@@ -21,11 +21,17 @@ from ..operators import responses as R
 from ..operators import search as S
 from ..operators import sketches as K
 from ..operators import tokens as T
+from ..operators import graph as G
 from ..operators.graph import connected_components, pagerank
+from ..operators import keywords as KW
+from ..operators import mentions as M
 from ..operators.quality import quality_report
 from ..operators import ranking as RK
 from ..operators.ranking import check_n, number_rows, top_counts, top_ranked
+from ..operators import related as RL
+from ..operators.snapshots import changed_documents, records_to_load
 from ..session import work_path
+from ..sources.dumps import load_dumps, loaded_rows
 from ..sources.search_index import index_requests as build_requests
 from ..sources.search_index import index_documents
 from ..sources.sequence_file import write_sequence_file
@@ -276,6 +282,45 @@ def search_text_job(spark: SparkSession, tables_dir: str, needle: str = DEFAULT_
                        F.regexp_extract("value", r"(?s)\t([^\t]*)\z", 1).cast("bigint").alias("cnt"))
 
 
+def ranked_search(spark: SparkSession, tables_dir: str, query: str = "The 1987 STRASSE", n: int = 10) -> DataFrame:
+    """The ``n`` titled records most relevant to the words of ``query``."""
+    return S.ranked_search(_titles(spark, tables_dir), _articles(spark, tables_dir), query, n)
+
+
+def article_keywords(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
+    """The ``n`` terms that characterise each article best."""
+    return KW.article_keywords(_articles(spark, tables_dir, spread=False), n)
+
+
+def unlinked_mentions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Page titles that an article's text mentions without linking to the page."""
+    return M.unlinked_mentions(_articles(spark, tables_dir, spread=False), _titles(spark, tables_dir),
+                               _links(spark, tables_dir))
+
+
+# ---------------------------------------------------------------- text dumps and snapshots
+
+def load_text_dumps(spark: SparkSession, dumps_dir: str, out: str | None = None) -> DataFrame:
+    """Load raw text dumps into typed tables under ``<out>/tables``; returns all rows.
+
+    Lines with malformed ids are stored under ``<out>/quarantine``.
+    """
+    return loaded_rows(spark, load_dumps(spark, dumps_dir, _out(spark, out, "text_dumps")))
+
+
+def reload_plan(old: DataFrame, new: DataFrame, out: str | None = None) -> DataFrame:
+    """What a search index must load or drop to follow a new snapshot: ``(doc_id, change)``.
+
+    The records of added and changed documents are stored under ``<out>/load``,
+    the ids of removed ones under ``<out>/drop``.
+    """
+    path = _out(new.sparkSession, out, "reload_plan")
+    changes = _materialize(changed_documents(old, new), f"{path}/changes")
+    records_to_load(new, changes).write.parquet(f"{path}/load")
+    changes.where("change = 'removed'").select("doc_id").write.parquet(f"{path}/drop")
+    return changes
+
+
 # ---------------------------------------------------------------- titles and joins
 
 def rekey_titles(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -521,3 +566,21 @@ def citation_pagerank(spark: SparkSession, tables_dir: str, damping: float = 0.8
 def citation_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Weakly connected component (smallest member id) of every page."""
     return connected_components(_links(spark, tables_dir))
+
+
+def click_distances(spark: SparkSession, tables_dir: str, start: int | None = None) -> DataFrame:
+    """Fewest clicks from a start page to every page it leads to.
+
+    Without a ``start``, the citing page with the smallest id is taken.
+    """
+    links = _links(spark, tables_dir)
+    if start is None:
+        start = links.agg(F.min("citing")).first()[0]
+    if start is None:
+        raise ValueError("there are no links to start from")
+    return G.click_distances(links, start)
+
+
+def related_pages(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
+    """The ``n`` pages most often cited together with each page."""
+    return RL.related_pages(_links(spark, tables_dir), n)

@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ..operators.counts import word_count
 from ..operators.merge import merge_counts, merge_postings, upsert
-from ..operators.postings import inverted_index
+from ..operators.postings import inverted_index, whole_postings
+from ..operators.ranking import top_counts
 from ..session import work_path
 from ..sources.tables import stream_table
 from ..sources.versioned import VersionedTable
@@ -37,7 +38,7 @@ def streaming_word_count(spark: SparkSession, tables_dir: str, work: str | None
     root = _work(spark, work, "streaming_word_count")
     stream = stream_table(spark, tables_dir, "articles", max_files_per_trigger)
     _run(S.running_word_count(stream, f"{root}/table", f"{root}/checkpoint"))
-    return S.final_table(spark, f"{root}/table", "word string, cnt bigint")
+    return S.word_counts_store(spark, f"{root}/table").read()
 
 
 def streaming_trigram_count(spark: SparkSession, tables_dir: str, work: str | None = None,
@@ -46,7 +47,7 @@ def streaming_trigram_count(spark: SparkSession, tables_dir: str, work: str | No
     root = _work(spark, work, "streaming_trigram_count")
     stream = stream_table(spark, tables_dir, "articles", max_files_per_trigger)
     _run(S.running_trigram_count(stream, f"{root}/table", f"{root}/checkpoint"))
-    return S.final_table(spark, f"{root}/table", "trigram string, cnt bigint")
+    return S.trigram_counts_store(spark, f"{root}/table").read()
 
 
 def streaming_citation_count(spark: SparkSession, tables_dir: str, work: str | None = None,
@@ -55,7 +56,7 @@ def streaming_citation_count(spark: SparkSession, tables_dir: str, work: str | N
     root = _work(spark, work, "streaming_citation_count")
     stream = stream_table(spark, tables_dir, "cite_links", max_files_per_trigger)
     _run(S.running_citation_count(stream, f"{root}/table", f"{root}/checkpoint"))
-    return S.final_table(spark, f"{root}/table", "cited bigint, cnt bigint")
+    return S.citation_counts_store(spark, f"{root}/table").read()
 
 
 def streaming_top_cited(spark: SparkSession, tables_dir: str, n: int = 10, work: str | None = None,
@@ -63,9 +64,8 @@ def streaming_top_cited(spark: SparkSession, tables_dir: str, n: int = 10, work:
     """The ``n`` most cited values, kept current as links stream in."""
     root = _work(spark, work, "streaming_top_cited")
     stream = stream_table(spark, tables_dir, "cite_links", max_files_per_trigger)
-    _run(S.running_citation_count(stream, f"{root}/table", f"{root}/checkpoint",
-                                  top_path=f"{root}/top", n=n))
-    return S.final_table(spark, f"{root}/top", "rank int, cited bigint, cnt bigint")
+    _run(S.running_citation_count(stream, f"{root}/table", f"{root}/checkpoint"))
+    return top_counts(S.citation_counts_store(spark, f"{root}/table").read(), n, "cited")
 
 
 def streaming_inverted_index(spark: SparkSession, tables_dir: str, work: str | None = None,
@@ -74,7 +74,7 @@ def streaming_inverted_index(spark: SparkSession, tables_dir: str, work: str | N
     root = _work(spark, work, "streaming_inverted_index")
     stream = stream_table(spark, tables_dir, "articles", max_files_per_trigger)
     _run(S.running_inverted_index(stream, f"{root}/table", f"{root}/checkpoint"))
-    return S.final_table(spark, f"{root}/table", "term string, doc_ids array<bigint>")
+    return whole_postings(S.postings_store(spark, f"{root}/table").read())
 
 
 def streaming_search_text(spark: SparkSession, tables_dir: str, needle: str = DEFAULT_NEEDLE,
@@ -94,8 +94,7 @@ def streaming_index_stats(spark: SparkSession, tables_dir: str, lateness: str =
     root = _work(spark, work, "streaming_index_stats")
     stream = stream_table(spark, tables_dir, "index_responses", max_files_per_trigger)
     _run(S.response_windows_stream(stream, f"{root}/table", f"{root}/checkpoint", lateness))
-    return S.final_table(spark, f"{root}/table",
-                         "window_start timestamp, accepted bigint, rejected bigint")
+    return S.windows_store(spark, f"{root}/table").read().drop("batch")
 
 
 def merge_word_counts(spark: SparkSession, table_path: str, batch: DataFrame) -> DataFrame:
