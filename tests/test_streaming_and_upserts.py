@@ -11,8 +11,9 @@ from textlattice.operators import merge as M
 from textlattice.operators import postings as P
 from textlattice.operators.ranking import top_counts
 from textlattice.plans import streams
-from textlattice.sources.tables import SCHEMAS, read_table
+from textlattice.sources.tables import SCHEMAS, read_table, stream_table
 from textlattice.sources.versioned import VersionedTable
+from textlattice.streaming import jobs as S
 
 from frames import rows
 
@@ -129,28 +130,51 @@ def test_merging_halves_in_either_order(spark, odd_articles, scratch):
 
 
 def test_stream_restarts_after_a_failed_batch_without_double_counting(spark, odd_articles, scratch):
-    from textlattice.sources.tables import stream_table
-    from textlattice.streaming.jobs import final_table, upsert_stream
     tables = os.path.join(scratch, "tables")
     _write_parts(spark, odd_articles, tables, 3, "articles")
-    table, checkpoint = os.path.join(scratch, "table"), os.path.join(scratch, "checkpoint")
-    merge = lambda old, new: M.merge_counts(old, new, "word")
+    store, checkpoint = S.word_counts_store(spark, os.path.join(scratch, "table")), os.path.join(scratch, "checkpoint")
     calls = []
 
     def failing(batch):
-        # A made-up crash while the second micro-batch is being counted.
+        # A made-up crash while the second micro-batch is being written.
         calls.append(1)
-        if len(calls) == 2:
-            raise RuntimeError("made-up failure")
-        return C.word_count(batch)
+        bad = F.raise_error(F.lit("made-up failure")).cast("bigint")
+        return C.word_count(batch).withColumn("cnt", F.when(F.length("word") > 2, bad).otherwise(F.col("cnt"))) if len(
+            calls) == 2 else C.word_count(batch)
 
     stream = stream_table(spark, tables, "articles", max_files_per_trigger=1)
-    query = upsert_stream(stream, table, checkpoint, failing, merge)
+    query = S.running_aggregate(stream, store, checkpoint, failing)
     with pytest.raises(Exception):
         query.awaitTermination()
-    assert VersionedTable(spark, table).latest_version() == 0
-    query = upsert_stream(stream_table(spark, tables, "articles", max_files_per_trigger=1),
-                          table, checkpoint, C.word_count, merge)
-    query.awaitTermination()
-    got = final_table(spark, table, "word string, cnt bigint")
-    assert rows(got) == rows(C.word_count(odd_articles))
+    assert store.batches() == [0]
+    stream = stream_table(spark, tables, "articles", max_files_per_trigger=1)
+    S.running_aggregate(stream, store, checkpoint, C.word_count).awaitTermination()
+    assert store.batches() == [0, 1, 2]
+    assert rows(store.read()) == rows(C.word_count(odd_articles))
+
+
+def test_a_batch_writes_only_its_own_keys_and_no_catalog_entries(spark, scratch):
+    store = S.word_counts_store(spark, os.path.join(scratch, "t"))
+    store.merge_every = 3
+    assert rows(store.read()) == []
+    before = len(spark.catalog.listTables())
+    batches = [[("a", 1), ("b", 2)], [("a", 5)], [("c", 1)], [("b", 1), (None, 4)], [(None, 1)]]
+    for i, batch in enumerate(batches):
+        for _ in range(2):  # the second time changes nothing
+            store.add(spark.createDataFrame(batch, "word string, cnt bigint"), i)
+        written = spark.read.parquet(os.path.join(scratch, "t", f"batch-{i}-*"))
+        assert rows(written) == sorted(batch, key=repr)
+    assert len(spark.catalog.listTables()) == before
+    assert rows(store.read()) == sorted([("a", 6), ("b", 3), ("c", 1), (None, 5)], key=repr)
+    assert [f.split("-")[1] for f in os.listdir(os.path.join(scratch, "t")) if f.startswith("upto")] == ["2"]
+    assert rows(store.read(1)) == [("a", 6), ("b", 2)]
+
+
+def test_a_common_term_has_several_rows(spark):
+    docs = spark.createDataFrame([(i * 20_000, "the end" if i % 2 else "the") for i in range(-5, 20)] + [(0, "the")],
+                                 "doc_id bigint, contents string")
+    blocks = P.posting_blocks(docs)
+    assert blocks.where("term = 'the'").count() > 5
+    assert rows(P.whole_postings(blocks)) == rows(P.inverted_index(docs))
+    halves = P.posting_blocks(docs.where("doc_id % 3 = 0")).unionByName(P.posting_blocks(docs.where("doc_id % 3 <> 0")))
+    assert rows(P.merge_blocks(halves)) == rows(blocks)

@@ -53,23 +53,12 @@ def merge_postings(stored: DataFrame, batch: DataFrame, key: str = "term",
         lambda c: F.sort_array(F.flatten(F.collect_list(c))))
 
 
-def replace_rows(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
-    """Rows of ``batch`` replace stored rows with the same key; others stay."""
-    cols = [c for c in stored.columns if c != key]
-    old = stored.select(key, *[F.col(c).alias(f"_old_{c}") for c in cols])
-    new = batch.select(key, *[F.col(c).alias(f"_new_{c}") for c in cols],
-                       F.lit(True).alias("_in_batch"))
-    joined = old.join(new, key, "full_outer")
-    return joined.select(key, *[F.when(F.col("_in_batch"), F.col(f"_new_{c}"))
-                                .otherwise(F.col(f"_old_{c}")).alias(c) for c in cols])
-
-
 def upsert(table: VersionedTable, batch: DataFrame, merge, version: int | None = None) -> int:
     """Merge ``batch`` into the table's current contents and commit the result.
 
-    With an explicit ``version`` (a micro-batch id), the merge starts from
-    the newest version below it, so re-running the same version after a
-    restart produces the same table instead of counting the batch twice.
+    With an explicit ``version`` the merge starts from the newest version
+    below it, so running the same one again produces the same table instead
+    of counting the batch twice.
     """
     base_version = table.latest_version(before=version) if version is not None else table.latest_version()
     current = table.read(base_version) if base_version is not None else None

@@ -22,3 +22,9 @@ def is_directory(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` is an existing folder."""
     fs, hpath = _status(spark, path)
     return bool(fs.exists(hpath)) and fs.getFileStatus(hpath).isDirectory()
+
+
+def finished_folders(spark: SparkSession, pattern: str) -> list[str]:
+    """Folders matching a glob pattern whose write has been completed."""
+    fs, hpath = _status(spark, f"{pattern}/_SUCCESS")
+    return [str(f.getPath().getParent()) for f in fs.globStatus(hpath) or []]

@@ -150,16 +150,21 @@ def send_requests(requests: DataFrame, transport=None, partitions: int | None =
     timed out or failed to connect), response, error and ``ok``.  The plan
     sends on every action, so write its result once and read that back.
     """
-    if max_attempts < 1:
-        raise ValueError("max_attempts must be at least 1")
-    transport = transport or HttpTransport()
-    spark = requests.sparkSession
+    return _send(requests.repartition(partitions or _send_tasks(requests)), transport, max_attempts, backoff)
+
+
+def _send_tasks(df: DataFrame) -> int:
     # Small partitions: a lost task resends little.  How many are sent at once
     # depends on the cores, not on their number.
-    n = partitions or max(spark.sparkContext.defaultParallelism,
-                          int(spark.conf.get("spark.sql.shuffle.partitions")))
-    sent = requests.repartition(n).mapInPandas(
-        _send_partition(transport, max_attempts, backoff), SEND_SCHEMA)
+    spark = df.sparkSession
+    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
+def _send(requests: DataFrame, transport=None, max_attempts: int = 3, backoff: float = 0.5) -> DataFrame:
+    """Send each partition's requests from its own task."""
+    if max_attempts < 1:
+        raise ValueError("max_attempts must be at least 1")
+    sent = requests.mapInPandas(_send_partition(transport or HttpTransport(), max_attempts, backoff), SEND_SCHEMA)
     return sent.withColumn("ok", accepted("status_code", "response"))
 
 
@@ -173,7 +178,7 @@ def index_stats(outcomes: DataFrame, ok: str = "ok") -> DataFrame:
 
 def index_documents(docs: DataFrame, host: str, transport=None, port: int = DEFAULT_PORT,
                     index: str = DEFAULT_INDEX, doc_type: str = DEFAULT_TYPE,
-                    **send_options) -> DataFrame:
+                    partitions: int | None = None, **send_options) -> DataFrame:
     """Send one PUT per id: one outcome row per record.
 
     Of several records with one id, the one whose text has the smallest
@@ -181,8 +186,10 @@ def index_documents(docs: DataFrame, host: str, transport=None, port: int = DEFA
     text; all of them get its outcome.  A lazy plan: every action sends
     again, so write the result once.
     """
-    chosen = docs.groupBy("doc_id").agg(F.min_by(
+    # The text moves once: grouping and sending use the same partitions.
+    by_id = docs.select("doc_id", "contents").repartition(partitions or _send_tasks(docs), "doc_id")
+    chosen = by_id.groupBy("doc_id").agg(F.min_by(
         F.struct("contents"), F.coalesce(F.sha2("contents", 256), F.lit(""))).alias("_first"))
     requests = index_requests(chosen.select("doc_id", "_first.contents"), host, port, index, doc_type)
-    outcomes = send_requests(requests, transport, **send_options)
+    outcomes = _send(requests, transport, **send_options)
     return docs.select("doc_id").join(outcomes, "doc_id")

@@ -5,16 +5,14 @@ Each version is a complete Parquet copy in its own new folder under
 when a commit record naming it is appended to ``<path>/_commits``.  A
 failed write therefore leaves the current table unchanged (its folder is
 simply never named), nothing is ever overwritten, and committing a version
-that is already committed is a no-op, which makes streaming micro-batches
-replayed after a restart idempotent.
+that is already committed is a no-op.
 
 With a ``key``, every version is bucketed by it: a merge with a new batch
 then joins the stored rows where they lie, shuffling only the batch, and the
 merged rows keep the bucket layout for the next version.  Bucketed versions
 are registered in the session catalog under a name derived from their
 folder; the files are the source of truth, so another session re-registers
-them on first read.  A table expects one writer at a time (a streaming
-query or one upsert job); readers may run alongside it.
+them on first read.  A table expects one writer at a time; readers may run alongside it.
 """
 
 from __future__ import annotations

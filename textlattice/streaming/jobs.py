@@ -1,32 +1,28 @@
 """Structured Streaming versions of the counting, search and index jobs.
 
-Count tables and the index are kept as a :class:`VersionedTable` bucketed
-by their key.  Every micro-batch is aggregated on its own (combined
-map-side) and upserted with ``foreachBatch``: the stored rows are joined
-where they lie and only the batch is shuffled.  The version written is the
-micro-batch id, so a batch that is re-run after a restart from the
-checkpoint rebuilds the same version instead of counting its rows twice.
-Line search is stateless and appends to a file sink, whose commit log gives
-exactly-once output.  The response-window job keeps Spark's own streaming
-state (de-duplication and windowed counts) under an event-time watermark.
+Every micro-batch is aggregated on its own (combined map-side) and stored
+under its id in a :class:`BatchStore`; reading the store combines the batches.
+A batch's work depends on its own rows, not on what was stored before, and a
+batch that is run again after a restart is stored once.  Line search is
+stateless and appends to a file sink, whose commit log gives exactly-once
+output.  The response-window job keeps Spark's own streaming state
+(de-duplication and windowed counts) under an event-time watermark.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ..functions.responses import accepted
 from ..operators.counts import citation_count, trigram_count, word_count
-from ..operators.merge import merge_counts, merge_postings, replace_rows, upsert
-from ..operators.postings import inverted_index
-from ..operators.ranking import top_counts
+from ..operators.postings import merge_blocks, posting_blocks
 from ..operators.responses import LOG_COLUMNS
 from ..operators.search import grep_lines
-from ..sources.versioned import VersionedTable
+from ..sources.batches import BatchStore
 
 
 def _start(stream: DataFrame, checkpoint: str, handler: Callable[[DataFrame, int], None],
@@ -37,60 +33,69 @@ def _start(stream: DataFrame, checkpoint: str, handler: Callable[[DataFrame, int
     return writer.start()
 
 
-def upsert_stream(stream: DataFrame, table_path: str, checkpoint: str,
-                  aggregate: Callable[[DataFrame], DataFrame],
-                  merge: Callable[[DataFrame, DataFrame], DataFrame],
-                  available_now: bool = True,
-                  after: Callable[[VersionedTable, int], None] | None = None,
-                  key: str | None = None) -> StreamingQuery:
-    """Aggregate each micro-batch and upsert it into a stored table bucketed by ``key``."""
-    spark = stream.sparkSession
-    table = VersionedTable(spark, table_path, key=key)
+def _added_up(key: str) -> Callable[[DataFrame], DataFrame]:
+    return lambda counts: counts.groupBy(key).agg(F.sum("cnt").alias("cnt"))
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        upsert(table, aggregate(batch), merge, version=batch_id)
-        if after is not None:
-            after(table, batch_id)
 
-    return _start(stream, checkpoint, handle, available_now)
+def word_counts_store(spark: SparkSession, path: str) -> BatchStore:
+    """``(word, cnt)`` for all records seen so far."""
+    return BatchStore(spark, path, "word string, cnt bigint", _added_up("word"))
+
+
+def trigram_counts_store(spark: SparkSession, path: str) -> BatchStore:
+    """``(trigram, cnt)`` for all records seen so far."""
+    return BatchStore(spark, path, "trigram string, cnt bigint", _added_up("trigram"))
+
+
+def citation_counts_store(spark: SparkSession, path: str) -> BatchStore:
+    """``(cited, cnt)`` for all links seen so far."""
+    return BatchStore(spark, path, "cited bigint, cnt bigint", _added_up("cited"))
+
+
+def postings_store(spark: SparkSession, path: str) -> BatchStore:
+    """The inverted index of all records seen so far, in blocks."""
+    return BatchStore(spark, path, "term string, id_range bigint, doc_ids array<bigint>", merge_blocks)
+
+
+def windows_store(spark: SparkSession, path: str) -> BatchStore:
+    """``(window_start, batch, accepted, rejected)``: the latest counts of each window."""
+    latest = F.max(F.struct("batch", "accepted", "rejected")).alias("latest")
+    return BatchStore(spark, path, "window_start timestamp, batch bigint, accepted bigint, rejected bigint",
+                      lambda rows: rows.groupBy("window_start").agg(latest).select("window_start", "latest.*"))
+
+
+def running_aggregate(stream: DataFrame, store: BatchStore, checkpoint: str,
+                      aggregate: Callable[[DataFrame], DataFrame], available_now: bool = True) -> StreamingQuery:
+    """Store ``aggregate`` of every micro-batch."""
+    return _start(stream, checkpoint, lambda rows, batch: store.add(aggregate(rows), batch), available_now)
 
 
 def running_word_count(articles: DataFrame, table_path: str, checkpoint: str,
                        available_now: bool = True) -> StreamingQuery:
-    """Keep ``(word, cnt)`` for all records seen so far."""
-    return upsert_stream(articles, table_path, checkpoint, word_count,
-                         lambda old, new: merge_counts(old, new, "word"), available_now, key="word")
+    """Keep the counts that ``word_counts_store`` reads."""
+    store = word_counts_store(articles.sparkSession, table_path)
+    return running_aggregate(articles, store, checkpoint, word_count, available_now)
 
 
 def running_trigram_count(articles: DataFrame, table_path: str, checkpoint: str,
                           available_now: bool = True) -> StreamingQuery:
-    """Keep ``(trigram, cnt)`` for all records seen so far."""
-    return upsert_stream(articles, table_path, checkpoint, trigram_count,
-                         lambda old, new: merge_counts(old, new, "trigram"), available_now,
-                         key="trigram")
+    """Keep the counts that ``trigram_counts_store`` reads."""
+    store = trigram_counts_store(articles.sparkSession, table_path)
+    return running_aggregate(articles, store, checkpoint, trigram_count, available_now)
 
 
 def running_citation_count(links: DataFrame, table_path: str, checkpoint: str,
-                           available_now: bool = True, top_path: str | None = None,
-                           n: int = 10) -> StreamingQuery:
-    """Keep ``(cited, cnt)``; with ``top_path`` also the current top ``n``."""
-    after = None
-    if top_path is not None:
-        top_table = VersionedTable(links.sparkSession, top_path)
-
-        def after(table: VersionedTable, batch_id: int) -> None:
-            top_table.commit(top_counts(table.read(batch_id), n, "cited"), batch_id)
-
-    return upsert_stream(links, table_path, checkpoint, citation_count,
-                         lambda old, new: merge_counts(old, new, "cited"), available_now, after,
-                         key="cited")
+                           available_now: bool = True) -> StreamingQuery:
+    """Keep the counts that ``citation_counts_store`` reads."""
+    store = citation_counts_store(links.sparkSession, table_path)
+    return running_aggregate(links, store, checkpoint, citation_count, available_now)
 
 
 def running_inverted_index(articles: DataFrame, table_path: str, checkpoint: str,
                            available_now: bool = True) -> StreamingQuery:
-    """Keep ``(term, doc_ids)``; each batch's postings are merged into it."""
-    return upsert_stream(articles, table_path, checkpoint, inverted_index,
-                         merge_postings, available_now, key="term")
+    """Keep the index that ``postings_store`` reads."""
+    store = postings_store(articles.sparkSession, table_path)
+    return running_aggregate(articles, store, checkpoint, posting_blocks, available_now)
 
 
 def matching_lines_stream(articles: DataFrame, needle: str, out_path: str, checkpoint: str,
@@ -110,10 +115,9 @@ def response_windows_stream(log: DataFrame, table_path: str, checkpoint: str,
     Exact repeats are dropped with streaming de-duplication; the watermark
     (``lateness`` behind the newest event time seen) bounds the state kept
     for both de-duplication and windows, and rows up to that late still
-    count.  Updated windows are upserted into the stored table each batch.
+    count.  Each batch stores the windows it updated, for ``windows_store``.
     """
-    spark = log.sparkSession
-    table = VersionedTable(spark, table_path, key="window_start")
+    store = windows_store(log.sparkSession, table_path)
     # The outcome is decided per row first; de-duplication then keys on a
     # digest of the body, so the state holds 64 characters per body.
     dedup_keys = [c if c != "body" else "_body" for c in LOG_COLUMNS]
@@ -126,16 +130,7 @@ def response_windows_stream(log: DataFrame, table_path: str, checkpoint: str,
                     F.count_if(~F.col("accepted")).alias("rejected"))
                .select(F.col("w.start").alias("window_start"), "accepted", "rejected"))
 
-    def merge(stored: DataFrame, batch: DataFrame) -> DataFrame:
-        return replace_rows(stored, batch, "window_start")
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        upsert(table, batch, merge, version=batch_id)
+    def handle(rows: DataFrame, batch: int) -> None:
+        store.add(rows.select("window_start", F.lit(batch).cast("bigint").alias("batch"), "accepted", "rejected"), batch)
 
     return _start(windows, checkpoint, handle, available_now, output_mode="update")
-
-
-def final_table(spark, table_path: str, empty_schema: str) -> DataFrame:
-    """The stored table's current version, or an empty table before any batch."""
-    current = VersionedTable(spark, table_path).read()
-    return current if current is not None else spark.createDataFrame([], empty_schema)
