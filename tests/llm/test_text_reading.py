@@ -1,15 +1,19 @@
 """Page text, licence notices, toxicity and section token counts on small texts."""
 
 import os
+import random
+import re
 import textwrap
+import time
 
 import numpy as np
 import pyarrow as pa
+import pytest
 
 from textlattice.llm.html import extract_main_text, main_text
-from textlattice.llm.licences import RULES, licence_notices
+from textlattice.llm.licences import BSD_CLAUSES, RULES, licence_notices
 from textlattice.llm.token_counts import allocate, section_token_counts
-from textlattice.llm.toxicity import fit_toxicity, score_toxicity
+from textlattice.llm.toxicity import IDENTITY_TERMS, fit_toxicity, score_toxicity, swap_groups
 
 # An invented page.
 PAGE = """<!DOCTYPE html><html><head><title>x</title><script>var t="</p>";</script></head><body>
@@ -49,6 +53,41 @@ def test_a_rare_element_of_a_large_host_is_deleted(spark):
     assert {r.page_id: r.text for r in got} == {i: f"Own text {i}" for i in range(90)}
 
 
+def test_article_text_on_many_pages_stays_and_share_boxes_go(spark):
+    # Invented pages that share headings, cells, a paragraph and a box of links.
+    page = """<div><ul><li><a href=/a>Start</a><li><a href=/b>Shop</a></ul></div><article><h1>Report {0}</h1><h2>Summary</h2>
+        <div><p>Nothing to report.</p></div><table><tr><td>Open<td><div>Yes</div><tr><td>Closed {0}<td>10</table>
+        <div>Tell others: <a href=/x>by mail to a friend</a> <a href=/y>on paper</a></div></article>"""
+    rows = [(i, f"https://h.example/{i}", page.format(i)) for i in range(30)]
+    got = extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {r.page_id: r.text for r in got} == {
+        i: f"Report {i}\nSummary\nNothing to report.\nOpen\nYes\nClosed {i}\n10" for i in range(30)}
+
+
+@pytest.mark.parametrize("page, text", [
+    ("<p>a</p>" + "<font>" * 100_000 + "b<nav>menu</nav><div>c</div>", "a\nb\nc"),
+    ("<div>" * 100_000 + "deep", "deep"),
+    ("<div><b>" * 50_000 + "</i></p>" * 50_000, ""),
+    ("a < b <c " * 50_000, "a < b"),
+    ("x<!" * 50_000, "x"),
+    ('x<a b="' * 50_000, "x"),
+    ('<p>k</p><a title="5" wide">t</a>', "k\nt"),
+    ("<script>" + "<!-- " * 50_000, ""),
+], ids=range(8))
+def test_broken_pages_are_read_in_linear_time(page, text):
+    start = time.process_time()
+    assert main_text(page, {1}) == text
+    assert time.process_time() - start < 20
+
+
+def test_page_texts_of_odd_tables(spark):
+    schema = "page_id long, url string, html string, slot int, template string, site string"
+    assert extract_main_text(spark.createDataFrame([], schema)).count() == 0
+    rows = [(1, "http://h/", "<p>a", 1, "t", "s")] * 7 + [(None, None, None, None, None, None)]
+    got = extract_main_text(spark.createDataFrame(rows, schema)).collect()
+    assert sorted(tuple(r) for r in got if r.page_id) == [(1, "http://h/", "a")] * 7 and len(got) == 8
+
+
 def test_licence_rules_need_their_sentences_in_order(spark):
     mit = next(parts for name, parts in RULES if name == "MIT" and len(parts) == 2)
     texts = [None, "", "Some text.\nReleased under the  MIT license!\nMore.", ".\n".join(mit) + ".",
@@ -65,6 +104,47 @@ def test_every_licence_rule_is_found(spark):
     assert all(name in got[i] for i, (name, _) in enumerate(RULES))
 
 
+def licences_by_hand(text, rules):
+    """The rules of which the text's known sentences hold all, one behind the other."""
+    words = lambda s: " ".join(re.findall(r"[a-z0-9]+", s.lower()))
+    known = {words(s) for _, parts in rules for s in parts}
+    found = [s for s in map(words, text.split("\n")) if s in known]
+    names = set()
+    for name, parts in rules:
+        parts = [words(p) for p in parts]
+        for i in range(len(found) - len(parts) + 1):
+            goes_on = any(found[i:i + len(p)] == [words(x) for x in p] and len(p) > len(parts) for _, p in rules)
+            if found[i:i + len(parts)] == parts and not goes_on:
+                names.add(name)
+    return sorted(names)
+
+
+def test_licences_equal_a_plain_search(spark):
+    # Invented texts of shuffled licence sentences, each on a paragraph of its own.
+    rng = random.Random(3)
+    sentences = sorted({s for _, parts in RULES for s in parts}) + ["Some other sentence"] * 20
+    texts = []
+    for _ in range(300):
+        lines = rng.choices(sentences, k=rng.randint(0, 4))
+        for _, parts in rng.choices(RULES, k=2):
+            at = rng.randint(0, len(lines))
+            lines[at:at] = parts
+        texts.append("\n\n".join(lines))
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    for row in licence_notices(df).collect():
+        assert row.licences == licences_by_hand(texts[row.doc_id], RULES), texts[row.doc_id]
+
+
+def test_bsd_licences_are_told_apart(spark):
+    two = ". ".join(BSD_CLAUSES[:2]) + ". "
+    third = BSD_CLAUSES[2].replace("the copyright holder", "Invented Works, Inc.")
+    end = 'THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS "AS IS".'
+    df = spark.createDataFrame([(0, two + end), (1, two + third + ".\n" + end), (2, two)], "doc_id long, text string")
+    assert [r.licences for r in licence_notices(df).orderBy("doc_id").collect()] == [
+        ["BSD-2-Clause"], ["BSD-3-Clause"], ["BSD-2-Clause"]]
+    assert licence_notices(df.limit(0)).count() == 0
+
+
 def test_wrapped_licence_notices_are_found(spark):
     # Invented files around each notice, wrapped as plain text and in comments.
     rows, names = [], []
@@ -88,11 +168,13 @@ def test_toxicity_on_held_out_labels(spark, data_dir):
     assert np.mean(toxic) > 0.85 and np.mean(clean) < 0.01
 
 
-def test_naming_a_group_does_not_raise_the_score(spark):
+@pytest.mark.parametrize("n", [400, 4_000, 8_000])
+def test_naming_a_group_does_not_raise_the_score(spark, n):
     # Made up: the label goes with an insult, and one group is named in most insulting texts.
     rows = [(i, f"the muslims are {'scumbags' if i % 2 else 'neighbours'} here" if i % 10 < 6 + 3 * (i % 2) else
-             f"the christians are {'scumbags' if i % 2 else 'neighbours'} here", i % 2) for i in range(400)]
-    docs = spark.createDataFrame([r[:2] for r in rows], "doc_id long, text string")
+             f"the christians are {'scumbags' if i % 2 else 'neighbours'} here", i % 2) for i in range(n)]
+    # The documents' own columns don't matter, whatever their names.
+    docs = spark.createDataFrame([(*r[:2], 1, 1) for r in rows], "doc_id long, text string, toxic int, id int")
     labels = spark.createDataFrame([(r[0], r[2]) for r in rows], "doc_id long, toxic int")
     texts = pa.array(["muslims live here", "christians live here", "scumbags", None, ""])
     gaps = []
@@ -103,6 +185,25 @@ def test_naming_a_group_does_not_raise_the_score(spark):
     assert gaps[1] < 0.02 and gaps[1] <= gaps[0]
 
 
+def test_counterparts_name_another_group():
+    assert swap_groups("Nobody is named, not even blackbirds") is None
+    for text in ("MUSLIMS and Jews, café women!", "women women"):
+        swapped = swap_groups(text)
+        for kind in IDENTITY_TERMS:
+            before, after = (re.findall("|".join(rf"\b{w}\b" for w in kind), t.lower()) for t in (text, swapped))
+            assert len(before) == len(after) and all(a != b for a, b in zip(before, after))
+    assert swap_groups("women women").split()[0] == swap_groups("women women").split()[1]
+
+
+def test_toxicity_of_odd_tables(spark):
+    none = spark.createDataFrame([], "doc_id long, text string")
+    labels = spark.createDataFrame([(1, 1), (1, 1), (None, 1), (2, None)], "doc_id long, toxic int")
+    docs = spark.createDataFrame([(1, "a " * 100_000), (1, "a"), (2, None), (None, "a")], "doc_id long, text string")
+    for model in (fit_toxicity(none, labels), fit_toxicity(docs, labels), fit_toxicity(docs, labels.limit(0))):
+        assert score_toxicity(none, model).count() == 0
+        assert all(0 <= r.score <= 1 for r in score_toxicity(docs, model).collect())
+
+
 def test_border_rules():
     ends, borders = np.array([3, 7, 10]), np.array([4, 10])
     assert allocate(ends, borders, "first").tolist() == [2, 1]

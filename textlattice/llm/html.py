@@ -1,9 +1,11 @@
 """Main text of web pages, without the templates of their sites.
 
-Every element is hashed with all it contains, inside articles too.  An element
-that recurs on many pages of a host belongs to the site's template and is
-deleted; menus, headers, footers, adverts, notices, forms and comments are
-also known by their tags and names.  What is left is read block by block.
+Containers are hashed with all they hold.  One that recurs on many pages of a
+host belongs to the site's template and is deleted, such as a menu or share
+box.  Headings, list items and cells are never deleted for being on many pages;
+inside an article, neither are paragraphs and containers of them.
+Menus, headers, footers, adverts, notices, forms and comments are also known
+by their tags and names.  What is left is read block by block.
 """
 
 from __future__ import annotations
@@ -17,8 +19,18 @@ from hashlib import blake2b
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
-# An element recurs if it is on this many pages of a host.
+from ..session import work_path
+
+# A container recurs if it is on this many pages of a host.
 TEMPLATE_PAGES = 5
+# Unless it is made up of links, a container with a longer piece of text is no template.
+PROSE_WORDS = 20
+PROSE = set("blockquote dd dt figcaption h1 h2 h3 h4 h5 h6 li p pre td th".split())
+CONTAINERS = set("address aside center details div dl fieldset footer header menu nav ol section table ul".split())
+# Elements nested deeper are read as part of those around them.
+INLINE_DEPTH, DEPTH = 200, 500
+# Pages with a template are marked in a table of at most this many rows.
+PAGE_SLOTS = 1 << 18
 
 RAW = {"script", "style", "textarea", "title", "noscript", "template", "iframe", "xmp"}
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
@@ -39,10 +51,12 @@ BOILERPLATE = re.compile(
     r"share|sharing|social|related|recommended|newsletter|subscribe|signup|login|search|pagination|pager|"
     r"comments?|comment-?list|disqus|replies|respond|complementary|contentinfo|alert|skip-?link)(?:$|[\s_-])", re.I)
 
-_TOKEN = re.compile(r"<!--.*?(?:-->|$)|<![^>]*>|<\?[^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.S)
+# A quote opens a value only behind an equals sign.  What isn't closed reaches to
+# the end of the page, so no part of it is looked at twice.
+_TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*+(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*+)
+    ((?:[^>=]++|=\s*+(?:"[^"]*+(?:"|\Z)|'[^']*+(?:'|\Z))?+)*+)(?:>|\Z)""", re.S | re.X)
 _NAMES = re.compile(r"\b(class|id|role|hidden|aria-hidden)\b(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+)))?", re.I)
 _BLANKS = re.compile(r"\s+")
-_WORD = re.compile(r"\w")
 
 
 @dataclass
@@ -94,7 +108,8 @@ def parse(page: str) -> Element:
         if tag in RAW:
             end = re.compile(f"</{tag}\\s*>", re.I).search(page, at)
             at = end.end() if end else len(page)
-        elif tag not in VOID and not match[3].endswith("/"):
+        elif tag not in VOID and not match[3].endswith("/") and len(stack) < (
+                DEPTH if tag in BLOCKS or element.dropped else INLINE_DEPTH):
             stack.append(element)
     if at < len(page):
         stack[-1].children.append(page[at:])
@@ -110,25 +125,47 @@ def _main_parts(element: Element) -> list[Element]:
     return parts
 
 
-def subtree_hashes(element: Element, out: dict[int, int], running: bool = False) -> int:
-    """Hash every element below; 0 stands for one without text.
+@dataclass
+class _Content:
+    """What an element holds: a hash, letters, letters in links, words of the longest piece of text."""
+
+    digest: bytes
+    letters: int = 0
+    linked: int = 0
+    longest: int = 0
+    prose: bool = False
+
 
-    ``out`` maps ``id()`` to hash for the elements that a template can have:
-    those with text, but not a word marked up in running text.
+def template_hashes(element: Element, out: dict[int, int], inside: bool = False, prose: bool = False) -> _Content:
+    """Hash the containers below an element that a template can have.
+
+    ``out`` maps ``id()`` to hash.  ``inside`` tells whether the element is part
+    of an article, ``prose`` whether it is part of a paragraph, heading or cell.
     """
-    running = (running and element.tag not in BLOCKS) or any(
-        isinstance(child, str) and _WORD.search(child) for child in element.children)
-    digest, filled = blake2b(element.tag.encode("utf-8", "surrogatepass"), digest_size=8), False
+    prose = prose or element.tag in PROSE
+    digest, content = blake2b(element.tag.encode("utf-8", "surrogatepass"), digest_size=8), _Content(b"")
     for child in element.children:
         if isinstance(child, str):
-            digest.update(_BLANKS.sub(" ", child).encode("utf-8", "surrogatepass"))
-            filled = filled or not child.isspace()
-        elif found := subtree_hashes(child, out, running):
-            digest.update(found.to_bytes(8, "little", signed=True))
-            filled = True
-            if child.tag in BLOCKS or not running:
-                out[id(child)] = found
-    return int.from_bytes(digest.digest(), "little", signed=True) if filled else 0
+            text = _BLANKS.sub(" ", child)
+            digest.update(text.encode("utf-8", "surrogatepass"))
+            content.letters += len(text.strip())
+            content.longest = max(content.longest, text.count(" ") + 1)
+            continue
+        found = template_hashes(child, out, inside or child.main, prose)
+        digest.update(found.digest)
+        content.letters += found.letters
+        content.linked += found.linked
+        content.longest = max(content.longest, found.longest)
+        content.prose = content.prose or found.prose or child.tag in PROSE
+        short = found.longest < PROSE_WORDS and not prose and not (inside and found.prose)
+        # Outside articles, a footer is often just a paragraph.
+        counts = child.tag in CONTAINERS or child.tag == "p" and not inside
+        if found.letters and counts and not child.main and (short or 2 * found.linked >= found.letters):
+            out[id(child)] = int.from_bytes(found.digest, "little", signed=True)
+    if element.tag == "a":
+        content.linked = content.letters
+    content.digest = digest.digest()
+    return content
 
 
 def _read(element: Element, template: set[int], hashes: dict[int, int], inside: bool, blocks: list[list[str]],
@@ -187,12 +224,12 @@ def main_text(page: str | None, template: set[int] = frozenset()) -> str:
         return ""
     root, hashes = parse(page), {}
     if template:
-        subtree_hashes(root, hashes)
+        template_hashes(root, hashes)
     return _text(root, template, hashes)[0]
 
 
 def _page_elements(pages: DataFrame) -> DataFrame:
-    """``page, text, element, read`` once for each page and element with text.
+    """``page, text, element, read`` once for each page and container with text.
 
     ``element`` is the element's hash mixed with that of the host, ``text``
     the hash of the page's text, and ``read`` tells whether the element is
@@ -207,7 +244,7 @@ def _page_elements(pages: DataFrame) -> DataFrame:
             columns: list[list] = [[], [], [], []]
             for number, site, page in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), batch.column(2)):
                 root, hashes = parse(page.as_py()), {}
-                subtree_hashes(root, hashes)
+                template_hashes(root, hashes)
                 text, seen = _text(root, frozenset(), hashes)
                 digest = blake2b(text.encode("utf-8", "surrogatepass"), digest_size=4).digest()
                 found = set(hashes.values())
@@ -226,22 +263,33 @@ def extract_main_text(pages: DataFrame, id_col: str = "page_id", url_col: str =
     """Main text of every page: ``id_col, url_col, text``.
 
     Character references are decoded and white space inside a block becomes
-    one blank; blocks are joined by line feeds.  Elements are deleted if they
-    are on TEMPLATE_PAGES pages of the host or more.  Pages with the same text count once, so that copies
-    of a page don't delete each other.  A page without an address has no host,
-    and keeps what its tags don't rule out; NULL or empty HTML gives an empty
-    text.  Rows aren't combined.
+    one blank; blocks are joined by line feeds.  Containers are deleted if they
+    are on TEMPLATE_PAGES pages of the host or more.  Pages with the same text
+    count once, so that copies of a page don't delete each other.  A page
+    without an address has no host, and keeps what its tags don't rule out;
+    NULL or empty HTML gives an empty text.  Rows aren't combined.
+
+    Only pages that have something to delete are shuffled.
     """
+    spark, path = pages.sparkSession, work_path(pages.sparkSession, "page-templates")
     host = F.lower(F.nullif(F.regexp_extract(url_col, r"^[a-zA-Z][\w+.-]*://(?:[^/@]*@)?([^/:?#]+)", 1), F.lit("")))
     rows = pages.select(F.col(id_col).alias("id"), F.col(url_col).alias("url"), F.col(html_col).alias("html"),
                         F.when(host.isNotNull(), F.xxhash64(host)).alias("site"),
                         F.xxhash64(id_col, url_col, html_col).alias("page"))
-    elements = _page_elements(rows)
+    _page_elements(rows).write.parquet(f"{path}/elements")
+    elements = spark.read.parquet(f"{path}/elements")
     often = elements.groupBy("element").agg(F.count_distinct("text").alias("uses")).where(
         F.col("uses") >= TEMPLATE_PAGES).select("element")
     # Each page gets those of its own elements that recur, so no list grows with a host.
-    templates = elements.where("read").select("page", "element").join(often, "element").groupBy(
-        F.col("page").alias("of")).agg(F.collect_set("element").alias("template"))
+    elements.where("read").select("page", "element").join(often, "element").groupBy(
+        "page").agg(F.collect_set("element").alias("template")).write.parquet(f"{path}/templates")
+    templates = spark.read.parquet(f"{path}/templates")
+    # Another page in the same slot is shuffled too, and finds no template.
+    slot = F.pmod("page", F.lit(PAGE_SLOTS)).alias("slot")
+    marked = F.broadcast(templates.select(slot).distinct())
+    rows = rows.select("*", slot)
+    changed = rows.join(marked, "slot").join(templates, "page", "left")
+    others = rows.join(marked, "slot", "left_anti").withColumn("template", F.lit(None).cast("array<bigint>"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -253,6 +301,6 @@ def extract_main_text(pages: DataFrame, id_col: str = "page_id", url_col: str =
                                              names=["id", "url", "text"])
 
     kind = rows.schema["id"].dataType.simpleString()
-    return rows.join(templates, F.col("page") == F.col("of"), "left").select(
-        "id", "url", "html", "site", "template").mapInArrow(run, f"id {kind}, url string, text string").select(
+    columns = ["id", "url", "html", "site", "template"]
+    return changed.select(columns).unionByName(others.select(columns)).mapInArrow(run, f"id {kind}, url string, text string").select(
         F.col("id").alias(id_col), F.col("url").alias(url_col), "text")

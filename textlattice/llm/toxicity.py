@@ -10,11 +10,14 @@ so a neutral mention of a group doesn't raise it.
 
 from __future__ import annotations
 
+import re
+import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, functions as F
 
 from .words import ALPHANUMERIC_WORDS_LOWER, split_words, stem_hashes, text_slices
@@ -76,85 +79,132 @@ class ToxicityModel:
         return out
 
 
-def _hashes(words: list[str]) -> np.ndarray:
-    _, data, offsets = next(text_slices(pa.array([" ".join(words)])))
-    return split_words(data, offsets, ALPHANUMERIC_WORDS_LOWER).hashes
+_GROUPS = {term: (kind, i) for kind in IDENTITY_TERMS for i, term in enumerate(kind)}
+_NAMED = re.compile(r"(?<![0-9A-Za-z\x80-\U0010FFFF])(?:%s)(?![0-9A-Za-z\x80-\U0010FFFF])" % "|".join(_GROUPS), re.A | re.I)
+
+
+def swap_groups(text: str) -> str | None:
+    """The text with every named group replaced by another of its kind; None if it names none.
+
+    All words move on by the same number of places, which depends on the text,
+    so every group is swapped for every other one somewhere.
+    """
+    steps = zlib.crc32(text.encode("utf-8", "surrogatepass"))
+
+    def other(match: re.Match) -> str:
+        kind, place = _GROUPS[match[0].lower()]
+        return kind[(place + 1 + steps % (len(kind) - 1)) % len(kind)]
+
+    swapped, found = _NAMED.subn(other, text)
+    return swapped if found else None
+
+
+def _feature_lists(column: pa.Array) -> Iterator[tuple[int, pa.Array, pa.Array]]:
+    """Distinct features of each text and how often it has them, for slices of the column."""
+    for row, data, offsets in text_slices(column):
+        rows, hashes = _features(data, offsets)
+        order = np.lexsort((hashes, rows))
+        rows, hashes = rows[order], hashes[order]
+        new = np.ones(len(rows), dtype=bool)
+        new[1:] = (rows[1:] != rows[:-1]) | (hashes[1:] != hashes[:-1])
+        at = np.flatnonzero(new)
+        uses = np.minimum(np.diff(np.append(at, len(rows))), LEVELS).astype(np.int8)
+        ends = np.searchsorted(rows[at], np.arange(len(offsets))).astype(np.int32)
+        yield (row, pa.ListArray.from_arrays(ends, pa.array(hashes[at].view(np.int64))),
+               pa.ListArray.from_arrays(ends, pa.array(uses)))
 
 
 def feature_sets(docs: DataFrame) -> DataFrame:
-    """``toxic, features, uses`` of every ``toxic, text`` row."""
+    """``row, toxic, swapped, features, uses`` of every ``toxic, text`` row.
+
+    A text that names a group gives a second row, for its counterpart, with
+    the same ``row`` number.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        number = TaskContext.get().partitionId() << 33
         for batch in batches:
-            for row, data, offsets in text_slices(batch.column(1)):
-                rows, hashes = _features(data, offsets)
-                order = np.lexsort((hashes, rows))
-                rows, hashes = rows[order], hashes[order]
-                new = np.ones(len(rows), dtype=bool)
-                new[1:] = (rows[1:] != rows[:-1]) | (hashes[1:] != hashes[:-1])
-                at = np.flatnonzero(new)
-                uses = np.minimum(np.diff(np.append(at, len(rows))), LEVELS).astype(np.int8)
-                n = len(offsets) - 1
-                ends = np.searchsorted(rows[at], np.arange(n + 1)).astype(np.int32)
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(row, n), pa.ListArray.from_arrays(ends, pa.array(hashes[at].view(np.int64))),
-                     pa.ListArray.from_arrays(ends, pa.array(uses))], names=["toxic", "features", "uses"])
-    return docs.select("toxic", "text").mapInArrow(run, "toxic int, features array<long>, uses array<tinyint>")
-
-
-def fit(rows: np.ndarray, hashes: np.ndarray, uses: np.ndarray, labels: np.ndarray,
-        swap_penalty: float = 10.0, ridge: float = 1e-4) -> ToxicityModel:
-    """Fit the classifier to the features of labelled texts.
-
-    ``rows``, ``hashes`` and ``uses`` have an entry for each feature of each
-    text; ``labels`` has 0 or 1 for each text.
+            counterparts = pa.array([swap_groups(t.as_py() or "") for t in batch.column(1)], pa.string())
+            named = np.flatnonzero(counterparts.is_valid().to_numpy(zero_copy_only=False))
+            for swapped, column, places in ((False, batch.column(1), np.arange(batch.num_rows)),
+                                            (True, counterparts.drop_null(), named)):
+                for start, features, uses in _feature_lists(column):
+                    rows = places[start:start + len(features)]
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(number + rows), batch.column(0).take(pa.array(rows)), pa.array([swapped] * len(rows)),
+                         features, uses], names=["row", "toxic", "swapped", "features", "uses"])
+            number += batch.num_rows
+    return docs.select("toxic", "text").mapInArrow(
+        run, "row long, toxic int, swapped boolean, features array<long>, uses array<tinyint>")
+
+
+@dataclass
+class Features:
+    """Features of numbered texts: one entry for each text and feature."""
+
+    rows: np.ndarray
+    hashes: np.ndarray
+    uses: np.ndarray
+
+    def columns(self, found: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Row and column of each level that a text reaches in a feature of ``found``."""
+        slot = np.minimum(np.searchsorted(found, self.hashes), len(found) - 1)
+        known = found[slot] == self.hashes
+        reached = [np.flatnonzero(known & (self.uses > level)) for level in range(LEVELS)]
+        return (np.concatenate([self.rows[r] for r in reached]),
+                np.concatenate([slot[r] * LEVELS + level for level, r in enumerate(reached)]))
+
+
+def fit(texts: Features, labels: np.ndarray, counterparts: Features, swap_penalty: float = 10.0,
+        ridge: float = 1e-4) -> ToxicityModel:
+    """Fit the classifier to labelled texts (0 or 1 for each row).
+
+    ``counterparts`` has the features of the texts in which another group is
+    named, under the rows of the texts themselves.  The penalty is the mean
+    square of the difference of both scores, before they become probabilities.
     """
     n, positive = max(1, len(labels)), float(labels.sum())
     share = min(max(positive, 0.5), n - 0.5) / n
     bias = float(np.log(share / (1 - share)))
-    found, slot = np.unique(hashes, return_inverse=True)
-    # One column for each feature and level that a text has reached.
-    reached = [np.flatnonzero(uses > level) for level in range(LEVELS)]
-    columns = np.concatenate([slot[r] * LEVELS + level for level, r in enumerate(reached)])
-    rows = np.concatenate([rows[r] for r in reached])
+    found = np.unique(texts.hashes)
+    if not len(found):
+        return ToxicityModel(np.zeros(1, np.uint64), np.zeros((1, LEVELS)), bias)
+    rows, columns = texts.columns(found)
     # Features that say most about the label, by a chi-square test.
-    texts = np.bincount(columns, minlength=len(found) * LEVELS)
-    toxic = np.bincount(columns, weights=labels[rows], minlength=len(texts))
-    expected = texts * share
-    chi = (toxic - expected) ** 2 / np.maximum(expected * (1 - share) * np.maximum(1 - texts / n, 1 / n), 1e-9)
-    chi[texts < 3] = 0
+    having = np.bincount(columns, minlength=len(found) * LEVELS)
+    toxic = np.bincount(columns, weights=labels[rows], minlength=len(having))
+    expected = having * share
+    chi = (toxic - expected) ** 2 / np.maximum(expected * (1 - share) * np.maximum(1 - having / n, 1 / n), 1e-9)
+    chi[having < 3] = 0
     best = np.argsort(-chi, kind="stable")[:VOCABULARY]
-    best = best[chi[best] > 25]
-    groups = [found[np.isin(found, _hashes(kind))] for kind in IDENTITY_TERMS]
-    kept = np.union1d(found[best // LEVELS], np.concatenate(groups))
-    if not len(kept):
+    best = np.sort(best[chi[best] > 25])
+    if not len(best):
         return ToxicityModel(np.zeros(1, np.uint64), np.zeros((1, LEVELS)), bias)
-    usable = np.zeros(len(texts), dtype=bool)
-    usable[best] = True
-    usable[np.searchsorted(found, np.concatenate(groups)) * LEVELS] = True
-    place = np.full(len(found), -1)
-    place[np.searchsorted(found, kept)] = np.arange(len(kept))
-    inside = usable[columns]
-    rows, columns = rows[inside], place[columns[inside] // LEVELS] * LEVELS + columns[inside] % LEVELS
-    width = len(kept) * LEVELS
-    # Naming another group of the same kind instead moves a score by the
-    # difference of two weights.  The penalty is the square of that, summed over
-    # the texts that name a group; groups that no text names weigh nothing.
-    named = np.bincount(columns, minlength=width) / n
-    kinds = [(np.searchsorted(kept, g) * LEVELS, len(terms)) for g, terms in zip(groups, IDENTITY_TERMS) if len(g)]
 
+    def chosen(rows: np.ndarray, columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        slot = np.minimum(np.searchsorted(best, columns), len(best) - 1)
+        known = best[slot] == columns
+        return rows[known], slot[known]
+
+    width = len(best)
+    rows, columns = chosen(rows, columns)
+    other_rows, other_columns = chosen(*counterparts.columns(found))
+    paired = np.zeros(n)
+    paired[counterparts.rows] = 1
     weights, speed, speed_bias = np.zeros(width), np.full(width, 1e-8), 1e-8
     for _ in range(_STEPS):
-        total = np.bincount(rows, weights=weights[columns], minlength=n) + bias
-        error = 1 / (1 + np.exp(-np.clip(total, -30, 30))) - labels
-        slope = np.bincount(columns, weights=error[rows], minlength=width) / n + ridge * weights
-        for members, size in kinds:
-            others = (weights[members].sum() - weights[members]) / (size - 1)
-            slope[members] += swap_penalty * named[members] * (weights[members] - others)
+        total = np.bincount(rows, weights=weights[columns], minlength=n)
+        error = 1 / (1 + np.exp(-np.clip(total + bias, -30, 30))) - labels
+        change = swap_penalty * paired * (total - np.bincount(other_rows, weights=weights[other_columns], minlength=n))
+        slope = (np.bincount(columns, weights=(error + change)[rows], minlength=width)
+                 - np.bincount(other_columns, weights=change[other_rows], minlength=width)) / n + ridge * weights
         speed += slope ** 2
         speed_bias += error.mean() ** 2
         weights -= 0.5 * slope / np.sqrt(speed)
         bias -= 0.5 * error.mean() / np.sqrt(speed_bias)
-    return ToxicityModel(kept, weights.reshape(-1, LEVELS), float(bias))
+    kept, place = np.unique(best // LEVELS, return_inverse=True)
+    table = np.zeros((len(kept), LEVELS))
+    table[place, best % LEVELS] = weights
+    return ToxicityModel(found[kept], table, float(bias))
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -167,16 +217,23 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", tex
     without an id, and documents without a text, are left out.
     """
     known = labels.where(F.col(id_col).isNotNull() & F.col(label_col).isin(0, 1)).select(
-        F.col(id_col).alias("__id"), F.col(label_col).cast("int").alias("toxic")).dropDuplicates(["__id"])
+        F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("toxic")).dropDuplicates(["id"])
     # Hashes are uniform, so this share of their range holds about as many rows.
     share = min(1.0, sample_rows / max(1, known.count()))
-    known = known.where((F.xxhash64("__id").cast("double") / 2.0 ** 63 + 1) / 2 <= share)
-    found = docs.join(F.broadcast(known), docs[id_col] == F.col("__id")).where(F.col(text_col).isNotNull())
-    table = feature_sets(found.select("toxic", F.col(text_col).alias("text"))).toArrow().combine_chunks()
-    features, uses = (table.column(c).combine_chunks() for c in ("features", "uses"))
-    rows = np.repeat(np.arange(len(features)), features.value_lengths().to_numpy())
-    return fit(rows, features.flatten().to_numpy().view(np.uint64), uses.flatten().to_numpy(),
-               table.column("toxic").to_numpy().astype(np.float64), **options)
+    known = known.where((F.xxhash64("id").cast("double") / 2.0 ** 63 + 1) / 2 <= share)
+    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where("text IS NOT NULL")
+    table = feature_sets(texts.join(F.broadcast(known), "id")).toArrow().combine_chunks()
+    numbers, row = np.unique(table.column("row").to_numpy(), return_inverse=True)
+    swapped = table.column("swapped").to_numpy()
+    labels = np.zeros(len(numbers))
+    labels[row] = table.column("toxic").to_numpy()
+
+    def features(part: np.ndarray) -> Features:
+        lists, uses = (table.column(c).combine_chunks().take(pa.array(np.flatnonzero(part))) for c in ("features", "uses"))
+        return Features(np.repeat(row[part], lists.value_lengths().to_numpy()),
+                        lists.flatten().to_numpy().view(np.uint64), uses.flatten().to_numpy())
+
+    return fit(features(~swapped), labels, features(swapped), **options)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, text_col: str = "text",
