@@ -11,13 +11,13 @@ any store that Spark reads.
 from __future__ import annotations
 
 import os
-import re
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
@@ -30,9 +30,6 @@ _SYMBOLS = 1 << 16
 _SIGNS = ".,!?;:#*$%&|()"
 # Word runs kept with their ids by each Python worker.
 TABLE_SIZE = 1_000_000
-# Python takes these for white space, the tokenizer doesn't.
-_SEPARATORS = re.compile("[\x1c-\x1f]")
-_CHUNK = re.compile("[^ \t\n\r\f\v]+")
 _TEXT_SLICE = 4 << 20
 _TOGETHER = 200
 _PAIR_SLOTS_LOG = 20
@@ -57,56 +54,69 @@ class WordEncoder:
         self.ends_word = np.zeros(self.size, dtype=bool)
         if suffix:
             self.ends_word[[i for token, i in self.model.get_vocab().items() if token.endswith(suffix)]] = True
-        self.table: dict[str, bytes] = {}
         self.table_size = table_size
+        self._forget()
 
-    def _encode_new(self, chunks: set[str]) -> None:
-        """Add chunks to the table; a word and the signs behind it are apart."""
-        table, parts = self.table, {}
-        for chunk in chunks:
-            word = chunk.rstrip(_SIGNS)
-            parts[chunk] = (word, chunk[len(word):]) if word.lower().isalpha() and len(word) < len(chunk) else (chunk,)
-        new = {p for both in parts.values() for p in both if p not in table}
-        words = [p for p in new if p.isascii() and p.isalpha()] if self.ends_word.any() else []
-        self._encode_words(words)
-        rest = list(new.difference(words))
-        for part, ids in zip(rest, self.model.encode_batch_fast(rest, add_special_tokens=False)):
-            table[part] = np.array(ids.ids, dtype=np.uint16).tobytes()
-        for chunk, both in parts.items():
-            if len(both) == 2:
-                table[chunk] = table[both[0]] + table[both[1]]
-
-    def _encode_words(self, words: list[str]) -> None:
-        """Add words of plain letters, many encoded as one text.
-
-        Each is one word to the tokenizer too, so it reaches up to an id that
-        ends a word.
+    def _forget(self) -> None:
+        # The number of each known run, and where its ids lie.
+        self.table: dict[str, int] = {}
+        self.ids, self.starts, self.sizes = np.zeros(0, np.uint16), np.zeros(0, np.int64), np.zeros(0, np.int64)
+
+    def _encode_runs(self, runs: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """All ids of the runs, each encoded by itself, and how many each has."""
+        found = [e.ids for e in self.model.encode_batch_fast(runs, add_special_tokens=False)]
+        return np.fromiter(chain.from_iterable(found), np.uint16), np.fromiter(map(len, found), np.int64, len(found))
+
+    def _encode_words(self, runs: list[str], parts: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
+        """The same for runs of known ``parts`` (a word, or a word and signs), many encoded as one text.
+
+        The ids of a part reach up to one that ends a word.  A group in which
+        the tokenizer finds other parts is encoded run by run.
         """
-        groups = [" ".join(words[i:i + _TOGETHER]) for i in range(0, len(words), _TOGETHER)]
-        encoded = self.model.encode_batch_fast(groups, add_special_tokens=False)
-        ids = np.fromiter(chain.from_iterable(e.ids for e in encoded), dtype=np.uint16)
-        ends = (2 * np.flatnonzero(self.ends_word[ids]) + 2).tolist()
-        if len(ends) != len(words):
-            raise ValueError("the tokenizer splits words of plain letters")
-        data, start = ids.tobytes(), 0
-        for word, end in zip(words, ends):
-            self.table[word] = data[start:end]
-            start = end
-
-    def encode(self, texts: list[str]) -> list[np.ndarray]:
+        starts = range(0, len(runs), _TOGETHER)
+        texts = [" ".join(runs[i:i + _TOGETHER]) for i in starts]
+        found = []
+        for i, encoded in zip(starts, self.model.encode_batch_fast(texts, add_special_tokens=False)):
+            ids, last = np.array(encoded.ids, dtype=np.uint16), np.cumsum(parts[i:i + _TOGETHER])
+            ends = np.flatnonzero(self.ends_word[ids]) + 1
+            found.append((ids, np.diff(ends[last - 1], prepend=0)) if len(ends) == last[-1]
+                         else self._encode_runs(runs[i:i + _TOGETHER]))
+        return found
+
+    def _add(self, runs: pa.Array) -> None:
+        """Add new runs to the table."""
+        words = pc.ascii_rtrim(runs, _SIGNS)
+        signs = pc.not_equal(pc.binary_length(words), pc.binary_length(runs)).to_numpy(zero_copy_only=False)
+        plain = pc.utf8_is_alpha(words).to_numpy(zero_copy_only=False) & self.ends_word.any()
+        together, alone = np.flatnonzero(plain), np.flatnonzero(~plain)
+        ids, sizes = zip(*self._encode_words(runs.take(pa.array(together)).to_pylist(), 1 + signs[together]),
+                         self._encode_runs(runs.take(pa.array(alone)).to_pylist()))
+        order, sizes = np.concatenate([together, alone]), np.concatenate(sizes)
+        at = np.empty((2, len(runs)), dtype=np.int64)
+        at[:, order] = len(self.ids) + np.cumsum(sizes) - sizes, sizes
+        self.table.update(zip(runs.to_pylist(), range(len(self.table), len(self.table) + len(runs))))
+        self.ids = np.concatenate([self.ids, *ids])
+        self.starts, self.sizes = np.concatenate([self.starts, at[0]]), np.concatenate([self.sizes, at[1]])
+
+    def encode(self, texts: pa.Array) -> list[np.ndarray]:
         """All ids of each text, as 16-bit numbers."""
-        chunks = []
-        for text in texts:
-            if "<|" not in text and text.isascii():
-                text = text.lower()  # the model does so itself; fewer distinct words
-            chunks.append(_CHUNK.findall(text) if _SEPARATORS.search(text) else text.split())
-        table, known = self.table, set().union(*chunks)
-        new = known - table.keys()
-        if len(table) + len(new) > self.table_size:
-            table.clear()
-            new = known
-        self._encode_new(new)
-        return [np.frombuffer(b"".join(map(table.__getitem__, row)), dtype=np.uint16) for row in chunks]
+        # The model lowers letters itself; done first, it leaves fewer distinct runs.
+        lowered = pc.if_else(pc.match_substring(texts, "<|"), texts, pc.ascii_lower(texts))
+        runs = pc.ascii_split_whitespace(lowered)
+        coded = runs.flatten().dictionary_encode()
+        distinct = coded.dictionary.to_pylist()
+        if len(self.table) + len(distinct) > self.table_size:
+            self._forget()
+        new = np.fromiter((run not in self.table for run in distinct), bool, len(distinct))
+        if new.any():
+            self._add(coded.dictionary.filter(pa.array(new)))
+        number = np.fromiter(map(self.table.__getitem__, distinct), np.int64, len(distinct))[coded.indices.to_numpy()]
+        # From the ids of known runs to those of the texts, by position.
+        starts, sizes = self.starts[number], self.sizes[number]
+        ends = np.cumsum(sizes)
+        ids = self.ids[np.arange(ends[-1] if len(ends) else 0) + np.repeat(starts - ends + sizes, sizes)]
+        last = np.cumsum(runs.value_lengths().to_numpy())
+        return np.split(ids, np.concatenate([[0], ends])[last[:-1]])
 
 
 @lru_cache(maxsize=2)
@@ -220,9 +230,9 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
 
         for batch in batches:
             texts = batch.column(1).fill_null("")
-            for a, b in slices((len(t.as_py()) for t in texts), _TEXT_SLICE):
+            for a, b in slices(pc.binary_length(texts).to_pylist(), _TEXT_SLICE):
                 for row, ids in zip(batch.column(0).slice(a, b - a).to_pylist(),
-                                    encoder.encode(texts.slice(a, b - a).to_pylist())):
+                                    encoder.encode(texts.slice(a, b - a))):
                     parts.append(np.concatenate([ids, end]))
                     rows.append(row)
                     size += len(parts[-1])
