@@ -9,5 +9,5 @@ def test_lookup_equals_a_join_however_skewed(spark, share):
     rows = spark.createDataFrame(rows, "id long, key string")
     table = rows.where("key IS NOT NULL AND key <> 'absent'").groupBy("key").count().selectExpr(
         "key", "count AS uses", "concat(key, '!') AS value")
-    expected = sorted(map(tuple, rows.join(table.drop("uses"), "key").collect()))
+    expected = sorted(map(tuple, rows.join(table.drop("uses"), "key").select("id", "key", "value").collect()))
     assert sorted(map(tuple, lookup(rows, table, "key", "uses", 1002).collect())) == expected

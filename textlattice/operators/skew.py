@@ -12,12 +12,18 @@ def lookup(rows: DataFrame, table: DataFrame, key: str, uses: str, total: int) -
     ``uses`` is a column of ``table``: how many of the ``total`` rows have the
     key.  A key with more than a shuffle partition's share would load one
     task.  There are fewer such keys than shuffle partitions, so their table
-    rows are broadcast and their rows stay where they are; all other keys go
-    through an ordinary join.  ``uses`` is left out of the result.
+    rows are broadcast and their rows are spread over all tasks of the join
+    that serves the other keys.  ``uses`` is left out of the result.
     """
-    share = total / int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    share = F.lit(total / int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     columns = [c for c in table.columns if c not in (key, uses)]
-    hot = table.where(F.col(uses) > share).select(key, *columns)
-    usual = table.where(F.col(uses) <= share).select(key, *columns)
-    return (rows.join(F.broadcast(hot), key)
-            .unionByName(rows.join(F.broadcast(hot.select(key)), key, "left_anti").join(usual, key)))
+    found = F.struct(F.lit(True).alias("_"), *columns)
+    is_hot = F.col(uses) > share
+    hot = table.where(is_hot).select(F.col(key).alias("_hot"), found.alias("_hot_row"))
+    # Always 0, but not a literal: Spark would leave that out of the join's keys.
+    usual = table.where(~is_hot).select(F.col(key).alias("_key"), found.alias("_row"), is_hot.cast("int").alias("_part"))
+    spread = F.when(F.col("_hot").isNull(), 0).otherwise(1 + F.pmod(F.hash(*rows.columns), F.lit(1 << 30)))
+    joined = (rows.join(F.broadcast(hot), F.col(key) == F.col("_hot"), "left").withColumn("_spread", spread)
+              .join(usual, (F.col(key) == F.col("_key")) & (F.col("_spread") == F.col("_part")), "left")
+              .withColumn("_found", F.coalesce("_hot_row", "_row")))
+    return joined.where(F.col("_found").isNotNull()).select(*rows.columns, *[f"_found.{c}" for c in columns])
