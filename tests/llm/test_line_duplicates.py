@@ -69,6 +69,36 @@ def test_no_guaranteed_run_occurs_twice_in_a_table(spark, data_dir):
         assert left == 0
 
 
+def longest_common_run(a, b):
+    """Words of the longest run that two texts share."""
+    a, b, best, row = a.split(), b.split(), 0, {}
+    places = {}
+    for j, word in enumerate(b):
+        places.setdefault(word, []).append(j)
+    for word in a:
+        row = {j: row.get(j - 1, 0) + 1 for j in places.get(word, [])}
+        best = max([best, *row.values()])
+    return best
+
+
+def test_passages_are_found_wherever_they_begin(spark):
+    """Made-up passages of over 50 words that start and end inside sentences, some around a common sentence."""
+    rng = random.Random(5)
+    words = lambda n: " ".join("".join(rng.choices("abcdefghijklmnop", k=5)) for _ in range(n))
+    docs, pairs = [], []
+    for i in range(80):
+        common = sentence(rng, 20)
+        shared = f"{words(20)}. {common} {words(20)}" if i % 2 else words(rng.randint(51, 80))
+        docs.append(f"{passage(rng, 20)} {common} {passage(rng, 20)}")
+        for _ in range(2):
+            docs.append(f"{passage(rng, 60)} {words(3)} {shared} {words(4)}. {passage(rng, 60)}")
+        pairs.append((len(docs) - 2, len(docs) - 1))
+    got = cleaned(spark.createDataFrame(list(enumerate(docs)), "doc_id long, text string"))
+    assert max(longest_common_run(got[a][0], got[b][0]) for a, b in pairs) < NOISE_WORDS + 5
+    for a, b in pairs:  # nothing but the passage goes
+        assert got[b][1] <= longest_common_run(docs[a], docs[b])
+
+
 def test_odd_rows(spark):
     text = "One two three four five six seven eight. " * 6
     df = spark.createDataFrame([(None, text), (5, text), (5, text), (9, None), (8, ""), (7, " \n ")],

@@ -1,12 +1,13 @@
 """Delete runs of lines that an earlier document already has, by winnowing.
 
-A text is a sequence of lines; a line also ends behind a sentence, so that a
-passage set into a longer paragraph is found.  Every stretch of lines with
-NOISE_WORDS words has a hash, and the smallest hash within every stretch of
-GUARANTEED_WORDS words is a fingerprint.  Two documents that share a run of
-GUARANTEED_WORDS words share a fingerprint of it.  The first place of each
-fingerprint keeps its text; every later place is extended both ways as far as
-the lines agree, and that run is deleted.
+A text is a sequence of lines.  Passages don't respect line breaks, so a line
+also ends behind a sentence, and before a word whose hash is the smallest among
+its neighbours: the same words are cut at the same places wherever they stand.
+Every stretch of lines with STRETCH_WORDS words has a hash, and the smallest
+hash within every stretch of GUARANTEED_WORDS words is a fingerprint.  Two
+documents that share a run of GUARANTEED_WORDS words share a fingerprint of it.
+The first place of each fingerprint keeps its text; every later place is
+extended both ways as far as the lines agree, and that run is deleted.
 """
 
 from __future__ import annotations
@@ -17,25 +18,57 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
+from ..operators.skew import lookup
 from ..session import checkpoint_dir
-from .words import WHITESPACE_WORDS, Words, byte_table, power_hashes, split_words, text_slices
+from .words import WHITESPACE_WORDS, Words, power_hashes, split_words, text_slices
 
+STRETCH_WORDS = 10
+GUARANTEED_WORDS = 24
+# Shorter runs are never deleted.
 NOISE_WORDS = 15
-GUARANTEED_WORDS = 30
-
-_LINES = byte_table(b"\n", lower=False)
+# A word is compared with this many neighbours on each side.
+NEIGHBOURS = 1
 
 
 def split_lines(data: np.ndarray, offsets: np.ndarray) -> tuple[Words, np.ndarray]:
     """The lines of each text that hold a word, and how many words each has."""
-    after_stop = np.zeros(len(data), dtype=bool)
-    after_stop[1:] = (data[1:] == 0x20) & np.isin(data[:-1], list(b".!?"))
-    lines = split_words(data, offsets, _LINES, breaks=after_stop)
-    starts = split_words(data, offsets, WHITESPACE_WORDS).starts
-    sizes = np.searchsorted(starts, lines.ends) - np.searchsorted(starts, lines.starts)
-    real = sizes > 0
-    first = np.concatenate([[0], np.cumsum(real)])[lines.first]
-    return Words(lines.hashes[real], lines.starts[real], lines.ends[real], first), sizes[real]
+    words = split_words(data, offsets, WHITESPACE_WORDS)
+    n = len(words.hashes)
+    if not n:
+        return words, np.zeros(0, np.int64)
+    begins = np.zeros(n + 1, dtype=bool)
+    begins[words.first] = True
+    begins[np.searchsorted(words.starts, np.flatnonzero(data == 0x0A))] = True
+    begins[1:] |= np.isin(data[words.ends - 1], list(b".!?"))
+    # Only words of the same sentence are compared, so that it is cut alike
+    # wherever it stands.
+    least, sentence = np.ones(n, dtype=bool), np.cumsum(begins[:-1])
+    for step in range(1, NEIGHBOURS + 1):
+        apart = sentence[step:] != sentence[:-step]
+        least[step:] &= apart | (words.hashes[step:] < words.hashes[:-step])
+        least[:-step] &= apart | (words.hashes[:-step] < words.hashes[step:])
+    begins[:-1] |= least
+    start = np.flatnonzero(begins[:-1])
+    stop = np.append(start[1:], n)
+    return Words(power_hashes(words.hashes, start, stop), words.starts[start], words.ends[stop - 1],
+                 np.searchsorted(start, words.first)), stop - start
+
+
+def _smallest(hashes: np.ndarray, start: np.ndarray, last: np.ndarray) -> np.ndarray:
+    """Place of the first smallest hash of each stretch ``start[i]..last[i]``."""
+    def better(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        return np.where(hashes[b] < hashes[a], b, a)
+
+    # Stretches of 1, 2, 4, ... hashes; two of them cover any other one.
+    size, level, found = last - start + 1, np.arange(len(hashes)), np.empty_like(start)
+    width = 1
+    while True:
+        fits = (size >= width) & (size < 2 * width)
+        found[fits] = better(level[start[fits]], level[last[fits] + 1 - width])
+        if not (size >= 2 * width).any():
+            return found
+        level = np.concatenate([better(level[:-width], level[width:]), level[-width:]])
+        width *= 2
 
 
 def _fingerprints(lines: Words, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -43,24 +76,14 @@ def _fingerprints(lines: Words, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarr
     n, words = len(sizes), np.concatenate([[0], np.cumsum(sizes)])
     at, limit = np.arange(n), np.repeat(lines.first[1:], lines.counts)
     # Last line of the shortest stretch from each line on; `limit` if there is none.
-    noise = np.minimum(np.searchsorted(words, words[:-1] + NOISE_WORDS) - 1, limit)
+    stretch = np.minimum(np.searchsorted(words, words[:-1] + STRETCH_WORDS) - 1, limit)
     sure = np.minimum(np.searchsorted(words, words[:-1] + GUARANTEED_WORDS) - 1, limit)
-    hashes = power_hashes(lines.hashes, at, np.minimum(noise + 1, limit))
+    hashes = power_hashes(lines.hashes, at, np.minimum(stretch + 1, limit))
     full = np.flatnonzero(sure < limit)
     if not len(full):
         return full, full, hashes[:0]
-    last = np.searchsorted(noise, sure[full], side="right") - 1
-    least = hashes[full]
-    for step in range(1, int((last - full).max()) + 1):
-        inside = full + step <= last
-        least[inside] = np.minimum(least[inside], hashes[full[inside] + step])
-    chosen = np.zeros(n, dtype=bool)
-    for step in range(int((last - full).max()) + 1):
-        inside = full + step <= last
-        there = full[inside] + step
-        chosen[there[hashes[there] == least[inside]]] = True
-    picked = np.flatnonzero(chosen)
-    return picked, noise[picked] + 1 - picked, hashes[picked]
+    picked = np.unique(_smallest(hashes, full, np.searchsorted(stretch, sure[full], side="right") - 1))
+    return picked, stretch[picked] + 1 - picked, hashes[picked]
 
 
 def line_table(docs: DataFrame) -> DataFrame:
@@ -77,13 +100,13 @@ def line_table(docs: DataFrame) -> DataFrame:
                 n = len(offsets) - 1
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(row, n), batch.column(2).slice(row, n),
-                     pa.ListArray.from_arrays(lines.first.astype(np.int32), pa.array(lines.hashes.view(np.int64))),
+                     pa.ListArray.from_arrays(lines.first.astype(np.int32), pa.array(lines.hashes.astype(np.uint32).view(np.int32))),
                      pa.ListArray.from_arrays(np.searchsorted(at, lines.first).astype(np.int32), found)],
                     names=["id", "text_hash", "lines", "found"])
 
     kind = docs.schema["id"].dataType.simpleString()
     return docs.select("id", "text", F.xxhash64("text").alias("text_hash")).mapInArrow(
-        run, f"id {kind}, text_hash long, lines array<long>, found array<struct<fp:long,pos:int,length:int>>")
+        run, f"id {kind}, text_hash long, lines array<int>, found array<struct<fp:long,pos:int,length:int>>")
 
 
 def _extended(matches: DataFrame) -> DataFrame:
@@ -133,7 +156,8 @@ def repeated_runs(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     places = table.select("id", "text_hash", F.inline("found"))
     place = F.struct(F.col("id").isNull().alias("last"), "id", "text_hash", "pos")
     first = places.groupBy("fp").agg(F.min(place).alias("first"), F.count("*").alias("uses")).where("uses > 1")
-    later = places.join(first, "fp").where(place > F.col("first")).groupBy(
+    total = table.agg(F.coalesce(F.sum(F.size("found")), F.lit(0))).first()[0]
+    later = lookup(places, first, "fp", "uses", total).where(place > F.col("first")).groupBy(
         "id", "text_hash", F.col("first.id").alias("first_id"), F.col("first.text_hash").alias("first_hash")).agg(
         F.collect_list(F.struct("pos", "length", F.col("first.pos").alias("first_pos"))).alias("places"))
     texts = table.select("id", "text_hash", "lines").dropDuplicates(["id", "text_hash"])
@@ -148,8 +172,9 @@ def repeated_runs(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
 def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Delete from ``text_col`` every run of lines that occurs earlier.
 
-    Runs of GUARANTEED_WORDS words or more are always found, those of fewer
-    than NOISE_WORDS never deleted.  All rows and columns are kept, and
+    Runs of whole lines with GUARANTEED_WORDS words or more are always found,
+    those of fewer than NOISE_WORDS never deleted.  A passage that begins or ends
+    inside a sentence may leave a few words there.  All rows and columns are kept, and
     ``removed_words`` is added (replacing a column of that name); a text
     without repeated runs is unchanged, one that is all repeated becomes
     empty.  Rows that agree in id and text are one document.
@@ -164,13 +189,17 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     def cut(text: bytes, runs: list[dict]) -> tuple[str, int]:
         data = np.frombuffer(text, dtype=np.uint8)
         lines, sizes = split_lines(data, np.array([0, len(data)]))
-        gone = np.zeros(len(sizes) + 1, dtype=np.int64)
+        gone, words = np.zeros(len(sizes) + 1, dtype=np.int64), np.concatenate([[0], np.cumsum(sizes)])
         for r in runs:
+            if words[r["stop"]] - words[r["start"]] < NOISE_WORDS:
+                continue
             gone[r["start"]] += 1
             gone[r["stop"]] -= 1
         gone = np.cumsum(gone)[:-1] > 0
         # A line goes with the separator behind it.
         ends = np.append(lines.starts[1:], len(data))
+        if not gone.any():
+            return text.decode(), 0
         keep = [text[:lines.starts[0]]] + [text[a:b] for a, b, g in zip(lines.starts, ends, gone) if not g]
         return b"".join(keep).decode(), int(sizes[gone].sum())
 
