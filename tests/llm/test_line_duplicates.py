@@ -107,3 +107,17 @@ def test_odd_rows(spark):
     once = "One two three four five six seven eight. "
     assert got == sorted([(None, "", 48), (5, once, 40), (5, once, 40), (9, None, 0), (8, "", 0), (7, " \n ", 0)], key=str)
     assert drop_repeated_lines(df.limit(0)).count() == 0
+
+
+def test_columns_with_the_names_of_helpers(spark):
+    from textlattice.llm.decontamination import drop_contaminated
+    from textlattice.llm.near_duplicates import drop_near_duplicates
+    from textlattice.llm.quality import drop_low_quality
+    text = " ".join(f"Invented sentence number {i} is about the weather and the sea." for i in range(9))
+    df = spark.createDataFrame([(1, text, 5, 6, 7), (2, text, 5, 6, 7)],
+                               "doc_id long, text string, __id long, __text long, __runs long")
+    assert cleaned(df)[2] == ("", len(text.split()))
+    assert drop_near_duplicates(df).columns == drop_low_quality(df).columns == df.columns
+    assert [r.doc_id for r in drop_near_duplicates(df).collect()] == [1]
+    assert drop_low_quality(df).count() in (0, 2)
+    assert drop_contaminated(df, spark.createDataFrame([(1, text)], "item_id long, text string")).count() == 0

@@ -194,5 +194,5 @@ def drop_contaminated(docs: DataFrame, items: DataFrame, **columns: str) -> Data
     id_col, text_col = columns.get("id_col", "doc_id"), columns.get("text_col", "text")
     bad = contaminated_passages(docs, items, **columns).where("n_hit > 0").select(
         F.col(id_col).alias("__id"), F.col("text_hash").alias("__text"))
-    return docs.join(bad, docs[id_col].eqNullSafe(F.col("__id"))
-                     & (F.xxhash64(docs[text_col]) == F.col("__text")), "left_anti")
+    return docs.join(bad, docs[id_col].eqNullSafe(bad["__id"])
+                     & (F.xxhash64(docs[text_col]) == bad["__text"]), "left_anti")

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
 from ..operators.skew import lookup
-from ..session import checkpoint_dir
+from ..session import checkpoint_dir, work_path
 from .words import WHITESPACE_WORDS, Words, power_hashes, split_words, text_slices
 
 STRETCH_WORDS = 10
@@ -71,8 +71,8 @@ def _smallest(hashes: np.ndarray, start: np.ndarray, last: np.ndarray) -> np.nda
         width *= 2
 
 
-def _fingerprints(lines: Words, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """First line, number of lines and hash of every fingerprint."""
+def _fingerprints(lines: Words, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """First line and hash of every fingerprint."""
     n, words = len(sizes), np.concatenate([[0], np.cumsum(sizes)])
     at, limit = np.arange(n), np.repeat(lines.first[1:], lines.counts)
     # Last line of the shortest stretch from each line on; `limit` if there is none.
@@ -81,9 +81,9 @@ def _fingerprints(lines: Words, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarr
     hashes = power_hashes(lines.hashes, at, np.minimum(stretch + 1, limit))
     full = np.flatnonzero(sure < limit)
     if not len(full):
-        return full, full, hashes[:0]
+        return full, hashes[:0]
     picked = np.unique(_smallest(hashes, full, np.searchsorted(stretch, sure[full], side="right") - 1))
-    return picked, stretch[picked] + 1 - picked, hashes[picked]
+    return picked, hashes[picked]
 
 
 def line_table(docs: DataFrame) -> DataFrame:
@@ -92,11 +92,11 @@ def line_table(docs: DataFrame) -> DataFrame:
         for batch in batches:
             for row, data, offsets in text_slices(batch.column(1)):
                 lines, sizes = split_lines(data, offsets)
-                at, length, hashes = _fingerprints(lines, sizes)
+                at, hashes = _fingerprints(lines, sizes)
                 rows = np.searchsorted(lines.first, at, side="right") - 1
                 found = pa.StructArray.from_arrays(
-                    [pa.array(hashes.view(np.int64)), pa.array((at - lines.first[rows]).astype(np.int32)),
-                     pa.array(length.astype(np.int32))], names=["fp", "pos", "length"])
+                    [pa.array(hashes.view(np.int64)), pa.array((at - lines.first[rows]).astype(np.int32))],
+                    names=["fp", "pos"])
                 n = len(offsets) - 1
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(row, n), batch.column(2).slice(row, n),
@@ -105,8 +105,8 @@ def line_table(docs: DataFrame) -> DataFrame:
                     names=["id", "text_hash", "lines", "found"])
 
     kind = docs.schema["id"].dataType.simpleString()
-    return docs.select("id", "text", F.xxhash64("text").alias("text_hash")).mapInArrow(
-        run, f"id {kind}, text_hash long, lines array<int>, found array<struct<fp:long,pos:int,length:int>>")
+    return docs.select("id", "text", F.hash("text").alias("text_hash")).mapInArrow(
+        run, f"id {kind}, text_hash int, lines array<int>, found array<struct<fp:long,pos:int>>")
 
 
 def _extended(matches: DataFrame) -> DataFrame:
@@ -125,7 +125,7 @@ def _extended(matches: DataFrame) -> DataFrame:
                 spans: list[dict] = []
                 done: dict[int, int] = {}
                 for p in sorted(batch.column("places")[row].as_py(), key=lambda p: (p["pos"], p["first_pos"])):
-                    a, b, shift = p["pos"], p["pos"] + p["length"], p["first_pos"] - p["pos"]
+                    a, b, shift = p["pos"], p["pos"] + 1, p["first_pos"] - p["pos"]
                     if done.get(shift, -1) >= b:
                         continue
                     # Within one document a run must not eat the place it repeats.
@@ -143,7 +143,7 @@ def _extended(matches: DataFrame) -> DataFrame:
 
     schema = pa.list_(pa.struct([("start", pa.int32()), ("stop", pa.int32())]))
     kind = matches.schema["id"].dataType.simpleString()
-    return matches.mapInArrow(run, f"id {kind}, text_hash long, runs array<struct<start:int,stop:int>>")
+    return matches.mapInArrow(run, f"id {kind}, text_hash int, runs array<struct<start:int,stop:int>>")
 
 
 def repeated_runs(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -155,11 +155,13 @@ def repeated_runs(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     table = line_table(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))).checkpoint()
     places = table.select("id", "text_hash", F.inline("found"))
     place = F.struct(F.col("id").isNull().alias("last"), "id", "text_hash", "pos")
-    first = places.groupBy("fp").agg(F.min(place).alias("first"), F.count("*").alias("uses")).where("uses > 1")
+    path = work_path(docs.sparkSession, "repeated-fingerprints")
+    places.groupBy("fp").agg(F.min(place).alias("first"), F.count("*").alias("uses")).where("uses > 1").write.parquet(path)
+    first = docs.sparkSession.read.parquet(path)
     total = table.agg(F.coalesce(F.sum(F.size("found")), F.lit(0))).first()[0]
     later = lookup(places, first, "fp", "uses", total).where(place > F.col("first")).groupBy(
         "id", "text_hash", F.col("first.id").alias("first_id"), F.col("first.text_hash").alias("first_hash")).agg(
-        F.collect_list(F.struct("pos", "length", F.col("first.pos").alias("first_pos"))).alias("places"))
+        F.collect_list(F.struct("pos", F.col("first.pos").alias("first_pos"))).alias("places"))
     texts = table.select("id", "text_hash", "lines").dropDuplicates(["id", "text_hash"])
     mine, theirs = texts.alias("mine"), texts.alias("theirs")
     matched = later.alias("m").join(mine, F.expr("m.id <=> mine.id and m.text_hash = mine.text_hash")).join(
@@ -182,8 +184,8 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     runs = repeated_runs(docs, id_col, text_col).select(
         F.col("id").alias("__id"), F.col("text_hash").alias("__text"), F.col("runs").alias("__runs"))
     docs = docs.drop("removed_words")
-    joined = docs.join(runs, docs[id_col].eqNullSafe(F.col("__id"))
-                       & (F.xxhash64(docs[text_col]) == F.col("__text")), "left")
+    joined = docs.join(runs, docs[id_col].eqNullSafe(runs["__id"])
+                       & (F.hash(docs[text_col]) == runs["__text"]), "left")
     at, names = docs.columns.index(text_col), docs.columns
 
     def cut(text: bytes, runs: list[dict]) -> tuple[str, int]:
@@ -206,7 +208,7 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts, removed = batch.column(at).to_pylist(), np.zeros(batch.num_rows, dtype=np.int64)
-            for row, found in enumerate(batch.column("__runs")):
+            for row, found in enumerate(batch.column(len(names))):
                 if found.is_valid:
                     texts[row], removed[row] = cut(texts[row].encode(), found.as_py())
             columns = batch.columns[:len(names)]
@@ -214,5 +216,5 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
             yield pa.RecordBatch.from_arrays([*columns, pa.array(removed)], names=[*names, "removed_words"])
 
     from pyspark.sql.types import LongType, StructField, StructType
-    return joined.select(*[docs[c] for c in names], "__runs").mapInArrow(
+    return joined.select(*[docs[c] for c in names], runs["__runs"]).mapInArrow(
         run, StructType([*docs.schema.fields, StructField("removed_words", LongType())]))

@@ -201,5 +201,5 @@ def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
     """Keep one document of each group of near duplicates."""
     gone = near_duplicate_groups(docs, id_col, text_col, **options).where("not kept").select(
         F.col(id_col).alias("__id"), F.col("text_hash").alias("__text"))
-    return docs.join(gone, docs[id_col].eqNullSafe(F.col("__id"))
-                     & (F.xxhash64(docs[text_col]) == F.col("__text")), "left_anti")
+    return docs.join(gone, docs[id_col].eqNullSafe(gone["__id"])
+                     & (F.xxhash64(docs[text_col]) == gone["__text"]), "left_anti")

@@ -236,5 +236,5 @@ def drop_low_quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     """Keep the documents that pass the quality rules."""
     bad = quality_verdicts(docs, id_col, text_col, **options).where("not kept").select(
         F.col(id_col).alias("__id"), F.col("text_hash").alias("__text")).distinct()
-    return docs.join(bad, docs[id_col].eqNullSafe(F.col("__id"))
-                     & (F.xxhash64(docs[text_col]) == F.col("__text")), "left_anti")
+    return docs.join(bad, docs[id_col].eqNullSafe(bad["__id"])
+                     & (F.xxhash64(docs[text_col]) == bad["__text"]), "left_anti")
