@@ -1,8 +1,8 @@
-"""Looking up rows of a keyed table when a few keys hold most of the rows."""
+"""Joins that move fewer rows, or spread those of keys that hold most of them."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -27,3 +27,16 @@ def lookup(rows: DataFrame, table: DataFrame, key: str, uses: str, total: int) -
               .join(usual, (F.col(key) == F.col("_key")) & (F.col("_spread") == F.col("_part")), "left")
               .withColumn("_found", F.coalesce("_hot_row", "_row")))
     return joined.where(F.col("_found").isNotNull()).select(*rows.columns, *[f"_found.{c}" for c in columns])
+
+
+def split_by_hash(rows: DataFrame, key: Column, wanted: DataFrame, wanted_key: str,
+                  slots: int = 1 << 20) -> tuple[DataFrame, DataFrame]:
+    """The rows that may have a wanted key, and those that don't.
+
+    Both keys are integer hashes.  What is broadcast to tell rows apart has at
+    most ``slots`` numbers, so wide rows without a match needn't be shuffled for
+    a join, however many there are.  Some rows of the first part have no match.
+    """
+    marked = F.broadcast(wanted.select(F.pmod(wanted_key, F.lit(slots)).alias("_slot")).distinct())
+    placed = rows.withColumn("_slot", F.pmod(key, F.lit(slots)))
+    return placed.join(marked, "_slot").select(rows.columns), placed.join(marked, "_slot", "left_anti").select(rows.columns)
