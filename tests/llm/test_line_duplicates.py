@@ -114,8 +114,8 @@ def test_columns_with_the_names_of_helpers(spark):
     from textlattice.llm.near_duplicates import drop_near_duplicates
     from textlattice.llm.quality import drop_low_quality
     text = " ".join(f"Invented sentence number {i} is about the weather and the sea." for i in range(9))
-    df = spark.createDataFrame([(1, text, 5, 6, 7), (2, text, 5, 6, 7)],
-                               "doc_id long, text string, __id long, __text long, __runs long")
+    df = spark.createDataFrame([(1, text, "en", 5, 6, 7), (2, text, "en", 5, 6, 7)],
+                               "doc_id long, text string, lang string, __id long, __text long, __runs long")
     assert cleaned(df)[2] == ("", len(text.split()))
     assert drop_near_duplicates(df).columns == drop_low_quality(df).columns == df.columns
     assert [r.doc_id for r in drop_near_duplicates(df).collect()] == [1]

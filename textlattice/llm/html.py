@@ -19,6 +19,7 @@ from hashlib import blake2b
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
+from ..operators.skew import split_by_hash
 from ..session import work_path
 
 # A container recurs if it is on this many pages of a host.
@@ -29,8 +30,6 @@ PROSE = set("blockquote dd dt figcaption h1 h2 h3 h4 h5 h6 li p pre td th".split
 CONTAINERS = set("address aside center details div dl fieldset footer header menu nav ol section table ul".split())
 # Elements nested deeper are read as part of those around them.
 INLINE_DEPTH, DEPTH = 200, 500
-# Pages with a template are marked in a table of at most this many rows.
-PAGE_SLOTS = 1 << 18
 
 RAW = {"script", "style", "textarea", "title", "noscript", "template", "iframe", "xmp"}
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
@@ -284,12 +283,8 @@ def extract_main_text(pages: DataFrame, id_col: str = "page_id", url_col: str =
     elements.where("read").select("page", "element").join(often, "element").groupBy(
         "page").agg(F.collect_set("element").alias("template")).write.parquet(f"{path}/templates")
     templates = spark.read.parquet(f"{path}/templates")
-    # Another page in the same slot is shuffled too, and finds no template.
-    slot = F.pmod("page", F.lit(PAGE_SLOTS)).alias("slot")
-    marked = F.broadcast(templates.select(slot).distinct())
-    rows = rows.select("*", slot)
-    changed = rows.join(marked, "slot").join(templates, "page", "left")
-    others = rows.join(marked, "slot", "left_anti").withColumn("template", F.lit(None).cast("array<bigint>"))
+    changed, others = split_by_hash(rows, F.col("page"), templates, "page")
+    changed, others = changed.join(templates, "page", "left"), others.withColumn("template", F.lit(None).cast("array<bigint>"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -18,7 +18,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
-from ..operators.skew import lookup
+from ..operators.skew import lookup, split_by_hash
 from ..session import checkpoint_dir, work_path
 from .words import WHITESPACE_WORDS, Words, power_hashes, split_words, text_slices
 
@@ -156,13 +156,18 @@ def repeated_runs(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     places = table.select("id", "text_hash", F.inline("found"))
     place = F.struct(F.col("id").isNull().alias("last"), "id", "text_hash", "pos")
     path = work_path(docs.sparkSession, "repeated-fingerprints")
-    places.groupBy("fp").agg(F.min(place).alias("first"), F.count("*").alias("uses")).where("uses > 1").write.parquet(path)
-    first = docs.sparkSession.read.parquet(path)
+    places.groupBy("fp").agg(F.min(place).alias("first"), F.count("*").alias("uses")).where("uses > 1").write.parquet(
+        f"{path}/first")
+    first = docs.sparkSession.read.parquet(f"{path}/first")
     total = table.agg(F.coalesce(F.sum(F.size("found")), F.lit(0))).first()[0]
     later = lookup(places, first, "fp", "uses", total).where(place > F.col("first")).groupBy(
         "id", "text_hash", F.col("first.id").alias("first_id"), F.col("first.text_hash").alias("first_hash")).agg(
         F.collect_list(F.struct("pos", F.col("first.pos").alias("first_pos"))).alias("places"))
-    texts = table.select("id", "text_hash", "lines").dropDuplicates(["id", "text_hash"])
+    later.write.parquet(f"{path}/later")
+    later = docs.sparkSession.read.parquet(f"{path}/later")
+    involved = later.select("text_hash").union(later.select("first_hash"))
+    texts = split_by_hash(table.select("id", "text_hash", "lines"), F.col("text_hash"), involved, "text_hash")[0]
+    texts = texts.dropDuplicates(["id", "text_hash"])
     mine, theirs = texts.alias("mine"), texts.alias("theirs")
     matched = later.alias("m").join(mine, F.expr("m.id <=> mine.id and m.text_hash = mine.text_hash")).join(
         theirs, F.expr("m.first_id <=> theirs.id and m.first_hash = theirs.text_hash")).select(
@@ -181,11 +186,17 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     without repeated runs is unchanged, one that is all repeated becomes
     empty.  Rows that agree in id and text are one document.
     """
-    runs = repeated_runs(docs, id_col, text_col).select(
-        F.col("id").alias("__id"), F.col("text_hash").alias("__text"), F.col("runs").alias("__runs"))
+    path = work_path(docs.sparkSession, "repeated-runs")
+    repeated_runs(docs, id_col, text_col).write.parquet(path)
     docs = docs.drop("removed_words")
-    joined = docs.join(runs, docs[id_col].eqNullSafe(runs["__id"])
-                       & (F.hash(docs[text_col]) == runs["__text"]), "left")
+    found = "_".join(["runs", *docs.columns])  # no column has this name
+    runs = docs.sparkSession.read.parquet(path).select(
+        F.col("id").alias("__id"), F.col("text_hash").alias("__text"), F.col("runs").alias(found))
+    # Only texts that have something to delete are shuffled.
+    changed, others = split_by_hash(docs, F.hash(text_col), runs, "__text")
+    joined = changed.join(runs, changed[id_col].eqNullSafe(runs["__id"]) & (F.hash(changed[text_col]) == runs["__text"]), "left")
+    joined = joined.select(*[changed[c] for c in docs.columns], found).unionByName(
+        others.withColumn(found, F.lit(None).cast(runs.schema[found].dataType)))
     at, names = docs.columns.index(text_col), docs.columns
 
     def cut(text: bytes, runs: list[dict]) -> tuple[str, int]:
@@ -216,5 +227,5 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
             yield pa.RecordBatch.from_arrays([*columns, pa.array(removed)], names=[*names, "removed_words"])
 
     from pyspark.sql.types import LongType, StructField, StructType
-    return joined.select(*[docs[c] for c in names], runs["__runs"]).mapInArrow(
+    return joined.mapInArrow(
         run, StructType([*docs.schema.fields, StructField("removed_words", LongType())]))
