@@ -4,7 +4,7 @@ import random
 import re
 
 from textlattice.llm.components import component_roots
-from textlattice.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
+from textlattice.llm.near_duplicates import _possible_links, drop_near_duplicates, near_duplicate_groups
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -72,6 +72,20 @@ def test_groups_of_edited_copies(spark):
         assert measured(df, k) == expected(docs, k)
 
 
+def test_sets_with_a_common_template_rarely_meet(spark):
+    """Documents just below the limit: comparisons grow with the documents, and no link is missed."""
+    rng = random.Random(5)
+    template = rng.sample(range(10**6), 82)
+    sets = [template + rng.sample(range(10**6, 10**9), 18) for _ in range(400)]
+    sets += [s[:100 - n] + rng.sample(range(10**6, 10**9), n) for s, n in zip(sets[:60], range(60)) if n < 16]
+    df = spark.createDataFrame([(i, i, s, [0] * 32) for i, s in enumerate(sets)],
+                               "node long, root long, shingles array<long>, parity array<long>")
+    met = {tuple(sorted(p)) for p in _possible_links(df, 80).collect()}
+    plain = {(a, b) for a in range(len(sets)) for b in range(a + 1, len(sets))
+             if 10 * len(set(sets[a]) & set(sets[b])) >= 8 * len(set(sets[a]) | set(sets[b]))}
+    assert plain and plain <= met and len(met) < 2 * len(sets)
+
+
 def test_documents_table(spark, data_dir):
     for name in ("sf0.01", "odd"):
         df = spark.read.parquet(f"{data_dir}/{name}/documents.parquet")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
+from ..operators.skew import lookup
 from ..session import checkpoint_dir
 
 
@@ -17,7 +18,7 @@ def component_roots(links: DataFrame) -> DataFrame:
 
     Alternates two steps until nothing changes: every node points its larger
     neighbours, then its smaller ones, at the smallest neighbour.  Each step
-    is a grouped minimum and a join, so no task holds all links of a node.
+    is a grouped minimum and a lookup that spreads the links of nodes with many.
     Edges are checkpointed after each round.
     """
     checkpoint_dir(links.sparkSession)
@@ -26,11 +27,13 @@ def component_roots(links: DataFrame) -> DataFrame:
     before = _fingerprint(edges)
     while True:
         both = edges.union(edges.select("b", "a"))
-        least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("root"))
-        edges = both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("root").alias("b")).distinct()
-        least = edges.groupBy("a").agg(F.min("b").alias("root"))
-        pointed = edges.join(least, "a").where("b <> root").select(F.col("b").alias("a"), F.col("root").alias("b"))
-        edges = pointed.union(least).distinct().checkpoint()
+        least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("root"), F.count("*").alias("uses"))
+        edges = lookup(both, least, "a", "uses", 2 * before[0]).where("b > a").select(
+            F.col("b").alias("a"), F.col("root").alias("b")).distinct()
+        least = edges.groupBy("a").agg(F.min("b").alias("root"), F.count("*").alias("uses"))
+        pointed = lookup(edges, least, "a", "uses", 2 * before[0]).where("b <> root").select(
+            F.col("b").alias("a"), F.col("root").alias("b"))
+        edges = pointed.union(least.select("a", "root")).distinct().checkpoint()
         after = _fingerprint(edges)
         if after == before:
             break

@@ -16,9 +16,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
+from ..operators.skew import lookup
 from ..session import checkpoint_dir
 from .components import component_roots
-from .words import WHITESPACE_WORDS_LOWER, constants, gram_hashes, mix, split_words, text_slices
+from .words import WHITESPACE_WORDS_LOWER, constants, gram_hashes, mix, row_slices, split_words, text_slices
 
 # 42 bands of 6 values: two documents at similarity 0.8 share no band with
 # probability 3e-6, at 0.1 they share one with probability 4e-5.
@@ -29,6 +30,8 @@ _VALUE_CODES = constants(BAND_VALUES, seed=37)
 # A set's parity sketch flips one of these bits for every shingle.  Two sketches
 # differ in at most as many bits as the sets differ in shingles.
 _PARITY_BITS = 2048
+RARITY_SLOTS = 1 << 20
+SLICE_SHINGLES = 1 << 20
 
 
 def shingle_sets(data: np.ndarray, offsets: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
@@ -123,6 +126,59 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             .where(100 * both >= percent * (F.size("sa") + F.size("sb") - both)).select("a", "b"))
 
 
+def _rarest(sets: DataFrame, uses: np.ndarray, percent: int) -> DataFrame:
+    """``node, root, size, short, rare``: the shingles of each set that decide whom it meets.
+
+    ``rare`` holds the rarest shingles of a set, the rarest first.  Of two sets
+    that are similar enough, one of the first ``short`` of the smaller set is
+    among those of the larger one.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start, n in row_slices(batch.column(2).value_lengths().to_numpy().astype(np.int64), SLICE_SHINGLES):
+                column = batch.column(2).slice(start, n)
+                sizes = column.value_lengths().to_numpy().astype(np.int64)
+                shingles, first = column.flatten().to_numpy(), np.cumsum(sizes) - sizes
+                row = np.repeat(np.arange(n), sizes)
+                order = np.lexsort((shingles, uses[shingles & (len(uses) - 1)], row))
+                # All but one less than the common shingles that a link needs.
+                short = sizes + 1 + -2 * percent * sizes // (100 + percent)
+                most = sizes + 1 + -percent * sizes // 100
+                rare = shingles[order[np.arange(len(row)) - first[row] < most[row]]]
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0).slice(start, n), batch.column(1).slice(start, n), pa.array(sizes), pa.array(short),
+                     pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum(most)]).astype(np.int32), pa.array(rare))],
+                    names=["node", "root", "size", "short", "rare"])
+
+    return sets.select("node", "root", "shingles").mapInArrow(
+        run, "node long, root long, size long, short long, rare array<long>")
+
+
+def _possible_links(sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs ``a, b`` of sets with different roots that may be similar enough; misses none.
+
+    Sets meet at their rarest shingles only, so those that have no more than a
+    template in common mostly don't.  Rarity is judged by counts in RARITY_SLOTS
+    slots, whose number doesn't grow with the data.
+    """
+    slot = F.col("shingle").bitwiseAND(F.lit(RARITY_SLOTS - 1))
+    counts = sets.select(F.explode("shingles").alias("shingle")).groupBy(slot.alias("slot")).count().toArrow()
+    uses = np.zeros(RARITY_SLOTS, dtype=np.int64)
+    uses[counts["slot"].to_numpy()] = counts["count"].to_numpy()
+    met = _rarest(sets, uses, percent).select("node", "root", "size", "short", F.posexplode("rare").alias("pos", "shingle"))
+    a, b = met.where("pos < short").alias("a"), met.alias("b")
+    pairs = a.join(b, F.expr(f"""a.shingle = b.shingle and a.root <> b.root and 100 * a.size >= {percent} * b.size
+                                 and (a.size < b.size or a.size = b.size and a.node < b.node)""")).select(
+        F.col("a.node").alias("a"), F.col("b.node").alias("b")).distinct()
+    # Sets that differ in d of n shingles together have a similarity of (n-d)/(n+d).
+    one, other = (sets.select(F.col("node").alias(side), F.col("parity").alias(f"parity_{side}"),
+                              F.size("shingles").alias(f"size_{side}")) for side in "ab")
+    different = sum(F.bit_count(F.col("parity_a")[i].bitwiseXOR(F.col("parity_b")[i]))
+                    for i in range(_PARITY_BITS // 64))
+    return pairs.join(one, "a").join(other, "b").where(
+        different * (100 + percent) <= (F.col("size_a") + F.col("size_b")) * (100 - percent)).select("a", "b")
+
+
 def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                           k: int = 5, percent: int = 80) -> DataFrame:
     """Give every document the group of near duplicates it belongs to.
@@ -166,33 +222,19 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     links = _confirmed(pairs, sets, percent).checkpoint()
     roots = component_roots(links)
 
-    # What is left are pairs that share a band but no group yet.  Each is taken
-    # in the first band it shares, if its parity sketches allow a link: sets
-    # that differ in d of n shingles together have a similarity of (n-d)/(n+d).
+    # What is left are links between groups that share a band.
     placed = shared.select("node", "band").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     mixed = placed.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high")
-    traits = nodes.select("node", "bands").join(
-        sets.select("node", "parity", F.size("shingles").alias("size")), "node")
-    placed = placed.join(mixed.select("band"), "band").join(traits, "node")
-    one, other = (placed.select("band", *[F.col(c).alias(f"{c}_{side}")
-                                          for c in ("node", "root", "bands", "parity", "size")]) for side in "ab")
-    first_shared = F.element_at(F.filter(F.zip_with("bands_a", "bands_b", lambda x, y: F.when(x == y, x)),
-                                         lambda x: x.isNotNull()), 1)
-    different = sum(F.bit_count(F.col("parity_a")[i].bitwiseXOR(F.col("parity_b")[i]))
-                    for i in range(_PARITY_BITS // 64))
-    rest = one.join(other, "band").where(
-        (F.col("root_a") < F.col("root_b"))
-        & (different * (100 + percent) <= (F.col("size_a") + F.col("size_b")) * (100 - percent))
-        & (first_shared == F.col("band"))).select(F.col("node_a").alias("a"), F.col("node_b").alias("b"))
-    more = _confirmed(rest, sets, percent)
+    unsettled = placed.join(mixed, "band", "left_semi").select("node", "root").distinct()
+    more = _confirmed(_possible_links(sets.join(unsettled, "node").checkpoint(), percent), sets, percent)
     roots = component_roots(links.union(more))
 
     grouped = signed.join(roots, "node", "left").select(
         "id", "text_hash", "n_shingles",
         F.coalesce("root", "node", F.xxhash64("id", "text_hash")).alias("root"))
     rank = F.struct(F.col("id").isNull().alias("last"), "id", "text_hash")
-    best = grouped.groupBy("root").agg(F.min(rank).alias("best"))
-    return grouped.join(best, "root").select(
+    best = grouped.groupBy("root").agg(F.min(rank).alias("best"), F.count("*").alias("uses"))
+    return lookup(grouped, best, "root", "uses", signed.count()).select(
         F.col("id").alias(id_col), "text_hash", "n_shingles", F.col("best.id").alias("component_id"),
         (rank == F.col("best")).alias("kept"))
 

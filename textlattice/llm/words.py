@@ -9,7 +9,7 @@ the same hash for the same word.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -90,6 +90,15 @@ def text_slices(column: pa.Array, limit: int = SLICE_BYTES) -> Iterator[tuple[in
         row = end
 
 
+def row_slices(sizes: np.ndarray, limit: int) -> Iterator[tuple[int, int]]:
+    """Cut rows into ``(first row, rows)`` slices of up to ``limit`` elements, or of one row with more."""
+    ends, row = np.cumsum(sizes), 0
+    while row < len(sizes):
+        end = max(row + 1, int(np.searchsorted(ends, (ends[row - 1] if row else 0) + limit, side="right")))
+        yield row, end - row
+        row = end
+
+
 @dataclass
 class Words:
     """The words of some texts, in order.
@@ -116,12 +125,17 @@ class Words:
         return np.repeat(self.first[1:], self.counts) - np.arange(len(self.hashes))
 
 
-def power_hashes(codes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """Hashes of the stretches ``starts[i]:ends[i]`` of ``codes``, whatever lies before them."""
+def stretch_hasher(codes: np.ndarray) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
+    """A function hashing the stretches ``starts[i]:ends[i]`` of ``codes``, whatever lies before them."""
     up, down = _power_tables(len(codes) + 1)
     sums = np.zeros(len(codes) + 1, dtype=np.uint64)
     np.cumsum(codes * up[:len(codes)], out=sums[1:])
-    return mix((sums[ends] - sums[starts]) * down[starts])
+    return lambda starts, ends: mix((sums[ends] - sums[starts]) * down[starts])
+
+
+def power_hashes(codes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hashes of the stretches ``starts[i]:ends[i]`` of ``codes``."""
+    return stretch_hasher(codes)(starts, ends)
 
 
 def split_words(data: np.ndarray, offsets: np.ndarray, table: np.ndarray,
