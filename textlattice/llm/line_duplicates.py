@@ -16,11 +16,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from ..operators.skew import lookup, split_by_hash
 from ..session import checkpoint_dir, work_path
-from .words import WHITESPACE_WORDS, Words, power_hashes, split_words, text_slices
+from .words import WHITESPACE_WORDS, Words, mix, power_hashes, row_slices, split_words, stretch_hasher, text_slices
 
 STRETCH_WORDS = 10
 GUARANTEED_WORDS = 24
@@ -28,6 +30,8 @@ GUARANTEED_WORDS = 24
 NOISE_WORDS = 15
 # A word is compared with this many neighbours on each side.
 NEIGHBOURS = 1
+# Matches are extended together up to this many lines.
+SLICE_LINES = 1 << 18
 
 
 def split_lines(data: np.ndarray, offsets: np.ndarray) -> tuple[Words, np.ndarray]:
@@ -109,6 +113,42 @@ def line_table(docs: DataFrame) -> DataFrame:
         run, f"id {kind}, text_hash int, lines array<int>, found array<struct<fp:long,pos:int>>")
 
 
+def _common_lengths(codes: np.ndarray, a: np.ndarray, b: np.ndarray, most: np.ndarray, step: int) -> np.ndarray:
+    """How many of up to ``most[i]`` codes agree from ``a[i]`` and ``b[i]`` on, going by ``step`` (1 or -1)."""
+    hashes, low, high = stretch_hasher(codes), np.zeros_like(most), most.copy()
+    while (open_ := np.flatnonzero(low < high)).size:
+        middle = (low[open_] + high[open_] + 1) // 2
+        back = middle if step < 0 else 0
+        p, q = a[open_] - back, b[open_] - back
+        same = hashes(p, p + middle) == hashes(q, q + middle)
+        low[open_[same]] = middle[same]
+        high[open_[~same]] = middle[~same] - 1
+    return low
+
+
+def _runs(batch: pa.RecordBatch) -> pa.Array:
+    """The runs ``[start, stop)`` of lines that the matches of each row extend to."""
+    mine, theirs, places = (batch.column(c) for c in ("lines", "first_lines", "places"))
+    sizes, first_sizes, counts = (c.value_lengths().to_numpy().astype(np.int64) for c in (mine, theirs, places))
+    lines = np.concatenate([mine.flatten().to_numpy(), theirs.flatten().to_numpy()])
+    codes = mix(lines.view(np.uint32).astype(np.uint64) + np.uint64(1))
+    row = np.repeat(np.arange(len(counts)), counts)
+    pos, first_pos = (c.to_numpy().astype(np.int64) for c in places.flatten().flatten())
+    a = (np.cumsum(sizes) - sizes)[row] + pos
+    b = sizes.sum() + (np.cumsum(first_sizes) - first_sizes)[row] + first_pos
+    # Within one document a run must not eat the place it repeats.
+    same = batch.column("same").to_numpy(zero_copy_only=False).astype(bool)[row]
+    before = np.minimum(pos, np.where(same, np.minimum(first_pos, pos - first_pos - 1), first_pos))
+    after = np.minimum(sizes[row] - pos, first_sizes[row] - first_pos) - 1
+    start = pos - _common_lengths(codes, a, b, before, -1)
+    stop = pos + 1 + _common_lengths(codes, a + 1, b + 1, after, 1)
+    # Most places of a row extend to the same run.
+    runs = np.unique(np.stack([row, start, stop], axis=1), axis=0)
+    return pa.ListArray.from_arrays(
+        np.searchsorted(runs[:, 0], np.arange(len(counts) + 1)).astype(np.int32),
+        pa.StructArray.from_arrays([pa.array(runs[:, c].astype(np.int32)) for c in (1, 2)], names=["start", "stop"]))
+
+
 def _extended(matches: DataFrame) -> DataFrame:
     """Extend each match as far as the lines of both documents agree.
 
@@ -118,30 +158,12 @@ def _extended(matches: DataFrame) -> DataFrame:
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            runs = []
-            for row in range(batch.num_rows):
-                mine, theirs = (batch.column(c)[row].values.to_numpy() for c in ("lines", "first_lines"))
-                same = batch.column("same")[row].as_py()
-                spans: list[dict] = []
-                done: dict[int, int] = {}
-                for p in sorted(batch.column("places")[row].as_py(), key=lambda p: (p["pos"], p["first_pos"])):
-                    a, b, shift = p["pos"], p["pos"] + 1, p["first_pos"] - p["pos"]
-                    if done.get(shift, -1) >= b:
-                        continue
-                    # Within one document a run must not eat the place it repeats.
-                    low = max(0, -shift, p["first_pos"] + 1 if same else 0)
-                    while a > low and mine[a - 1] == theirs[a - 1 + shift]:
-                        a -= 1
-                    while b < len(mine) and b + shift < len(theirs) and mine[b] == theirs[b + shift]:
-                        b += 1
-                    done[shift] = b
-                    spans.append({"start": a, "stop": b})
-                runs.append(spans)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("id"), batch.column("text_hash"), pa.array(runs, schema)],
-                names=["id", "text_hash", "runs"])
-
-    schema = pa.list_(pa.struct([("start", pa.int32()), ("stop", pa.int32())]))
+            sizes = sum(batch.column(c).value_lengths().to_numpy().astype(np.int64) for c in ("lines", "first_lines"))
+            for row, n in row_slices(sizes, SLICE_LINES):
+                part = batch.slice(row, n)
+                yield pa.RecordBatch.from_arrays(
+                    [part.column("id"), part.column("text_hash"), _runs(part)], names=["id", "text_hash", "runs"])
+
     kind = matches.schema["id"].dataType.simpleString()
     return matches.mapInArrow(run, f"id {kind}, text_hash int, runs array<struct<start:int,stop:int>>")
 
@@ -176,6 +198,28 @@ def repeated_runs(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     return _extended(matched).groupBy("id", "text_hash").agg(F.flatten(F.collect_list("runs")).alias("runs"))
 
 
+def _without_runs(data: np.ndarray, offsets: np.ndarray, runs: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The texts without their runs of NOISE_WORDS words or more, and the words each lost."""
+    lines, sizes = split_lines(data, offsets)
+    words, row = np.concatenate([[0], np.cumsum(sizes)]), np.repeat(
+        np.arange(len(runs)), runs.value_lengths().fill_null(0).to_numpy())
+    start, stop = (lines.first[row] + c.to_numpy() for c in runs.flatten().flatten())
+    long = words[stop] - words[start] >= NOISE_WORDS
+
+    def covered(starts: np.ndarray, stops: np.ndarray, n: int) -> np.ndarray:
+        depth = np.bincount(starts, minlength=n + 1) - np.bincount(stops, minlength=n + 1)
+        return np.cumsum(depth)[:n] > 0
+
+    gone = covered(start[long], stop[long], len(sizes))
+    # A line goes with the separator behind it.
+    ends = np.minimum(np.append(lines.starts[1:], len(data)), offsets[1:][lines.rows()])
+    kept = ~covered(lines.starts[gone], ends[gone], len(data))
+    places = np.concatenate([[0], np.cumsum(kept)])[offsets]
+    texts = pa.LargeStringArray.from_buffers(len(runs), pa.py_buffer(places.astype(np.int64)), pa.py_buffer(data[kept]))
+    removed = np.concatenate([[0], np.cumsum(sizes * gone)])
+    return texts, np.diff(removed[lines.first])
+
+
 def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Delete from ``text_col`` every run of lines that occurs earlier.
 
@@ -195,37 +239,21 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     # Only texts that have something to delete are shuffled.
     changed, others = split_by_hash(docs, F.hash(text_col), runs, "__text")
     joined = changed.join(runs, changed[id_col].eqNullSafe(runs["__id"]) & (F.hash(changed[text_col]) == runs["__text"]), "left")
-    joined = joined.select(*[changed[c] for c in docs.columns], found).unionByName(
-        others.withColumn(found, F.lit(None).cast(runs.schema[found].dataType)))
+    joined = joined.select(*[changed[c] for c in docs.columns], found)
     at, names = docs.columns.index(text_col), docs.columns
 
-    def cut(text: bytes, runs: list[dict]) -> tuple[str, int]:
-        data = np.frombuffer(text, dtype=np.uint8)
-        lines, sizes = split_lines(data, np.array([0, len(data)]))
-        gone, words = np.zeros(len(sizes) + 1, dtype=np.int64), np.concatenate([[0], np.cumsum(sizes)])
-        for r in runs:
-            if words[r["stop"]] - words[r["start"]] < NOISE_WORDS:
-                continue
-            gone[r["start"]] += 1
-            gone[r["stop"]] -= 1
-        gone = np.cumsum(gone)[:-1] > 0
-        # A line goes with the separator behind it.
-        ends = np.append(lines.starts[1:], len(data))
-        if not gone.any():
-            return text.decode(), 0
-        keep = [text[:lines.starts[0]]] + [text[a:b] for a, b, g in zip(lines.starts, ends, gone) if not g]
-        return b"".join(keep).decode(), int(sizes[gone].sum())
-
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts, removed = batch.column(at).to_pylist(), np.zeros(batch.num_rows, dtype=np.int64)
-            for row, found in enumerate(batch.column(len(names))):
-                if found.is_valid:
-                    texts[row], removed[row] = cut(texts[row].encode(), found.as_py())
+            texts, removed = [], []
+            for row, data, offsets in text_slices(batch.column(at)):
+                kept, counts = _without_runs(data, offsets, batch.column(len(names)).slice(row, len(offsets) - 1))
+                texts.append(kept)
+                removed.append(counts)
             columns = batch.columns[:len(names)]
-            columns[at] = pa.array(texts, pa.string())
-            yield pa.RecordBatch.from_arrays([*columns, pa.array(removed)], names=[*names, "removed_words"])
+            if texts:
+                columns[at] = pc.if_else(columns[at].is_valid(), pa.concat_arrays(texts), None).cast(columns[at].type)
+            yield pa.RecordBatch.from_arrays([*columns, pa.array(np.concatenate([np.zeros(0, np.int64), *removed]))],
+                                             names=[*names, "removed_words"])
 
-    from pyspark.sql.types import LongType, StructField, StructType
-    return joined.mapInArrow(
-        run, StructType([*docs.schema.fields, StructField("removed_words", LongType())]))
+    cleaned = joined.mapInArrow(run, StructType([*docs.schema.fields, StructField("removed_words", LongType())]))
+    return cleaned.unionByName(others.withColumn("removed_words", F.lit(0).cast("long")))
