@@ -133,3 +133,22 @@ def test_a_long_phrase_is_looked_up_by_a_pair_that_few_titles_have(spark):
     keys = {r.phrase: r for r in mentions.phrase_keys(spark.createDataFrame(titles, "phrase string")).collect()}
     assert {k.key for k in keys.values()} == {f"town {i}" for i in range(20)} | {"of the", "lone"}
     assert keys["History of the town 7"].offset == 3
+
+
+def test_texts_are_reduced_to_parts_that_titles_may_have(spark):
+    phrases = spark.createDataFrame([("lone",), ("a b c",), ("c d",)], "phrase string")
+    shared = spark.sparkContext.broadcast(mentions.title_filter(phrases))
+    records = [(1, "x a b c d lone b"), (2, "a c lone lone"), (3, "x y"), (4, "d"), (5, "a b"), (6, "c d")]
+    parts = mentions.title_parts(spark.createDataFrame(records, "doc_id long, contents string"), shared)
+    assert {r.doc_id: [" ".join(p) for p in r.parts] for r in parts.collect()} == {
+        1: ["a b c d", "lone"], 2: ["lone", "lone"], 5: ["a b"], 6: ["c d"]}
+
+
+def test_a_title_shared_by_many_pages_is_not_multiplied_by_them(spark):
+    titles = [("Main page", i) for i in range(3000)] + [("other", 5000)]
+    docs = spark.createDataFrame([(i, "the Main page, other") for i in range(9000, 12000)], "doc_id long, contents string")
+    links = spark.createDataFrame([(i, i - 9000) for i in range(9000, 10000)] + [(11999, 5000)], "citing long, cited long")
+    got = mentions.unlinked_mentions(docs, spark.createDataFrame(titles, "title string, doc_id long"), links)
+    assert rows(got) == sorted([(i, "Main page", 1) for i in range(10000, 12000)] + [(i, "other", 1) for i in range(9000, 11999)], key=repr)
+    joined = got._jdf.queryExecution().optimizedPlan().toString()
+    assert "LeftAnti" in joined and "Join Inner, (phrase" not in joined
