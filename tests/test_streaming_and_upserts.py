@@ -178,3 +178,14 @@ def test_a_common_term_has_several_rows(spark):
     assert rows(P.whole_postings(blocks)) == rows(P.inverted_index(docs))
     halves = P.posting_blocks(docs.where("doc_id % 3 = 0")).unionByName(P.posting_blocks(docs.where("doc_id % 3 <> 0")))
     assert rows(P.merge_blocks(halves)) == rows(blocks)
+
+
+def test_a_single_batch_is_read_without_combining_it_again(spark, scratch):
+    from textlattice.streaming.jobs import trigram_counts_store
+    store = trigram_counts_store(spark, f"{scratch}/counts")
+    counts = spark.createDataFrame([("a b c", 2), ("b c d", 1)], "trigram string, cnt bigint")
+    store.add(counts, 0)
+    assert "Aggregate" not in store.read()._jdf.queryExecution().optimizedPlan().toString()
+    assert rows(store.read()) == [("a b c", 2), ("b c d", 1)]
+    store.add(counts.where("cnt = 2"), 1)
+    assert rows(store.read()) == [("a b c", 4), ("b c d", 1)]

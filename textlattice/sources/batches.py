@@ -21,7 +21,10 @@ MERGE_EVERY = 100
 
 
 class BatchStore:
-    """``combine`` turns the rows of several batches into rows of the same columns."""
+    """``combine`` turns the rows of several batches into rows of the same columns.
+
+    Each batch is stored as ``combine`` would leave it, so a single one is read as it is.
+    """
 
     def __init__(self, spark: SparkSession, path: str, schema: str,
                  combine: Callable[[DataFrame], DataFrame], merge_every: int = MERGE_EVERY):
@@ -54,4 +57,5 @@ class BatchStore:
         parts += [f for i, f in batches.items() if i > start]
         if not parts:
             return self.spark.createDataFrame([], self.schema)
-        return self.combine(self.spark.read.schema(self.schema).parquet(*parts))
+        rows = self.spark.read.schema(self.schema).parquet(*parts)
+        return rows if len(parts) == 1 else self.combine(rows)
