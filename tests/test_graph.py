@@ -5,7 +5,7 @@ import pytest
 
 from pyspark.sql import functions as F
 
-from textlattice.operators.graph import connected_components, pagerank, with_label_jumps
+from textlattice.operators.graph import connected_components, pagerank, spanning_links, with_label_jumps
 from textlattice.sources.tables import read_table
 
 
@@ -141,3 +141,13 @@ def test_nodes_of_a_giant_component_are_spread_over_tasks(spark):
     finally:
         for k, v in before.items():
             spark.conf.unset(k) if v is None else spark.conf.set(k, v)
+
+
+def test_links_are_joined_within_tasks_before_a_shuffle(spark):
+    # Two groups of 100 pages with 4,000 links each, and a page that cites only itself or nothing.
+    links = [(g * 1000 + i % 100, g * 1000 + (i * i + i // 100) % 100) for g in (1, 2) for i in range(4000)]
+    links += [(7, 7), (8, None), (-5, 1000)]
+    df = spark.createDataFrame(links, "citing bigint, cited bigint").coalesce(2)
+    assert spanning_links(df).count() <= 2 * 203
+    got = {r.doc_id: r.component for r in connected_components(df).collect()}
+    assert got == brute_components(links)

@@ -27,12 +27,18 @@ their files stay in the checkpoint folder.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import work_path
 
+# Links that a task joins to components at once.
+CHUNK_LINKS = 2_000_000
+
 
 def graph_edges(links: DataFrame, src: str = "citing", dst: str = "cited") -> DataFrame:
     """Distinct ``(src, dst)`` links with a target and no self-links."""
@@ -47,6 +53,49 @@ def graph_nodes(links: DataFrame, src: str = "citing", dst: str = "cited") -> Da
     return links.select(F.col(src).alias("id")).unionByName(cited).distinct()
 
 
+def _smallest_members(src: np.ndarray, dst: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Every id of some links, with the smallest id that these links connect it with."""
+    ids, place = np.unique(np.concatenate([src, dst]), return_inverse=True)
+    a, b = place[:len(src)], place[len(src):]
+    label = np.arange(len(ids))
+    while len(a):
+        low, high = np.minimum(a, b), np.maximum(a, b)
+        np.minimum.at(label, high, low)
+        while not np.array_equal(label, above := label[label]):
+            label = above
+        a, b = label[a], label[b]
+        a, b = a[a != b], b[a != b]
+    return ids, ids[label]
+
+
+def _join_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    parts, size = [], 0
+
+    def joined():
+        ids, smallest = _smallest_members(*map(np.concatenate, zip(*parts)))
+        return pa.RecordBatch.from_pydict({"src": ids, "dst": smallest})
+
+    for batch in batches:
+        parts.append([c.to_numpy() for c in batch.columns])
+        size += len(batch)
+        if size >= CHUNK_LINKS:
+            yield joined()
+            parts, size = [], 0
+    if size:
+        yield joined()
+
+
+def spanning_links(links: DataFrame, src: str = "citing", dst: str = "cited") -> DataFrame:
+    """``(src, dst)``: fewer links that connect the same pages.
+
+    Each task links the pages that its own links connect to the smallest of
+    them, so there are no more rows than pages in a task's chunk of links.  A
+    page without links to others is linked to itself.
+    """
+    both = links.select(F.col(src).cast("long").alias("src"), F.coalesce(dst, src).cast("long").alias("dst"))
+    return both.mapInArrow(_join_chunks, "src long, dst long")
+
+
 class _Stepper:
     """Writes the work tables of one iterative job."""
 
@@ -229,7 +278,8 @@ def connected_components(links: DataFrame, max_iter: int = 10000,
                          edges_per_bucket: int = 100_000) -> DataFrame:
     """``(doc_id, component)``: smallest id of each weakly connected component.
 
-    Min-label propagation over undirected distinct non-self links, with
+    Links are first joined within each task, before any is shuffled.  Then
+    min-label propagation over undirected distinct non-self links, with
     pointer jumping, until no label changes; a node with no such link is its
     own component.  Labels only decrease and always name a node of the same
     component, so the fixed point is the component's smallest id.  Raises
@@ -238,6 +288,8 @@ def connected_components(links: DataFrame, max_iter: int = 10000,
     spark = links.sparkSession
     steps = _Stepper(spark, "components")
     try:
+        links, _ = steps.save(spanning_links(links, src, dst), "joined")
+        src, dst = "src", "dst"
         directed = graph_edges(links, src, dst)
         both = (directed.unionByName(directed.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
                 .distinct())
