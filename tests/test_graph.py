@@ -5,6 +5,7 @@ import pytest
 
 from pyspark.sql import functions as F
 
+from textlattice.operators import graph
 from textlattice.operators.graph import connected_components, pagerank, spanning_links, with_label_jumps
 from textlattice.sources.tables import read_table
 
@@ -151,3 +152,20 @@ def test_links_are_joined_within_tasks_before_a_shuffle(spark):
     assert spanning_links(df).count() <= 2 * 203
     got = {r.doc_id: r.component for r in connected_components(df).collect()}
     assert got == brute_components(links)
+
+
+def test_large_graphs_get_more_shuffle_partitions(spark, monkeypatch):
+    seen = []
+
+    class Stepper(graph._Stepper):
+        def size_for(self, *args):
+            super().size_for(*args)
+            seen.append(self.buckets)
+
+    monkeypatch.setattr(graph, "_Stepper", Stepper)
+    monkeypatch.setattr(graph, "TASK_LINKS", 20)
+    links = spark.createDataFrame([(i, i // 2) for i in range(1, 401)], "citing bigint, cited bigint")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    got = {r.doc_id: r.clicks for r in graph.click_distances(links, 400, edges_per_bucket=1).collect()}
+    assert got == {400 >> k: k for k in range(10)}
+    assert seen == [20] and spark.conf.get("spark.sql.shuffle.partitions") == before

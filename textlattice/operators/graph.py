@@ -28,6 +28,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
@@ -36,6 +37,8 @@ from pyspark.sql import functions as F
 
 from ..session import work_path
 
+# Links that a task sorts at once, at most about; a large graph gets more shuffle partitions.
+TASK_LINKS = 3_000_000
 # Links that a task joins to components at once.
 CHUNK_LINKS = 2_000_000
 
@@ -53,6 +56,18 @@ def graph_nodes(links: DataFrame, src: str = "citing", dst: str = "cited") -> Da
     return links.select(F.col(src).alias("id")).unionByName(cited).distinct()
 
 
+@contextmanager
+def enough_partitions(links: DataFrame):
+    """Raises the session's shuffle partitions, for a while, to one per ``TASK_LINKS`` links."""
+    conf, key = links.sparkSession.conf, "spark.sql.shuffle.partitions"
+    before = conf.get(key)
+    conf.set(key, str(max(int(before), math.ceil(links.count() / TASK_LINKS))))
+    try:
+        yield
+    finally:
+        conf.set(key, before)
+
+
 def _smallest_members(src: np.ndarray, dst: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Every id of some links, with the smallest id that these links connect it with."""
     ids, place = np.unique(np.concatenate([src, dst]), return_inverse=True)
@@ -334,6 +349,11 @@ def click_distances(links: DataFrame, start: int, src: str = "citing", dst: str
     Every round follows only the links of the pages reached in the round
     before, and ends when no new page is found.
     """
+    with enough_partitions(links):
+        return _click_distances(links, start, src, dst, edges_per_bucket)
+
+
+def _click_distances(links: DataFrame, start: int, src: str, dst: str, edges_per_bucket: int) -> DataFrame:
     spark = links.sparkSession
     steps = _Stepper(spark, "clicks")
     try:
