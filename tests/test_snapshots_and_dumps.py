@@ -84,3 +84,9 @@ def test_related_pages_with_hot_pages_and_long_lists(spark, monkeypatch, chunk,
     got = related.related_pages(spark.createDataFrame(rows_in, "citing long, cited long"), block_links=block)
     assert rows(got) == sorted(expected, key=repr)
     assert related.related_pages(spark.createDataFrame([], "citing long, cited long")).count() == 0
+
+
+def test_a_link_is_sent_once_per_group_of_pages(spark):
+    links = [(c, p) for c in range(50) for p in range(1000, 1300)] + [(1, 1), (2, None), (3, 1000)]
+    sent = related.link_meetings(spark.createDataFrame(links, "citing long, cited long"), 4)
+    assert sent.selectExpr("sum(size(pages) + coalesce(size(others), 0))", "count(distinct task)").first() == (4 * 50 * 300, 10)
