@@ -4,6 +4,7 @@ import glob
 import os
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from textlattice.sources import text as X
 from textlattice.sources.sequence_file import read_sequence_file, write_sequence_file
@@ -114,3 +115,18 @@ def test_search_text_job_keeps_unusual_characters_in_lines(spark, scratch):
     docs.write.parquet(os.path.join(tables, "articles.parquet"))
     got = sorted(r.line for r in jobs.search_text_job(spark, tables, out=os.path.join(scratch, "o")).collect())
     assert got == sorted(["the\tx\u0085y", "the\u2028end ", "the"])
+
+
+def test_packed_rows_reach_the_same_shards_in_fewer_bytes(spark, monkeypatch):
+    monkeypatch.setattr(X, "PACK_BYTES", 20_000)
+    # Made-up lines of random words, with repeated, empty and missing ones.
+    df = spark.range(3000).selectExpr(
+        "CASE WHEN id % 50 = 0 THEN '' WHEN id % 51 = 0 THEN NULL ELSE array_join(transform(sequence(1, 40), "
+        "i -> substr(sha1(CAST((id % 2000) * i % 997 AS string)), 1, 5)), ' ') END AS line", "id % 3 AS cnt")
+    parts = [X.shard_by_key(df, "line", 3, ["line", "cnt"], packed).select("*", F.spark_partition_id().alias("shard"))
+             for packed in (False, True)]
+    plain, packed = ([tuple(r) for r in part.collect()] for part in parts)
+    assert plain == packed and {r[2] for r in packed} == {0, 1, 2}
+    batches = df.select("*", F.lit(0).alias("_shard")).toArrow().to_batches()
+    packs = list(X._pack(iter(batches)))
+    assert sum(p.nbytes for p in packs) < sum(b.nbytes for b in batches) / 2

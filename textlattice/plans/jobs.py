@@ -274,7 +274,7 @@ def search_text_job(spark: SparkSession, tables_dir: str, needle: str = DEFAULT_
     """
     path = _out(spark, out, "search_text")
     matches = S.grep_lines(_articles(spark, tables_dir), needle)
-    write_sharded_key_value(matches, path, "line", "cnt", shards, allow_tab_in_key=True)
+    write_sharded_key_value(matches, path, "line", "cnt", shards, allow_tab_in_key=True, packed=True)
     back = spark.read.text(path)
     # The count follows the last tab; (?s) and \z let a line hold any
     # character the line reader does not break on (U+0085, U+2028, ...).

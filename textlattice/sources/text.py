@@ -7,11 +7,20 @@ text after a second tab, skips blank lines and turns empty fields into NULL.
 
 from __future__ import annotations
 
+import bz2
+from collections import defaultdict
+from collections.abc import Iterator
+
+import pyarrow as pa
+import pyarrow.compute
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.counts import key_part, value_part
 
+# Text that is compressed at once, in bytes.
+PACK_BYTES = 4 << 20
+
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """One row ``line`` per line of a file, folder or glob (LF, CR, CRLF)."""
@@ -61,23 +70,64 @@ def write_key_value(df: DataFrame, path: str, key: str, value: str,
 
 
 def write_sharded_key_value(df: DataFrame, path: str, key: str, value: str,
-                            shards: int, allow_tab_in_key: bool = False) -> None:
+                            shards: int, allow_tab_in_key: bool = False, packed: bool = False) -> None:
     """Write ``key<TAB>value`` lines as ``shards`` files, hashed by key.
 
     Equal keys share a file and every file is sorted by key in UTF-8 byte
-    order, then by value.
+    order, then by value.  One task writes a file; ``packed`` halves what it has
+    to fetch if the keys are long texts, for more computing time.
     """
-    (shard_by_key(df, key, shards, order=[key, value])
+    (shard_by_key(df, key, shards, order=[key, value], packed=packed)
      .transform(lambda d: key_value_text(d, key, value, allow_tab_in_key))
      .write.mode("errorifexists").text(path))
 
 
+def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows, whose last column is their shard, as ``(shard, rows)`` with many compressed rows each."""
+    waiting, size = defaultdict(list), defaultdict(int)
+
+    def packed(shard):
+        sink = pa.BufferOutputStream()
+        with pa.ipc.new_stream(sink, waiting[shard][0].schema) as stream:
+            for part in waiting.pop(shard):
+                stream.write_batch(part)
+        size.pop(shard)
+        return pa.RecordBatch.from_pydict({"shard": pa.array([shard], pa.int32()),
+                                           "rows": pa.array([bz2.compress(sink.getvalue())], pa.binary())})
+
+    for batch in batches:
+        shards, rows = batch.column(batch.num_columns - 1), batch.select(range(batch.num_columns - 1))
+        for shard in shards.unique().to_pylist():
+            part = rows.filter(pa.compute.equal(shards, shard))
+            waiting[shard].append(part)
+            size[shard] += part.nbytes
+            if size[shard] >= PACK_BYTES:
+                yield packed(shard)
+    for shard in list(waiting):
+        yield packed(shard)
+
+
+def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for rows in batch.column(0):
+            yield from pa.ipc.open_stream(bz2.decompress(rows.as_buffer()))
+
+
 def shard_by_key(df: DataFrame, key: str, shards: int,
-                 order: list[str] | None = None) -> DataFrame:
-    """Hash-partition into exactly ``shards`` partitions, each sorted."""
+                 order: list[str] | None = None, packed: bool = False) -> DataFrame:
+    """Hash-partition into exactly ``shards`` partitions, each sorted.
+
+    With ``packed``, rows are shuffled in compressed packs, to the same partitions.
+    """
     if shards < 1:
         raise ValueError("shards must be at least 1")
-    return df.repartition(shards, key).sortWithinPartitions(*(order or [key]))
+    if packed:
+        marked = df.select("*", F.pmod(F.hash(key), F.lit(shards)).alias("_shard"))
+        dealt = marked.mapInArrow(_pack, "shard int, rows binary").repartitionById(shards, "shard").select(
+            "rows").mapInArrow(_unpack, df.schema)
+    else:
+        dealt = df.repartition(shards, key)
+    return dealt.sortWithinPartitions(*(order or [key]))
 
 
 def read_shards(spark: SparkSession, path: str) -> DataFrame:
