@@ -71,6 +71,30 @@ def test_pagerank_on_sample_links(spark, data_dir):
     assert min(got.values()) > 0
 
 
+def test_pagerank_rounds_shuffle_ranks_but_no_sums(spark, monkeypatch):
+    plans = []
+
+    class Stepper(graph._Stepper):
+        def save(self, df, label, *args, **kwargs):
+            if label == "ranks":
+                plans.append(df._jdf.queryExecution().executedPlan().toString())
+            return super().save(df, label, *args, **kwargs)
+
+    monkeypatch.setattr(graph, "_Stepper", Stepper)
+    # 70,000 copies of a small graph: more citing pages than are sent as one row.
+    small = [(0, 1), (0, 2), (1, 2)]
+    links = spark.range(70_000).select(F.explode(F.array(*[
+        F.struct((F.col("id") * 3 + s).alias("citing"), (F.col("id") * 3 + t).alias("cited")) for s, t in small])))
+    got = pagerank(links.select("col.*"), edges_per_bucket=100_000)
+    ranks = got.groupBy(F.col("doc_id") % 3).agg(F.count("*"), F.min("pr"), F.max("pr")).collect()
+    want = brute_pagerank(small)
+    for page, pages, least, most in ranks:
+        assert pages == 70_000
+        assert [least * pages, most * pages] == pytest.approx([want[page]] * 2, abs=1e-8)
+    assert len(ranks) == 3 and len(plans) > 2
+    assert all(plan.count("Exchange") == 1 for plan in plans)
+
+
 def test_components_small_graph(spark):
     df = spark.createDataFrame(SMALL, "citing bigint, cited bigint")
     got = {r.doc_id: r.component for r in connected_components(df).collect()}
